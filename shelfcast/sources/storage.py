@@ -55,6 +55,22 @@ def new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S_%f")
 
 
+def materialize(df):
+    """Compute ``df`` once into the session's reliable checkpoint folder and cut its lineage.
+
+    Jobs that scan the same derived rows several times (a cutoff, then the
+    split) read the checkpoint instead of recomputing the plan, and a lost
+    executor cannot force a recomputation from the raw feed.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        ckpt = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not ckpt:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        sc.setCheckpointDir(ckpt)
+    return df.checkpoint(eager=True)
+
+
 class FileSystem:
     """A few Hadoop FileSystem calls through the session's JVM."""
 
