@@ -1,0 +1 @@
+"""Preprocessing recipes, tree regressors and the time-ordered search (MLlib)."""

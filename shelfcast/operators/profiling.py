@@ -10,10 +10,14 @@ number of distinct values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.sources.storage import materialize
+
 SUMMARY_FIELDS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
@@ -158,9 +162,13 @@ def histograms(spark, df: DataFrame, measures: dict[str, Column], bins: int = 40
     each way when equal) and ``w = (hi - lo) / bins``, bin b covers
     ``[lo + (b-1)w, lo + bw)`` and the last bin also holds hi. The extremes
     are one small aggregation whose result (two numbers per measure) is read
-    back to set the bin edges; the counts are a second aggregation.
+    back to set the bin edges; the counts are a second aggregation. The
+    measures are checkpointed first so the two passes do not recompute the
+    input plan.
     """
     names = list(measures)
+    df = materialize(df.select(*[measures[n].cast("double").alias(f"_m{i}") for i, n in enumerate(names)]))
+    measures = {n: F.col(f"_m{i}") for i, n in enumerate(names)}
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), measures[n].cast("double").alias("x")) for n in names]))
     ).filter(F.col("x").isNotNull() & ~F.isnan("x"))
@@ -199,39 +207,47 @@ def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Each pair uses the rows where both values are non-null; the result is null
     when fewer than two such rows exist or either column is constant over them.
-    All pairs are computed in one aggregation.
+
+    Rows are grouped by their pattern of null columns (a handful of groups),
+    and each group sums the values and cross-products of the columns, shifted
+    by the column means so the sums stay well conditioned. A pair then adds up
+    the groups where both of its columns are present. The projected input is
+    checkpointed first, so its plan runs once for both passes. The cost is one pass for
+    the means and one aggregation with about k^2 / 2 plain sums, instead of a
+    separate co-moment aggregate per pair; only the per-pattern sums (a few
+    rows of numbers) are read back to combine the pairs.
     """
-    aggs: list[Column] = []
-    pairs = []
-    for i, a in enumerate(columns):
+    k = len(columns)
+    df = materialize(df.select(*columns))
+    xs = [F.col(c).cast("double") for c in columns]
+    xs = [F.nanvl(x, F.lit(None).cast("double")) for x in xs]
+    means = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]).first()
+    zs = [x - F.lit(float(means[f"m{i}"] or 0.0)) for i, x in enumerate(xs)]
+    pattern = sum((F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)), F.lit(0))
+    base = df.select(pattern.cast("bigint").alias("_p"), *[z.alias(f"z{i}") for i, z in enumerate(zs)])
+    z = [F.coalesce(F.col(f"z{i}"), F.lit(0.0)) for i in range(k)]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        aggs += [F.sum(z[i]).alias(f"s{i}"), F.min(f"z{i}").alias(f"lo{i}"), F.max(f"z{i}").alias(f"hi{i}")]
+        for j in range(i + 1):
+            aggs.append(F.sum(z[i] * z[j]).alias(f"q{i}_{j}"))
+    groups = base.groupBy("_p").agg(*aggs).collect()
+    rows = []
+    for i in range(k):
         for j in range(i):
-            b = columns[j]
-            k = len(pairs)
-            pairs.append((a, b))
-            y, x = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [
-                F.regr_count(y, x).alias(f"n{k}"),
-                F.regr_sxy(y, x).alias(f"sxy{k}"),
-                F.regr_sxx(y, x).alias(f"sxx{k}"),
-                F.regr_syy(y, x).alias(f"syy{k}"),
-            ]
-    one = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"n{k}").cast("bigint").alias("n"),
-                F.col(f"sxy{k}").alias("sxy"),
-                F.col(f"sxx{k}").alias("sxx"),
-                F.col(f"syy{k}").alias("syy"),
-            )
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
-    out = one.select(F.inline(rows))
-    den = F.sqrt(F.col("sxx") * F.col("syy"))
-    corr = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide(F.col("sxy"), den)
-    )
-    return out.select("col_a", "col_b", "n", corr.alias("corr"))
+            mask = (1 << i) | (1 << j)
+            sel = [g for g in groups if (g["_p"] & mask) == 0]
+            n = sum(g["n"] for g in sel)
+            corr = None
+            if n >= 2:
+                sa = sum(g[f"s{i}"] for g in sel)
+                sb = sum(g[f"s{j}"] for g in sel)
+                sxx = sum(g[f"q{i}_{i}"] for g in sel) - sa * sa / n
+                syy = sum(g[f"q{j}_{j}"] for g in sel) - sb * sb / n
+                sxy = sum(g[f"q{i}_{j}"] for g in sel) - sa * sb / n
+                varies_a = min(g[f"lo{i}"] for g in sel) < max(g[f"hi{i}"] for g in sel)
+                varies_b = min(g[f"lo{j}"] for g in sel) < max(g[f"hi{j}"] for g in sel)
+                if varies_a and varies_b and sxx > 0 and syy > 0:
+                    corr = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
+            rows.append((columns[i], columns[j], int(n), corr))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, corr double")

@@ -87,6 +87,10 @@ class FileSystem:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the report feed and the forecast requests."""
