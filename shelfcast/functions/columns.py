@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORMAT = "yyyy-MM-dd"
 # A date must be written exactly as four, two and two digits joined by dashes.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -21,11 +20,12 @@ def _col(c: str | Column) -> Column:
 def parse_date_text(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; anything else becomes null.
 
-    The parser alone accepts surrounding spaces, so the text must also match
-    the exact pattern. Impossible days such as February 30 fail the parser.
+    The cast alone accepts surrounding spaces and short forms, so the text must
+    also match the exact pattern; impossible days such as February 30 fail
+    the cast. The built-in cast is cheaper per row than a format parser.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("date"))
 
 
 def is_valid_date_text(c: str | Column) -> Column:

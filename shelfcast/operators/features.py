@@ -95,10 +95,17 @@ def window_feature_columns(target: str = "Sales", w=None) -> dict[str, Column]:
 
 
 def training_features(clean_enriched: DataFrame, target: str = "Sales") -> DataFrame:
-    """Feature rows for training from cleaned, store-joined history (one row per store-day)."""
+    """Feature rows for training from cleaned, store-joined history (one row per store-day).
+
+    Differences are taken from the lag columns after the window, so each lag
+    is evaluated once.
+    """
     df = clean_enriched.withColumn("StateHoliday", normalize_state_holiday("StateHoliday"))
     df = with_calendar_and_durations(df)
-    df = df.withColumns(window_feature_columns(target))
+    windows = {k: v for k, v in window_feature_columns(target).items() if not k.startswith("diff")}
+    df = df.withColumns(windows)
+    y = F.col(target).cast("double")
+    df = df.withColumns({f"diff{k}": y - F.col(f"lag{k}") for k in LAGS})
     return df.select(*TRAINING_FEATURE_COLUMNS)
 
 

@@ -147,3 +147,22 @@ SELECT Store, count(*) AS rows, avg(CAST(Sales AS DOUBLE)) AS mean_actual,
        sqrt(avg(power(Sales - coalesce(lag1, 0.0), 2))) AS rmse, avg(abs(Sales - coalesce(lag1, 0.0))) AS mean_abs_error
 FROM s WHERE split = 'test' GROUP BY Store
 """
+
+_R2_SQL = (
+    "CASE WHEN var_pop(label) = 0 THEN (CASE WHEN sum(power(label - {p}, 2)) = 0 THEN 1.0 ELSE 0.0 END) "
+    "ELSE 1 - sum(power(label - {p}, 2)) / (var_pop(label) * count(*)) END"
+)
+
+NAIVE_FOLD_SCORES_SQL = FEATURES_SQL + f""",
+t AS (SELECT * FROM s WHERE split = 'train'),
+td AS (SELECT Date, row_number() OVER (ORDER BY Date) AS r FROM (SELECT DISTINCT Date FROM t)),
+tt AS (SELECT t.*, td.r FROM t JOIN td USING (Date)),
+k AS (SELECT max(r) // 4 AS f FROM td),
+folds AS (SELECT CAST(i AS INTEGER) AS fold FROM range(1, 4) x(i)),
+means AS (SELECT fold, avg(label) AS mu FROM folds, k, tt WHERE tt.r <= k.f * fold GROUP BY fold),
+v AS (SELECT fold, label, mu, sqrt(coalesce(lag1, 0)) AS pl
+      FROM folds JOIN means USING (fold), k, tt WHERE tt.r > k.f * fold AND tt.r <= k.f * (fold + 1))
+SELECT fold, 'train_mean' AS model, count(*) AS valid_rows, {_R2_SQL.format(p="mu")} AS r2 FROM v GROUP BY fold
+UNION ALL
+SELECT fold, 'lag1', count(*), {_R2_SQL.format(p="pl")} FROM v GROUP BY fold
+"""

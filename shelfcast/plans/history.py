@@ -216,3 +216,58 @@ SELECT b.*, (SELECT count(*) FROM t WHERE Date BETWEEN b.train_start AND b.train
        (SELECT count(*) FROM t WHERE Date BETWEEN b.valid_start AND b.valid_end) AS valid_rows
 FROM b
 """
+
+_NORMALIZED_HOLIDAY_SQL = (
+    "CASE WHEN lower(trim(StateHoliday)) = '0.0' THEN '0' ELSE lower(trim(StateHoliday)) END"
+)
+_LOG_KEEP_SQL = (
+    "coalesce(CASE WHEN Sales > -1 THEN ln(1 + Sales) <= 2 OR ln(1 + Sales) >= 6 END, false)"
+)
+_SETTLED_ONLY_SQL = FEATURES_SQL[: FEATURES_SQL.index("c AS (")].rstrip().rstrip(",")
+
+CLEAN_SALES_HISTORY_SQL = _SETTLED_ONLY_SQL + f"""
+SELECT Store, Date, DayOfWeek, CASE WHEN Sales > 40000 THEN 0 ELSE Sales END AS Sales, Customers, Open, Promo,
+       {_NORMALIZED_HOLIDAY_SQL} AS StateHoliday, SchoolHoliday
+FROM h WHERE {_LOG_KEEP_SQL} AND coalesce(Customers < 7000, false)
+"""
+
+CLEANING_RULE_AUDIT_SQL = _SETTLED_ONLY_SQL + f""",
+f AS (SELECT {_LOG_KEEP_SQL} AS k1, coalesce(Customers < 7000, false) AS k2,
+             coalesce(Sales > 40000, false) AS c3 FROM h)
+SELECT 'sales_log_range' AS rule, CAST(1 AS INTEGER) AS step, count(*) AS rows_in,
+       count(*) FILTER (WHERE NOT k1) AS rows_dropped, CAST(0 AS BIGINT) AS rows_changed,
+       count(*) FILTER (WHERE k1) AS rows_out FROM f
+UNION ALL
+SELECT 'customers_limit', 2, count(*) FILTER (WHERE k1), count(*) FILTER (WHERE k1 AND NOT k2), 0,
+       count(*) FILTER (WHERE k1 AND k2) FROM f
+UNION ALL
+SELECT 'sales_replacement', 3, count(*) FILTER (WHERE k1 AND k2), 0, count(*) FILTER (WHERE k1 AND k2 AND c3),
+       count(*) FILTER (WHERE k1 AND k2) FROM f
+"""
+
+ENRICH_HISTORY_WITH_STORES_SQL = _SETTLED_ONLY_SQL + f"""
+SELECT h.Store, Date, DayOfWeek, Sales, Customers, Open, Promo, {_NORMALIZED_HOLIDAY_SQL} AS StateHoliday,
+       SchoolHoliday, s.* EXCLUDE (Store)
+FROM h LEFT JOIN stores s USING (Store)
+"""
+
+BUILD_FORECAST_FEATURES_SQL = _SETTLED_ONLY_SQL + f""",
+r AS (SELECT * REPLACE (CAST(Date AS DATE) AS Date) FROM forecast_requests
+      WHERE regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL),
+seq AS (SELECT Store, Date, CAST(Sales AS DOUBLE) AS Sales, 0 AS isreq, CAST(NULL AS BIGINT) AS Id FROM h
+        UNION ALL SELECT Store, Date, NULL, 1, Id FROM r),
+w AS (SELECT Id, isreq, lag(Sales, 1) OVER o AS lag1, lag(Sales, 7) OVER o AS lag7,
+             avg(Sales) OVER (o ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS rolling_3,
+             avg(Sales) OVER (o ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_7
+      FROM seq WINDOW o AS (PARTITION BY Store ORDER BY Date, isreq, Id))
+SELECT r.Id, r.Store, r.Date, r.DayOfWeek, r.Open, r.Promo, {_NORMALIZED_HOLIDAY_SQL} AS StateHoliday,
+       r.SchoolHoliday, s.StoreType, s.Assortment, s.CompetitionDistance, s.Promo2, s.Promo2SinceWeek,
+       s.Promo2SinceYear, s.PromoInterval,
+       CAST(year(r.Date) AS INTEGER) AS Year, CAST(month(r.Date) AS INTEGER) AS Month,
+       CAST(weekofyear(r.Date) AS INTEGER) AS WeekOfYear,
+       CAST(12 * (year(r.Date) - CompetitionOpenSinceYear) + (month(r.Date) - CompetitionOpenSinceMonth) AS DOUBLE)
+           AS competition_open,
+       12.0 * (year(r.Date) - Promo2SinceYear) + (weekofyear(r.Date) - Promo2SinceWeek) / 4.0 AS PromoOpen,
+       w.lag1, w.lag7, w.rolling_3, w.rolling_7, CAST(NULL AS DOUBLE) AS diff1, CAST(NULL AS DOUBLE) AS diff7
+FROM r LEFT JOIN stores s USING (Store) JOIN w ON w.Id = r.Id AND w.isreq = 1
+"""

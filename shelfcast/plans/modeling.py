@@ -27,7 +27,7 @@ from shelfcast.models.training import (
 from shelfcast.operators.metrics import forecast_errors
 from shelfcast.operators.splits import Holdout, expanding_folds
 from shelfcast.plans.baselines import naive_forecasts
-from shelfcast.plans.history import build_forecast_features, read_split, save_split, split_features
+from shelfcast.plans.history import FEATURES_SQL, build_forecast_features, read_split, save_split, split_features
 from shelfcast.sources.storage import RunStore, dataset_root, new_version, runs_location, table_location
 
 
@@ -278,3 +278,53 @@ def preview_forecast_scores(spark: SparkSession, data_dir: str, k: int = 20) ->
         F.format_string("%.1f", F.col("prediction")).alias("prediction_text"),
         F.lit(total).cast("bigint").alias("total_rows"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TRAIN_SQL = FEATURES_SQL + ",\nt AS (SELECT * FROM s WHERE split = 'train')"
+_LAG_MODE_SQL = """,
+l AS ({lags}),
+mf AS (SELECT c, v FROM (SELECT c, v, count(*) AS n FROM l WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY c, v)
+       QUALIFY row_number() OVER (PARTITION BY c ORDER BY n DESC, v) = 1),
+names AS (SELECT * FROM (VALUES {names}) x(c, o))
+""".format(
+    lags=" UNION ALL ".join(f"SELECT '{c}' AS c, {c} AS v FROM t" for c in R.LAG_COLUMNS),
+    names=", ".join(f"('{c}', {i})" for i, c in enumerate(R.LAG_COLUMNS)),
+)
+
+FIT_IMPUTATION_VALUES_SQL = _TRAIN_SQL + _LAG_MODE_SQL + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, 'constant' AS strategy, CAST(0 AS DOUBLE) AS fill_number, "
+     f"CAST(NULL AS VARCHAR) AS fill_text" for c in R.AMOUNT_COLUMNS]
+    + [f"SELECT '{c}', 'constant', NULL, 'None'" for c in R.ONE_HOT_COLUMNS]
+    + ["SELECT names.c, 'most_frequent', mf.v, NULL FROM names LEFT JOIN mf USING (c)"]
+)
+
+FIT_ALTERNATIVE_IMPUTATION_VALUES_SQL = _TRAIN_SQL + _LAG_MODE_SQL + """,
+tx AS ({texts}),
+tf AS (SELECT c, v FROM (SELECT c, v, count(*) AS n FROM tx WHERE v IS NOT NULL GROUP BY c, v)
+       QUALIFY row_number() OVER (PARTITION BY c ORDER BY n DESC, v) = 1),
+tnames AS (SELECT * FROM (VALUES {tnames}) x(c))
+""".format(
+    texts=" UNION ALL ".join(f"SELECT '{c}' AS c, {c} AS v FROM t" for c in R.ONE_HOT_COLUMNS + R.ORDINAL_COLUMNS),
+    tnames=", ".join(f"('{c}')" for c in R.ONE_HOT_COLUMNS + R.ORDINAL_COLUMNS),
+) + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, 'median' AS strategy, "
+     f"CAST(median(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS DOUBLE) AS fill_number, "
+     f"CAST(NULL AS VARCHAR) AS fill_text FROM t" for c in R.AMOUNT_COLUMNS]
+    + ["SELECT tnames.c, 'most_frequent', NULL, tf.v FROM tnames LEFT JOIN tf USING (c)"]
+    + ["SELECT names.c, 'most_frequent', mf.v, NULL FROM names LEFT JOIN mf USING (c)"]
+)
+
+FIT_CATEGORY_ENCODINGS_SQL = _TRAIN_SQL + """,
+c AS (
+    SELECT 'PromoInterval' AS column_name, 'one_hot' AS encoding, coalesce(PromoInterval, 'None') AS category FROM t
+    UNION ALL SELECT 'StateHoliday', 'one_hot', coalesce(StateHoliday, 'None') FROM t
+    UNION ALL SELECT 'StoreType', 'ordinal', StoreType FROM t WHERE StoreType IS NOT NULL
+    UNION ALL SELECT 'Assortment', 'ordinal', Assortment FROM t WHERE Assortment IS NOT NULL
+),
+d AS (SELECT DISTINCT * FROM c)
+SELECT column_name, encoding, category,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INTEGER) AS position
+FROM d
+"""

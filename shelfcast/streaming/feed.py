@@ -279,3 +279,37 @@ def stream_feed_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream_root(spark, data_dir, "arrivals")
     _run(start_arrival_count_stream(spark, table_path(data_dir, "daily_reports"), f"{root}/hourly", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/hourly").select(*ARRIVAL_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_VALID_SQL = (
+    "coalesce(regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL, false)"
+)
+
+STREAM_DAILY_SALES_TOTALS_SQL = f"""
+WITH v AS (SELECT * REPLACE (CAST(Date AS DATE) AS Date) FROM daily_reports WHERE {_VALID_SQL}),
+h AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY Store, Date ORDER BY ReportedAt DESC, ReportId DESC) = 1)
+SELECT Date, count(*) AS store_days, CAST(coalesce(sum(Sales), 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(sum(Customers), 0) AS BIGINT) AS total_customers,
+       count(*) FILTER (WHERE Open = 1) AS open_stores
+FROM h GROUP BY Date
+"""
+
+STREAM_STORE_LATEST_STATE_SQL = f"""
+WITH v AS (SELECT * REPLACE (CAST(Date AS DATE) AS Date) FROM daily_reports WHERE {_VALID_SQL}),
+d AS (SELECT DISTINCT ON (ReportId) * FROM v),
+l AS (SELECT Store, Date, Sales, Open FROM d
+      QUALIFY row_number() OVER (PARTITION BY Store ORDER BY Date DESC, ReportedAt DESC, ReportId DESC) = 1)
+SELECT d.Store, count(*) AS reports, max(d.Date) AS last_date, any_value(l.Sales) AS last_sales,
+       any_value(l.Open) AS last_open, max(d.ReportedAt) AS last_reported_at
+FROM d JOIN l USING (Store) GROUP BY d.Store
+"""
+
+STREAM_FEED_ARRIVAL_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (ReportId) * FROM daily_reports)
+SELECT date_trunc('hour', ReportedAt) AS hour_start, count(*) AS reports, count(DISTINCT Store) AS stores,
+       count(*) FILTER (WHERE NOT {_VALID_SQL}) AS invalid_reports
+FROM d GROUP BY 1
+"""
