@@ -317,14 +317,14 @@ tnames AS (SELECT * FROM (VALUES {tnames}) x(c))
 )
 
 FIT_CATEGORY_ENCODINGS_SQL = _TRAIN_SQL + """,
-c AS (
+cats AS (
     SELECT 'PromoInterval' AS column_name, 'one_hot' AS encoding, coalesce(PromoInterval, 'None') AS category FROM t
     UNION ALL SELECT 'StateHoliday', 'one_hot', coalesce(StateHoliday, 'None') FROM t
     UNION ALL SELECT 'StoreType', 'ordinal', StoreType FROM t WHERE StoreType IS NOT NULL
     UNION ALL SELECT 'Assortment', 'ordinal', Assortment FROM t WHERE Assortment IS NOT NULL
 ),
-d AS (SELECT DISTINCT * FROM c)
+dc AS (SELECT DISTINCT * FROM cats)
 SELECT column_name, encoding, category,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INTEGER) AS position
-FROM d
+FROM dc
 """

@@ -28,7 +28,7 @@ def _recipe_frame(spark, values):
             **{c: v for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS},
             "PromoInterval": None, "StateHoliday": ["b", "a", "b", None, "a"][i % 5],
             "StoreType": "a", "Assortment": None,
-            **{c: 1 for c in R.PASSTHROUGH_COLUMNS},
+            **{c: 1.0 for c in R.PASSTHROUGH_COLUMNS},
         })
     cols = R.AMOUNT_COLUMNS + R.LAG_COLUMNS + R.ONE_HOT_COLUMNS + R.ORDINAL_COLUMNS + R.PASSTHROUGH_COLUMNS
     schema = ", ".join(
@@ -109,8 +109,8 @@ def _seasonal(spark):
     from pyspark.sql import Window
 
     base = spark.range(1, 21).select(
-        F.col("id").alias("e"), F.explode(F.sequence(F.lit(0), F.lit(199))).cast("bigint").alias("d")
-    )
+        F.col("id").alias("e"), F.explode(F.sequence(F.lit(0), F.lit(199))).alias("d")
+    ).withColumn("d", F.col("d").cast("bigint"))
     df = base.withColumns({
         "dow": F.col("d") % 7,
         "promo": (F.pmod(F.hash("e", "d"), F.lit(3)) == 0).cast("int"),
