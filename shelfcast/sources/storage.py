@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_KEY = "spark.shelfcast.warehouse"
 COMPLETE_MARKER = "_COMPLETE"
+LAYOUT_VERSION = "layout1"
 _VERSION_RE = re.compile(r"^[0-9]{8}T[0-9]{6}_[0-9]{6}$")
 
 
@@ -35,11 +36,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for jobs over one input folder, so runs over different inputs never mix."""
+    """Output folder for jobs over one input folder, so runs over different inputs never mix.
+
+    The layout version keeps tables and stream checkpoints written by an
+    older layout from being read or resumed by newer code.
+    """
     clean = data_dir.rstrip("/")
     tail = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "data"
     digest = hashlib.sha1(clean.encode()).hexdigest()[:8]
-    return f"{warehouse_root(spark)}/{tail}-{digest}"
+    return f"{warehouse_root(spark)}/{LAYOUT_VERSION}/{tail}-{digest}"
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
