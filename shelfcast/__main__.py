@@ -83,6 +83,7 @@ JOBS = {
         profiles.sales_distribution_by_store_type,
         profiles.numeric_correlations,
         profiles.sales_per_customer_outliers,
+        profiles.high_sales_per_customer_stores,
         feed.stream_daily_reports,
         feed.stream_daily_sales_totals,
         feed.stream_store_latest_state,

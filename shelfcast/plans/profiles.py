@@ -554,3 +554,29 @@ d AS (SELECT DISTINCT Date FROM p)
 SELECT s.Store, d.Date, CAST(CASE WHEN p.Store IS NULL THEN NULL WHEN p.Sales IS NULL THEN 1 ELSE 0 END AS INTEGER) AS missing
 FROM s CROSS JOIN d LEFT JOIN p ON p.Store = s.Store AND p.Date = d.Date
 """)
+
+
+def high_sales_per_customer_stores(spark: SparkSession, data_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Stores ranked by how many store-days have sales per customer above ``threshold``.
+
+    Extreme ratios concentrated in a few stores point at reporting errors in
+    those stores rather than at real shopping behaviour. Ratio as elsewhere:
+    0 when customers are 0 or either value is null. Rank 1 is the store with
+    the most such days, ties by store number.
+    """
+    p = store_joined(spark, data_dir).filter(_spc() > F.lit(threshold))
+    counts = p.groupBy("Store").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.max(_spc()).alias("max_sales_per_customer"),
+    )
+    w = Window.orderBy(F.desc("days"), F.asc("Store"))
+    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+HIGH_SALES_PER_CUSTOMER_STORES_SQL = with_settled(f"""
+q AS (SELECT Store, {_SPC_SQL} AS spc FROM p),
+c AS (SELECT Store, count(*) AS days, max(spc) AS max_sales_per_customer FROM q WHERE spc > 20 GROUP BY Store)
+SELECT Store, days, max_sales_per_customer,
+       CAST(row_number() OVER (ORDER BY days DESC, Store) AS INTEGER) AS rank
+FROM c
+""")

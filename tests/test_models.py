@@ -201,6 +201,41 @@ def test_saved_model_round_trip(spark, small_dir):
     assert preview.prediction_text.str.fullmatch(r"-?[0-9]+\.[0-9]").all()
 
 
+def test_stream_scoring_equals_batch_after_restart(spark, small_dir, tmp_path):
+    import glob
+    import shutil
+
+    from shelfcast.plans import modeling
+    from shelfcast.streaming import feed, scoring
+
+    try:
+        modeling.latest_model(spark, small_dir)
+    except FileNotFoundError:
+        test_saved_model_round_trip(spark, small_dir)
+    _, model = modeling.latest_model(spark, small_dir)
+    batch = {r["Id"]: r for r in modeling.score_forecast_requests(spark, small_dir).collect()}
+    req = spark.read.parquet(f"{small_dir}/forecast_requests.parquet")
+    ids = [r["Id"] for r in req.orderBy("Store", "Date", "Id").select("Id").collect()]
+    src = tmp_path / "requests"
+    src.mkdir()
+    # Two deliveries in store and date order, the job restarted in between.
+    for k, chunk in enumerate([ids[: len(ids) // 2], ids[len(ids) // 2:]]):
+        out = str(tmp_path / f"stage{k}")
+        req.filter(F.col("Id").isin(chunk)).coalesce(1).write.parquet(out)
+        (data_file,) = glob.glob(f"{out}/part-*.parquet")
+        shutil.copy(data_file, src / f"req{k}.parquet")
+        q, _ = scoring.start_scoring_stream(
+            spark, small_dir, str(src), model, str(tmp_path / "scores"), str(tmp_path / "quarantine"),
+            str(tmp_path / "seen"), str(tmp_path / "ckpt"),
+        )
+        feed._run(q)
+    streamed = {r["Id"]: r for r in scoring.read_scores(spark, str(tmp_path / "scores")).collect()}
+    assert set(streamed) == set(batch)
+    for i, r in streamed.items():
+        assert r["prediction"] == batch[i]["prediction"]
+        assert abs(r["raw_prediction"] - batch[i]["raw_prediction"]) < 1e-9
+
+
 def test_missing_saved_model_fails(spark, tmp_path):
     from shelfcast.plans import modeling
 

@@ -26,6 +26,7 @@ CASES = [
     (P.numeric_correlations, P.NUMERIC_CORRELATIONS_SQL),
     (P.sales_per_customer_outliers, P.SALES_PER_CUSTOMER_OUTLIERS_SQL),
     (P.missing_data_matrix, P.MISSING_DATA_MATRIX_SQL),
+    (P.high_sales_per_customer_stores, P.HIGH_SALES_PER_CUSTOMER_STORES_SQL),
 ]
 
 
