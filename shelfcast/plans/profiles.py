@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import iso_week, log_sales, safe_ratio
 from shelfcast.operators import profiling
 from shelfcast.plans.common import settled, store_joined, with_settled
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_stores
 
 SLUMP_START = _dt.date(2022, 6, 14)
@@ -225,7 +226,7 @@ def promotion_intensity_by_period(
     Intensity is ``100 * (Promo rows + Promo2 rows) / rows`` and can exceed 100.
     The stable period is every row whose date is not a date of the slump rows.
     """
-    p = store_joined(spark, data_dir)
+    p = materialize(store_joined(spark, data_dir).select("Date", "Promo", "Promo2"))
     inside = (F.col("Date") > F.lit(lo)) & (F.col("Date") < F.lit(hi))
     slump_dates = p.filter(inside).select("Date").distinct()
     marked = p.join(slump_dates.withColumn("_slump", F.lit(True)), on="Date", how="left")
@@ -490,7 +491,8 @@ def sales_per_customer_outliers(spark: SparkSession, data_dir: str, k: float = 3
     p = store_joined(spark, data_dir).filter(
         (F.col("Open") == 1) & F.col("Sales").isNotNull() & (F.col("Customers") > 0)
     )
-    p = p.withColumn("spc", F.col("Sales").cast("double") / F.col("Customers").cast("double"))
+    p = p.select("Store", "Date", "Sales", "Customers")
+    p = materialize(p.withColumn("spc", F.col("Sales").cast("double") / F.col("Customers").cast("double")))
     stats = p.groupBy("Store").agg(
         F.avg("spc").alias("store_mean"),
         F.stddev_samp("spc").alias("store_std"),
@@ -532,7 +534,8 @@ def missing_data_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     most one row per day), then the facts are left-joined on (Store, Date).
     The output size is stores times dates by definition.
     """
-    p = store_joined(spark, data_dir).select("Store", "Date", "Sales")
+    # P feeds the store list, the date list, the span and the facts: compute it once.
+    p = materialize(store_joined(spark, data_dir).select("Store", "Date", "Sales"))
     dates = p.select("Date").distinct()
     span = p.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     stores = p.select("Store").distinct()

@@ -15,6 +15,7 @@ from shelfcast.functions.columns import is_valid_date_text, parse_date_text
 from shelfcast.operators import profiling
 from shelfcast.operators.settle import latest_per_key, valid_reports
 from shelfcast.plans.common import SETTLED_SQL, settled, with_settled
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_raw, read_reports, read_requests, read_stores
 
 RAW_TABLES = ("daily_reports", "stores", "forecast_requests")
@@ -74,7 +75,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     collapsed map-side); history checks run over the settled history.
     """
     reports = read_reports(spark, data_dir)
-    d = _distinct_reports(reports).withColumn("_valid", is_valid_date_text("Date"))
+    # Feed counts and the settled history both start from the reports by id.
+    d = materialize(_distinct_reports(reports)).withColumn("_valid", is_valid_date_text("Date"))
     due = F.to_timestamp_ntz(F.date_add(parse_date_text("Date"), 2))
     feed = d.agg(
         F.sum("copies").alias("rows"),
@@ -228,14 +230,20 @@ def daily_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     come from +1/-1 events per store and a running sum over the calendar spine
     (one row per day), so no store-by-day grid is built.
     """
-    h = settled(spark, data_dir).select("Store", "Date")
+    # The settled store-day keys feed three aggregations; compute them once.
+    h = materialize(settled(spark, data_dir).select("Store", "Date"))
     spans = h.groupBy("Store").agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
-    events = spans.select(F.col("first").alias("Date"), F.lit(1).alias("delta")).unionByName(
-        spans.select(F.date_add("last", 1).alias("Date"), F.lit(-1).alias("delta"))
+    events = spans.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("first").alias("Date"), F.lit(1).alias("delta")),
+                F.struct(F.date_add("last", 1).alias("Date"), F.lit(-1).alias("delta")),
+            )
+        )
     )
     per_day_delta = events.groupBy("Date").agg(F.sum("delta").alias("delta"))
     reporting = h.groupBy("Date").agg(F.count(F.lit(1)).alias("reporting_stores"))
-    bounds = h.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
+    bounds = reporting.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("Date"))
     days = spine.join(per_day_delta, on="Date", how="left").join(reporting, on="Date", how="left")
     w = Window.orderBy("Date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
