@@ -473,3 +473,26 @@ def approx_store_sales_quartiles(spark: SparkSession, data_dir: str) -> DataFram
         F.col("_q")[1].cast("bigint").alias("approx_q50"),
         F.col("_q")[2].cast("bigint").alias("approx_q75"),
     )
+
+
+def _overview_sql() -> str:
+    from shelfcast.sources.schemas import TABLE_SCHEMAS
+
+    type_name = (
+        "CASE any_value(typeof({c})) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+        "WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+        "ELSE lower(any_value(typeof({c}))) END"
+    )
+    parts = []
+    for t in RAW_TABLES:
+        for f in TABLE_SCHEMAS[t].fields:
+            c = f.name
+            nn = f"count(CASE WHEN NOT isnan({c}) THEN {c} END)" if f.dataType.simpleString() == "double" else f"count({c})"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, {type_name.format(c=c)} AS type, "
+                f"count(*) AS rows, {nn} AS non_null, count(*) - {nn} AS nulls FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_OVERVIEW_SQL = _overview_sql()

@@ -12,6 +12,7 @@ from shelfcast.plans import quality as Q
 from shelfcast.plans.common import with_settled
 
 CASES = [
+    (Q.table_overview, Q.TABLE_OVERVIEW_SQL),
     (Q.duplicate_row_counts, Q.DUPLICATE_ROW_COUNTS_SQL),
     (Q.data_quality_report, Q.DATA_QUALITY_REPORT_SQL),
     (Q.correction_audit, Q.CORRECTION_AUDIT_SQL),
