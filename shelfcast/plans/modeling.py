@@ -197,11 +197,40 @@ def train_random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
     """The greatest complete run that holds a model; raises when none exists."""
+    return load_model(spark, data_dir)
+
+
+def load_model(spark: SparkSession, data_dir: str, version: str | None = None) -> tuple[str, PipelineModel]:
+    """A named saved model, or the latest complete one; raises when it does not exist."""
     store = RunStore(spark, runs_location(spark, data_dir))
-    version = store.latest(require="model")
+    if version is None:
+        version = store.latest(require="model")
+    elif version not in store.versions() or not store.fs.exists(store.path(version, "model")):
+        raise FileNotFoundError(f"no complete saved model {version!r} under {store.root}")
     return version, PipelineModel.load(store.path(version, "model"))
 
 
+def score_feature_file(spark: SparkSession, data_dir: str, path: str, version: str | None = None) -> DataFrame:
+    """Score a CSV of ready-made model input rows (with a header) with a saved model.
+
+    Columns are bound by name to the declared feature schema; every input
+    column is returned with the raw (square-root scale) and the whole-number
+    sales forecast.
+    """
+    from shelfcast.sources.schemas import FEATURES
+    from shelfcast.sources.tables import read_csv_table
+
+    _, model = load_model(spark, data_dir, version)
+    rows = read_csv_table(spark, path, FEATURES)
+    pred = model.transform(rows)
+    raw = F.col("prediction")
+    return pred.select(
+        *[F.col(f.name) for f in FEATURES.fields],
+        raw.alias("raw_prediction"),
+        F.bround(raw * raw, 0).alias("prediction"),
+    )
+
+
 def model_family(model: PipelineModel) -> str:
     return type(model.stages[-1]).__name__
 

@@ -50,6 +50,26 @@ FORECAST_REQUESTS = T.StructType(
     ]
 )
 
+def _fields(spec: str) -> list[T.StructField]:
+    kinds = {"int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType()}
+    out = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        out.append(T.StructField(name, kinds[kind]))
+    return out
+
+
+# Ready-made model input rows, as exported for scoring outside the pipeline.
+FEATURES = T.StructType(
+    _fields(
+        "Store int, DayOfWeek int, Open int, Promo int, SchoolHoliday int, Promo2 int, Year int, Month int,"
+        " WeekOfYear int, Promo2SinceWeek int, Promo2SinceYear int, StateHoliday string, PromoInterval string,"
+        " StoreType string, Assortment string, CompetitionDistance double, competition_open double,"
+        " PromoOpen double, lag1 double, lag7 double, rolling_3 double, rolling_7 double, diff1 double,"
+        " diff7 double"
+    )
+)
+
 STORE_COLUMNS = [f.name for f in STORES.fields if f.name != "Store"]
 
 TABLE_SCHEMAS = {

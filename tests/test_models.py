@@ -236,6 +236,28 @@ def test_stream_scoring_equals_batch_after_restart(spark, small_dir, tmp_path):
         assert abs(r["raw_prediction"] - batch[i]["raw_prediction"]) < 1e-9
 
 
+def test_feature_csv_scores_like_requests(spark, small_dir, tmp_path):
+    from shelfcast.plans import history, modeling
+    from shelfcast.sources.schemas import FEATURES
+
+    try:
+        version, _ = modeling.latest_model(spark, small_dir)
+    except FileNotFoundError:
+        test_saved_model_round_trip(spark, small_dir)
+        version, _ = modeling.latest_model(spark, small_dir)
+    feats = history.build_forecast_features(spark, small_dir)
+    # Columns written in reverse order: the reader must bind them by name.
+    cols = [f.name for f in FEATURES.fields][::-1]
+    path = str(tmp_path / "features_csv")
+    feats.select(*cols, "Id").write.option("header", True).csv(path)
+    scored = modeling.score_feature_file(spark, small_dir, path, version)
+    assert scored.count() == feats.count()
+    expected = sorted(r["prediction"] for r in modeling.score_forecast_requests(spark, small_dir).collect())
+    assert sorted(r["prediction"] for r in scored.collect()) == expected
+    with pytest.raises(FileNotFoundError):
+        modeling.load_model(spark, small_dir, "19990101T000000_000000")
+
+
 def test_missing_saved_model_fails(spark, tmp_path):
     from shelfcast.plans import modeling
 
