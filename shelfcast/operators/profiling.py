@@ -2,10 +2,10 @@
 
 Each profile is a single aggregation over the table (several columns at once)
 followed by an unpivot of the small result, so a profile of many columns still
-costs one scan. Exact quartiles use Spark's ``percentile`` aggregate, whose
-buffer holds one count per distinct value (not per row) and merges partial
-buffers across tasks; ``approx_*`` variants bound memory independently of the
-number of distinct values.
+costs one scan. Summaries with exact quartiles come from
+``operators.quantiles.summarize``, which narrows brackets with mergeable
+sketches instead of holding a column in one task; the ``approx_*`` jobs use
+the sketches directly.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.quantiles import NO_GROUP, Summary, summarize
 from shelfcast.sources.storage import materialize
 
-SUMMARY_FIELDS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-
 
 def _null_if_nan(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -32,32 +31,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def _summary_aggs(col: str, tag: str) -> list[Column]:
-    x = F.col(col).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [
-        F.count(x).alias(f"{tag}_count"),
-        F.avg(x).alias(f"{tag}_mean"),
-        F.stddev_samp(x).alias(f"{tag}_std"),
-        F.min(x).alias(f"{tag}_min"),
-        q.alias(f"{tag}_q"),
-        F.max(x).alias(f"{tag}_max"),
-    ]
-
-
-def _summary_struct(name: str, tag: str, name_col: str) -> Column:
-    q = F.col(f"{tag}_q")
-    return F.struct(
-        F.lit(name).alias(name_col),
-        F.col(f"{tag}_count").cast("bigint").alias("count"),
-        F.col(f"{tag}_mean").alias("mean"),
-        F.col(f"{tag}_std").alias("std"),
-        F.col(f"{tag}_min").alias("min"),
-        q.getItem(0).alias("q25"),
-        q.getItem(1).alias("q50"),
-        q.getItem(2).alias("q75"),
-        F.col(f"{tag}_max").alias("max"),
-    )
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def describe(
@@ -68,34 +42,39 @@ def describe(
     Statistics run over each column's non-null values; a column without values
     has count 0 and nulls elsewhere. The sample deviation is null below two
     values. Quartile q sits at 0-based position ``q * (count - 1)`` of the
-    sorted values, interpolated linearly. With ``drop_if_empty`` an input
-    without rows gives no rows at all.
+    sorted values, interpolated linearly; it is computed exactly by
+    ``summarize`` without gathering a column in one task. With
+    ``drop_if_empty`` an input without rows gives no rows at all.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_table_rows")]
-    for i, c in enumerate(columns):
-        aggs.extend(_summary_aggs(c, f"c{i}"))
-    one = df.agg(*aggs)
-    if drop_if_empty:
-        one = one.filter(F.col("_table_rows") > 0)
-    rows = F.array(*[_summary_struct(c, f"c{i}", name_col) for i, c in enumerate(columns)])
-    return one.select(F.inline(rows))
+    spark = df.sparkSession
+    df = materialize(df.select(*columns))
+    if drop_if_empty and not df.take(1):
+        return spark.createDataFrame([], _summary_schema(f"{name_col} string"))
+    got = summarize(df, columns, QUARTILES)
+    rows = [(c, *_summary_values(got.get((NO_GROUP, c)))) for c in columns]
+    return spark.createDataFrame(rows, _summary_schema(f"{name_col} string"))
 
 
 def describe_by(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """The ``describe`` statistics of one value column per group."""
-    out = df.groupBy(group_col).agg(*_summary_aggs(value_col, "v"))
-    q = F.col("v_q")
-    return out.select(
-        group_col,
-        F.col("v_count").cast("bigint").alias("count"),
-        F.col("v_mean").alias("mean"),
-        F.col("v_std").alias("std"),
-        F.col("v_min").alias("min"),
-        q.getItem(0).alias("q25"),
-        q.getItem(1).alias("q50"),
-        q.getItem(2).alias("q75"),
-        F.col("v_max").alias("max"),
-    )
+    """The ``describe`` statistics of one value column per group of a low-cardinality column."""
+    spark = df.sparkSession
+    df = materialize(df.select(group_col, value_col))
+    gtype = df.schema[group_col].dataType.simpleString()
+    got = summarize(df, [value_col], QUARTILES, group_col)
+    groups = [r[0] for r in df.select(group_col).distinct().collect()]
+    rows = [(g, *_summary_values(got.get((g, value_col)))) for g in groups]
+    return spark.createDataFrame(rows, _summary_schema(f"{group_col} {gtype}"))
+
+
+def _summary_schema(key: str) -> str:
+    return f"{key}, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+
+
+def _summary_values(s: Summary | None) -> tuple:
+    if s is None:
+        return (0, None, None, None, None, None, None, None)
+    q = s.quantiles + [None] * (len(QUARTILES) - len(s.quantiles))
+    return (s.count, s.mean, s.std, s.min, q[0], q[1], q[2], s.max)
 
 
 def column_overview(df: DataFrame, table_name: str) -> DataFrame:
