@@ -23,6 +23,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.quantiles import NO_GROUP, summarize
+
 AMOUNT_COLUMNS = ["CompetitionDistance", "Promo2SinceWeek", "Promo2SinceYear", "PromoOpen"]
 ONE_HOT_COLUMNS = ["PromoInterval", "StateHoliday"]
 ORDINAL_COLUMNS = ["StoreType", "Assortment"]
@@ -74,10 +76,12 @@ def _most_frequent(train: DataFrame, columns: list[str], as_text: bool) -> dict[
 
 
 def _medians(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact interpolated median per column (mean of the two middle values for even counts)."""
-    row = train.agg(*[F.median(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))).alias(c)
-                      for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact interpolated median per column (mean of the two middle values for even counts).
+
+    Computed by distributed bracket narrowing, so no task holds a column's values.
+    """
+    got = summarize(train.select(*columns), columns, [0.5])
+    return {c: (got[(NO_GROUP, c)].quantiles[0] if (NO_GROUP, c) in got else None) for c in columns}
 
 
 def fit_fills(train: DataFrame, recipe: str = "main") -> list[Fill]:
