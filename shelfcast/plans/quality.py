@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_valid_date_text, parse_date_text
 from shelfcast.operators import profiling
-from shelfcast.operators.settle import latest_per_key, valid_reports
+from shelfcast.operators.settle import distinct_reports, latest_per_key, valid_reports
 from shelfcast.plans.common import SETTLED_SQL, settled, with_settled
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_raw, read_reports, read_requests, read_stores
@@ -61,13 +61,6 @@ DUPLICATE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 # ---------------------------------------------------------------- feed checks
 
 
-def _distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per ReportId with the number of copies received."""
-    packed = F.struct(*[F.col(c) for c in reports.columns if c != "ReportId"])
-    out = reports.groupBy("ReportId").agg(F.count(F.lit(1)).alias("copies"), F.max(packed).alias("_r"))
-    return out.select("ReportId", "copies", "_r.*")
-
-
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per data-quality check of the feed and its settled history.
 
@@ -76,7 +69,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = read_reports(spark, data_dir)
     # Feed counts and the settled history both start from the reports by id.
-    d = materialize(_distinct_reports(reports)).withColumn("_valid", is_valid_date_text("Date"))
+    d = materialize(distinct_reports(reports)).withColumn("_valid", is_valid_date_text("Date"))
     due = F.to_timestamp_ntz(F.date_add(parse_date_text("Date"), 2))
     feed = d.agg(
         F.sum("copies").alias("rows"),
@@ -145,7 +138,7 @@ SELECT check_name, CAST(count AS BIGINT) AS count FROM c
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days reported more than once, with the first and final report's figures."""
-    d = _distinct_reports(read_reports(spark, data_dir)).drop("copies")
+    d = distinct_reports(read_reports(spark, data_dir)).drop("copies")
     v = valid_reports(d)
     key = ["ReportedAt", "ReportId"]
     packed = F.struct(*[F.col(c) for c in key], F.col("Sales"))
@@ -178,7 +171,7 @@ WHERE f.n >= 2
 
 def report_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the trading day reports are made, with reports and stores per delay."""
-    d = valid_reports(_distinct_reports(read_reports(spark, data_dir)).drop("copies"))
+    d = valid_reports(distinct_reports(read_reports(spark, data_dir)).drop("copies"))
     delay = F.datediff(F.to_date(F.col("ReportedAt")), F.col("Date")).cast("int")
     return d.groupBy(delay.alias("delay_days")).agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
