@@ -64,6 +64,7 @@ def test_store_key_check_rejects_conflicting_rows(spark, tmp_path):
 
     d = tmp_path / "data"
     d.mkdir()
+    # Made-up store rows: one store number with two different rows.
     rows = [(1, "a", "a", 10.0, None, None, 0, None, None, None),
             (1, "b", "a", 10.0, None, None, 0, None, None, None)]
     spark.createDataFrame(rows, STORES).write.parquet(str(d / "stores.parquet"))
@@ -74,6 +75,7 @@ def test_store_key_check_rejects_conflicting_rows(spark, tmp_path):
 def test_cleaning_boundaries(spark):
     from shelfcast.operators.cleaning import clean_history
 
+    # Made-up (Sales, Customers) pairs on both sides of each rule's threshold.
     rows = [(0, 0), (6, 1), (7, 1), (402, 50), (403, 50), (5000, 6999), (5000, 7000),
             (40000, 3000), (40001, 3000), (None, 10), (5000, None)]
     df = spark.createDataFrame(rows, "Sales bigint, Customers bigint")
@@ -84,6 +86,7 @@ def test_cleaning_boundaries(spark):
 def test_window_features_hand_case(spark):
     from shelfcast.operators.features import window_feature_columns
 
+    # Made-up sales of two stores, worked out by hand.
     rows = [(1, 1, 1000), (1, 2, 2000), (1, 3, 3000), (1, 4, 4000), (2, 1, 500), (2, 2, 700), (2, 3, 900)]
     df = spark.createDataFrame(rows, "Store int, d int, Sales bigint")
     from pyspark.sql import Window
@@ -99,6 +102,7 @@ def test_window_features_hand_case(spark):
 def test_request_features_take_lags_from_history(spark):
     from shelfcast.operators.features import request_features
 
+    # Made-up history of one store and four requests after it.
     hist = spark.createDataFrame(
         [(1, dt.date(2020, 1, d), s) for d, s in [(1, 1000), (2, 2000), (3, 3000), (4, 4000)]],
         "Store bigint, Date date, Sales bigint",

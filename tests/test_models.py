@@ -21,7 +21,7 @@ from shelfcast.operators.splits import expanding_folds
 
 
 def _recipe_frame(spark, values):
-    """A frame with every recipe column; amounts and lags carry ``values``."""
+    """A made-up frame with every recipe column; amounts and lags carry ``values``."""
     rows = []
     for i, v in enumerate(values):
         rows.append({
@@ -105,7 +105,7 @@ def test_settings_draw_is_seeded_and_distinct():
 
 
 def _seasonal(spark):
-    """Seeded seasonal panel: 20 stores x 200 days, weekly pattern and promotions."""
+    """Made-up seeded seasonal panel: 20 stores x 200 days, weekly pattern and promotions."""
     from pyspark.sql import Window
 
     base = spark.range(1, 21).select(
