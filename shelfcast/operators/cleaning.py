@@ -17,11 +17,14 @@ from shelfcast.functions.columns import log_sales
 def log_sales_keep(rule: LogSalesFilter, sales: str = "Sales") -> Column:
     """Predicate of the log-sales filter: any bound of any entry keeps the row.
 
-    Null sales, and sales whose log is undefined, are never kept.
+    Null sales, and sales below -1 (whose log is undefined), are never kept.
+    Sales of exactly -1 have a log of minus infinity, which meets any upper
+    bound.
     """
     if not rule.keep_ranges:
         raise ValueError("log_sales_filter.keep_ranges must hold at least one bound")
-    ls = log_sales(sales)
+    x = F.col(sales).cast("double")
+    ls = F.when(x == -1.0, F.lit(float("-inf"))).otherwise(log_sales(sales))
     keep: Column | None = None
     for entry in rule.keep_ranges:
         for bound, test in (("max", lambda v: ls <= v), ("min", lambda v: ls >= v)):

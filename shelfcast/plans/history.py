@@ -162,7 +162,8 @@ c AS (
                    AS StateHoliday),
            s.* EXCLUDE (Store)
     FROM h LEFT JOIN stores s USING (Store)
-    WHERE Sales IS NOT NULL AND Sales > -1 AND (ln(1 + Sales) <= 2 OR ln(1 + Sales) >= 6)
+    WHERE coalesce(CASE WHEN Sales = -1 THEN true
+                        WHEN Sales > -1 THEN ln(1 + Sales) <= 2 OR ln(1 + Sales) >= 6 END, false)
       AND Customers IS NOT NULL AND Customers < 7000
 ),
 f AS (
@@ -221,7 +222,8 @@ _NORMALIZED_HOLIDAY_SQL = (
     "CASE WHEN lower(trim(StateHoliday)) = '0.0' THEN '0' ELSE lower(trim(StateHoliday)) END"
 )
 _LOG_KEEP_SQL = (
-    "coalesce(CASE WHEN Sales > -1 THEN ln(1 + Sales) <= 2 OR ln(1 + Sales) >= 6 END, false)"
+    "coalesce(CASE WHEN Sales = -1 THEN true "
+    "WHEN Sales > -1 THEN ln(1 + Sales) <= 2 OR ln(1 + Sales) >= 6 END, false)"
 )
 _SETTLED_ONLY_SQL = FEATURES_SQL[: FEATURES_SQL.index("c AS (")].rstrip().rstrip(",")
 

@@ -77,10 +77,10 @@ def test_cleaning_boundaries(spark):
 
     # Made-up (Sales, Customers) pairs on both sides of each rule's threshold.
     rows = [(0, 0), (6, 1), (7, 1), (402, 50), (403, 50), (5000, 6999), (5000, 7000),
-            (40000, 3000), (40001, 3000), (None, 10), (5000, None)]
+            (40000, 3000), (40001, 3000), (None, 10), (5000, None), (-1, 5), (-2, 5)]
     df = spark.createDataFrame(rows, "Sales bigint, Customers bigint")
     out = sorted((r.Sales, r.Customers) for r in clean_history(df).collect())
-    assert out == sorted([(0, 0), (6, 1), (403, 50), (5000, 6999), (40000, 3000), (0, 3000)])
+    assert out == sorted([(0, 0), (6, 1), (403, 50), (5000, 6999), (40000, 3000), (0, 3000), (-1, 5)])
 
 
 def test_window_features_hand_case(spark):
