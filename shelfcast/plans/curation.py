@@ -20,7 +20,7 @@ from shelfcast.functions.columns import is_valid_date_text, normalize_state_holi
 from shelfcast.operators.settle import REPORT_COLUMNS, curated_history, invalid_reports, latest_per_key
 from shelfcast.sources.schemas import FORECAST_REQUESTS, STORES
 from shelfcast.sources.storage import FileSystem, table_location
-from shelfcast.sources.tables import read_reports, read_requests, read_stores
+from shelfcast.sources.tables import read_reports, read_requests, read_table
 
 MONTH = "_month"
 UPSERT_CUTOFF = _dt.datetime(2023, 7, 1)
@@ -114,7 +114,7 @@ def ingest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     Identical repeated rows count once. A null store number or a store with two
     different rows fails the job before anything is written.
     """
-    stores = read_stores(spark, data_dir).distinct()
+    stores = read_table(spark, data_dir, "stores", nan_to_null=False).distinct()
     bad = stores.groupBy("Store").agg(F.count(F.lit(1)).alias("n")).filter(
         F.col("Store").isNull() | (F.col("n") > 1)
     )

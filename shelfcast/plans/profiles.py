@@ -21,7 +21,7 @@ from shelfcast.functions.columns import iso_week, log_sales, safe_ratio
 from shelfcast.operators import profiling
 from shelfcast.plans.common import settled, store_joined, with_settled
 from shelfcast.sources.storage import materialize
-from shelfcast.sources.tables import read_stores
+from shelfcast.sources.tables import read_table
 
 SLUMP_START = _dt.date(2022, 6, 14)
 SLUMP_END = _dt.date(2022, 12, 1)
@@ -182,8 +182,9 @@ FROM p ORDER BY Store, Date LIMIT 5
 
 def stores_missing_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows whose distance to the nearest competitor is unknown."""
-    s = read_stores(spark, data_dir)
-    return s.filter(F.col("CompetitionDistance").isNull()).distinct()
+    s = read_table(spark, data_dir, "stores", nan_to_null=False)
+    d = F.col("CompetitionDistance")
+    return s.filter(d.isNull() | F.isnan(d)).distinct()
 
 
 STORES_MISSING_COMPETITION_SQL = """

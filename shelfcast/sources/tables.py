@@ -18,12 +18,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _cast_to(df: DataFrame, schema: T.StructType, nan_to_null: bool = True) -> DataFrame:
     """Select the declared columns by name, cast to the declared types.
 
-    A missing column is an error; extra columns are dropped. A NaN in a
-    floating column becomes null, because NaN compares greater than any
-    number in Spark and would pass threshold filters.
+    A missing column is an error; extra columns are dropped. Unless
+    ``nan_to_null`` is off, a NaN in a floating column becomes null, because
+    NaN compares greater than any number in Spark and would pass threshold
+    filters.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
@@ -33,16 +34,16 @@ def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
         c = F.col(f.name)
         if df.schema[f.name].dataType != f.dataType:
             c = c.cast(f.dataType)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        if nan_to_null and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.nanvl(c, F.lit(None).cast(f.dataType))
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, nan_to_null: bool = True) -> DataFrame:
+    """Read one input table with its declared schema (values kept as stored when ``nan_to_null`` is off)."""
     raw = spark.read.parquet(table_path(data_dir, name))
-    return _cast_to(raw, TABLE_SCHEMAS[name])
+    return _cast_to(raw, TABLE_SCHEMAS[name], nan_to_null)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
