@@ -26,6 +26,11 @@ MONTH = "_month"
 UPSERT_CUTOFF = _dt.datetime(2023, 7, 1)
 
 
+def wall_clock(t: _dt.datetime) -> F.Column:
+    """A time-zone-free timestamp literal, comparable with the feed's local report times."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format("Date", "yyyy-MM"))
 
@@ -100,8 +105,9 @@ def upsert_late_reports(
 ) -> DataFrame:
     """Load the reports made before ``cutoff``, then merge the later ones into that table."""
     reports = read_reports(spark, data_dir)
-    initial = reports.filter(F.col("ReportedAt") < F.lit(cutoff))
-    batch = reports.filter(F.col("ReportedAt") >= F.lit(cutoff))
+    at = wall_clock(cutoff)
+    initial = reports.filter(F.col("ReportedAt") < at)
+    batch = reports.filter(F.col("ReportedAt") >= at)
     path = table_location(spark, data_dir, "curated_history_merged")
     write_history(curated_history(initial), path)
     merge_reports(spark, batch, path, table_location(spark, data_dir, "_staging"))

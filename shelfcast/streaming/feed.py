@@ -246,7 +246,9 @@ def arrival_count_updates(feed: DataFrame) -> DataFrame:
     The set of stores per hour is bounded by the number of stores.
     """
     d = feed.dropDuplicates(["ReportId"]).withColumn("_invalid", ~is_valid_date_text("Date"))
-    hour = F.date_trunc("hour", F.col("ReportedAt"))
+    t = F.col("ReportedAt")
+    # Built from the wall-clock fields, so the session time zone plays no part.
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     g = d.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
         F.size(F.collect_set("Store")).cast("bigint").alias("stores"),

@@ -51,9 +51,9 @@ def test_merge_is_idempotent(spark, odd_dir, tmp_path):
     path = str(tmp_path / "curated")
     reports = read_reports(spark, odd_dir)
     C.write_history(
-        C.curated_history(reports.filter(F.col("ReportedAt") < F.lit(C.UPSERT_CUTOFF))), path
+        C.curated_history(reports.filter(F.col("ReportedAt") < C.wall_clock(C.UPSERT_CUTOFF))), path
     )
-    batch = reports.filter(F.col("ReportedAt") >= F.lit(C.UPSERT_CUTOFF))
+    batch = reports.filter(F.col("ReportedAt") >= C.wall_clock(C.UPSERT_CUTOFF))
     C.merge_reports(spark, batch, path, str(tmp_path / "staging"))
     C.merge_reports(spark, batch, path, str(tmp_path / "staging"))
     assert sorted(C.read_history(spark, path).collect()) == rows
