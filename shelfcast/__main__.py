@@ -84,6 +84,8 @@ JOBS = {
         profiles.numeric_correlations,
         profiles.sales_per_customer_outliers,
         profiles.high_sales_per_customer_stores,
+        profiles.store_customer_histogram,
+        profiles.high_sales_per_customer_histogram,
         feed.stream_daily_reports,
         feed.stream_daily_sales_totals,
         feed.stream_store_latest_state,

@@ -577,6 +577,41 @@ def high_sales_per_customer_stores(spark: SparkSession, data_dir: str, threshold
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def store_customer_histogram(spark: SparkSession, data_dir: str, store: int = 1, bins: int = 40) -> DataFrame:
+    """Equal-width histogram of one store's daily customers, to judge whether its busiest days are plausible."""
+    p = store_joined(spark, data_dir).filter(F.col("Store") == store)
+    return profiling.histograms(spark, p, {"Customers": F.col("Customers")}, bins)
+
+
+def high_sales_per_customer_histogram(
+    spark: SparkSession, data_dir: str, threshold: float = 20.0, bins: int = 10
+) -> DataFrame:
+    """Equal-width histogram of the sales-per-customer values above ``threshold``."""
+    p = store_joined(spark, data_dir).withColumn("_spc", _spc()).filter(F.col("_spc") > F.lit(threshold))
+    return profiling.histograms(spark, p, {"sales_per_customer": F.col("_spc")}, bins)
+
+
+def _one_histogram_sql(name: str, value: str, where: str, bins: int) -> str:
+    return with_settled(f"""
+v AS (SELECT '{name}' AS measure, CAST({value} AS DOUBLE) AS x FROM p WHERE {where}),
+w AS (SELECT * FROM v WHERE x IS NOT NULL),
+e AS (SELECT measure, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM w GROUP BY measure),
+b AS (SELECT measure, lo, hi, CAST(generate_series AS INTEGER) AS bin FROM e, generate_series(1, {bins})),
+c AS (SELECT w.measure, CAST(least(floor((x - lo) / ((hi - lo) / {bins}.0)) + 1, {bins}) AS INTEGER) AS bin,
+             count(*) AS cnt FROM w JOIN e USING (measure) GROUP BY ALL)
+SELECT b.measure, b.bin, lo + (b.bin - 1) * ((hi - lo) / {bins}.0) AS lower, lo + b.bin * ((hi - lo) / {bins}.0) AS upper,
+       coalesce(cnt, 0) AS count
+FROM b LEFT JOIN c ON b.measure = c.measure AND b.bin = c.bin
+""")
+
+
+STORE_CUSTOMER_HISTOGRAM_SQL = _one_histogram_sql("Customers", "Customers", "Store = 1", 40)
+HIGH_SALES_PER_CUSTOMER_HISTOGRAM_SQL = _one_histogram_sql(
+    "sales_per_customer", _SPC_SQL, f"({_SPC_SQL}) > 20", 10
+)
+
+
 HIGH_SALES_PER_CUSTOMER_STORES_SQL = with_settled(f"""
 q AS (SELECT Store, {_SPC_SQL} AS spc FROM p),
 c AS (SELECT Store, count(*) AS days, max(spc) AS max_sales_per_customer FROM q WHERE spc > 20 GROUP BY Store)

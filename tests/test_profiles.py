@@ -27,6 +27,8 @@ CASES = [
     (P.sales_per_customer_outliers, P.SALES_PER_CUSTOMER_OUTLIERS_SQL),
     (P.missing_data_matrix, P.MISSING_DATA_MATRIX_SQL),
     (P.high_sales_per_customer_stores, P.HIGH_SALES_PER_CUSTOMER_STORES_SQL),
+    (P.store_customer_histogram, P.STORE_CUSTOMER_HISTOGRAM_SQL),
+    (P.high_sales_per_customer_histogram, P.HIGH_SALES_PER_CUSTOMER_HISTOGRAM_SQL),
 ]
 
 
