@@ -85,6 +85,7 @@ JOBS = {
         profiles.sales_per_customer_outliers,
         profiles.high_sales_per_customer_stores,
         profiles.store_customer_histogram,
+        profiles.declining_period_daily_log_sales,
         profiles.high_sales_per_customer_histogram,
         feed.stream_daily_reports,
         feed.stream_daily_sales_totals,

@@ -577,6 +577,23 @@ def high_sales_per_customer_stores(spark: SparkSession, data_dir: str, threshold
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def declining_period_daily_log_sales(
+    spark: SparkSession, data_dir: str, lo: _dt.date = SLUMP_START, hi: _dt.date = SLUMP_END
+) -> DataFrame:
+    """Daily total log sales on the dates strictly inside a slump period, the series behind the slump analysis."""
+    p = store_joined(spark, data_dir).filter((F.col("Date") > F.lit(lo)) & (F.col("Date") < F.lit(hi)))
+    return p.groupBy("Date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(log_sales("Sales")), F.lit(0.0)).alias("total_log_sales"),
+    )
+
+
+DECLINING_PERIOD_DAILY_LOG_SALES_SQL = with_settled("""
+SELECT Date, count(*) AS rows, coalesce(sum(CASE WHEN Sales > -1 THEN ln(1 + Sales) END), 0.0) AS total_log_sales
+FROM p WHERE Date > DATE '2022-06-14' AND Date < DATE '2022-12-01' GROUP BY Date
+""")
+
+
 def store_customer_histogram(spark: SparkSession, data_dir: str, store: int = 1, bins: int = 40) -> DataFrame:
     """Equal-width histogram of one store's daily customers, to judge whether its busiest days are plausible."""
     p = store_joined(spark, data_dir).filter(F.col("Store") == store)

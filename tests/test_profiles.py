@@ -28,6 +28,7 @@ CASES = [
     (P.missing_data_matrix, P.MISSING_DATA_MATRIX_SQL),
     (P.high_sales_per_customer_stores, P.HIGH_SALES_PER_CUSTOMER_STORES_SQL),
     (P.store_customer_histogram, P.STORE_CUSTOMER_HISTOGRAM_SQL),
+    (P.declining_period_daily_log_sales, P.DECLINING_PERIOD_DAILY_LOG_SALES_SQL),
     (P.high_sales_per_customer_histogram, P.HIGH_SALES_PER_CUSTOMER_HISTOGRAM_SQL),
 ]
 
