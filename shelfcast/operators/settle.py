@@ -59,15 +59,25 @@ def latest_per_key(
     return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
-def settled_history(reports: DataFrame, normalize_holiday: bool = False) -> DataFrame:
+def settled_history(
+    reports: DataFrame, normalize_holiday: bool = False, columns: list[str] | None = None
+) -> DataFrame:
     """Valid reports settled to one row per (Store, Date), in the feed's column order.
 
-    ``StateHoliday`` stays as sent unless ``normalize_holiday`` is set.
+    ``StateHoliday`` stays as sent unless ``normalize_holiday`` is set. With
+    ``columns``, only those columns (besides the keys) travel through the
+    shuffle; the winning report does not depend on them, so their values are
+    the same as in the full history.
     """
+    keep = REPORT_COLUMNS
+    if columns is not None:
+        wanted = {"Store", "Date", "ReportId", "ReportedAt", *columns}
+        keep = [c for c in REPORT_COLUMNS if c in wanted]
+        reports = reports.select(*[c for c in reports.columns if c in wanted])
     settled = latest_per_key(valid_reports(reports))
-    if normalize_holiday:
+    if normalize_holiday and "StateHoliday" in keep:
         settled = settled.withColumn("StateHoliday", normalize_state_holiday("StateHoliday"))
-    return settled.select(*REPORT_COLUMNS)
+    return settled.select(*keep)
 
 
 def curated_history(reports: DataFrame) -> DataFrame:

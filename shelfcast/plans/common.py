@@ -15,14 +15,25 @@ from shelfcast.operators.settle import settled_history
 from shelfcast.sources.tables import read_reports, read_requests, read_stores
 
 
-def settled(spark: SparkSession, data_dir: str, normalize_holiday: bool = False) -> DataFrame:
-    """H: valid reports, one per (Store, Date), the latest report winning."""
-    return settled_history(read_reports(spark, data_dir), normalize_holiday=normalize_holiday)
+def settled(
+    spark: SparkSession, data_dir: str, normalize_holiday: bool = False, columns: list[str] | None = None
+) -> DataFrame:
+    """H: valid reports, one per (Store, Date), the latest report winning.
+
+    ``columns`` narrows the shuffle to what a job reads (keys always kept).
+    """
+    return settled_history(read_reports(spark, data_dir), normalize_holiday=normalize_holiday, columns=columns)
 
 
-def store_joined(spark: SparkSession, data_dir: str, normalize_holiday: bool = False) -> DataFrame:
-    """P: the settled history inner-joined to the store table, not cleaned."""
-    return join_stores(settled(spark, data_dir, normalize_holiday), read_stores(spark, data_dir), "inner")
+def store_joined(
+    spark: SparkSession, data_dir: str, normalize_holiday: bool = False, columns: list[str] | None = None
+) -> DataFrame:
+    """P: the settled history inner-joined to the store table, not cleaned.
+
+    ``columns`` names the feed columns a job reads, to narrow the settling shuffle.
+    """
+    h = settled(spark, data_dir, normalize_holiday, columns)
+    return join_stores(h, read_stores(spark, data_dir), "inner")
 
 
 def feature_rows(

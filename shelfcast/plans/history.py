@@ -37,7 +37,7 @@ def cleaning_rule_audit(
     spark: SparkSession, data_dir: str, cleaning: CleaningConfig = DEFAULT_CLEANING
 ) -> DataFrame:
     """Rows reaching, dropped and changed by each cleaning rule, in rule order."""
-    return cleaning_audit(settled(spark, data_dir), cleaning)
+    return cleaning_audit(settled(spark, data_dir, columns=["Sales", "Customers"]), cleaning)
 
 
 def enrich_history_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def build_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows for the valid forecast requests, lags from the settled history; written."""
     req = read_requests(spark, data_dir)
     req = req.filter(is_valid_date_text("Date")).withColumn("Date", parse_date_text("Date"))
-    feats = request_features(req, settled(spark, data_dir), read_stores(spark, data_dir))
+    history = settled(spark, data_dir, columns=["Sales"])
+    feats = request_features(req, history, read_stores(spark, data_dir))
     path = table_location(spark, data_dir, "request_features")
     feats.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -36,7 +36,7 @@ def _spc() -> F.Column:
 
 def closed_day_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales booked on store-days marked closed; should be zero."""
-    p = store_joined(spark, data_dir)
+    p = store_joined(spark, data_dir, columns=["Open", "Sales"])
     closed = F.col("Open") == 0
     return p.agg(
         F.count_if(closed).cast("bigint").alias("closed_rows"),
@@ -58,7 +58,7 @@ FROM p
 
 def sunday_open_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores that traded on Sundays (as the store reported the weekday), with the count."""
-    h = settled(spark, data_dir)
+    h = settled(spark, data_dir, columns=["DayOfWeek", "Open"])
     return (
         h.filter((F.col("DayOfWeek") == 7) & (F.col("Open") == 1))
         .groupBy("Store")
@@ -74,7 +74,7 @@ WHERE DayOfWeek = 7 AND Open = 1 GROUP BY Store
 
 def always_open_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores never reported closed, whose sales carry no closed-day zeros."""
-    h = settled(spark, data_dir)
+    h = settled(spark, data_dir, columns=["Open"])
     return (
         h.groupBy("Store")
         .agg(
@@ -96,7 +96,7 @@ SELECT Store, count(*) AS days FROM h GROUP BY Store HAVING bool_and(Open = 1)
 
 def holiday_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the raw holiday codes and school-holiday flags."""
-    p = store_joined(spark, data_dir)
+    p = store_joined(spark, data_dir, columns=["StateHoliday", "SchoolHoliday"])
     out = profiling.frequencies(
         p,
         {
@@ -125,7 +125,7 @@ FROM c
 
 def top_customer_days(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k store-days with the most customers (ties by store then date)."""
-    p = store_joined(spark, data_dir).filter(F.col("Customers").isNotNull())
+    p = store_joined(spark, data_dir, columns=["Customers", "Sales"]).filter(F.col("Customers").isNotNull())
     top = p.orderBy(F.desc("Customers"), F.asc("Store"), F.asc("Date")).limit(k)
     w = Window.orderBy(F.desc("Customers"), F.asc("Store"), F.asc("Date"))
     return top.select(
@@ -197,7 +197,7 @@ SELECT DISTINCT * FROM stores WHERE CompetitionDistance IS NULL OR isnan(Competi
 
 def daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain totals per day of sales, log sales and sales per customer."""
-    p = store_joined(spark, data_dir)
+    p = store_joined(spark, data_dir, columns=["Sales", "Customers"])
     return p.groupBy("Date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("Sales"), F.lit(0)).cast("bigint").alias("total_sales"),
@@ -227,7 +227,7 @@ def promotion_intensity_by_period(
     Intensity is ``100 * (Promo rows + Promo2 rows) / rows`` and can exceed 100.
     The stable period is every row whose date is not a date of the slump rows.
     """
-    p = materialize(store_joined(spark, data_dir).select("Date", "Promo", "Promo2"))
+    p = materialize(store_joined(spark, data_dir, columns=["Promo"]).select("Date", "Promo", "Promo2"))
     inside = (F.col("Date") > F.lit(lo)) & (F.col("Date") < F.lit(hi))
     slump_dates = p.filter(inside).select("Date").distinct()
     marked = p.join(slump_dates.withColumn("_slump", F.lit(True)), on="Date", how="left")
@@ -269,7 +269,7 @@ FROM periods LEFT JOIN c USING (period)
 
 def weekly_sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sales and sales per customer by store type, promotion flags and ISO week."""
-    p = store_joined(spark, data_dir).withColumn("WeekOfYear", iso_week("Date"))
+    p = store_joined(spark, data_dir, columns=["Promo", "Sales", "Customers"]).withColumn("WeekOfYear", iso_week("Date"))
     return p.groupBy("StoreType", "Promo", "Promo2", "WeekOfYear").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.avg(F.col("Sales").cast("double")).alias("mean_sales"),
@@ -288,7 +288,7 @@ FROM p GROUP BY ALL
 
 def promo2_effect_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sales and sales per customer on open days by store type and recurring promotion."""
-    p = store_joined(spark, data_dir).filter(F.col("Open") == 1)
+    p = store_joined(spark, data_dir, columns=["Open", "Sales", "Customers"]).filter(F.col("Open") == 1)
     return p.groupBy("StoreType", "Promo2").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.countDistinct("Store").cast("bigint").alias("stores"),
@@ -370,7 +370,7 @@ DESCRIBE_STORE_SQL = with_settled(
 
 def sales_distribution_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of daily sales per store type: count, mean, deviation, extremes, quartiles."""
-    p = store_joined(spark, data_dir)
+    p = store_joined(spark, data_dir, columns=["Sales"])
     return profiling.describe_by(p, "StoreType", "Sales")
 
 
@@ -388,7 +388,7 @@ FROM p GROUP BY StoreType
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Equal-width histograms of sales, log sales, customers and sales per customer."""
-    p = store_joined(spark, data_dir)
+    p = store_joined(spark, data_dir, columns=["Sales", "Customers"])
     return profiling.histograms(
         spark,
         p,
@@ -489,7 +489,7 @@ def sales_per_customer_outliers(spark: SparkSession, data_dir: str, k: float = 3
     Per-store mean and deviation are an aggregation by store joined back on
     the store key, so no window holds a whole store's rows.
     """
-    p = store_joined(spark, data_dir).filter(
+    p = store_joined(spark, data_dir, columns=["Open", "Sales", "Customers"]).filter(
         (F.col("Open") == 1) & F.col("Sales").isNotNull() & (F.col("Customers") > 0)
     )
     p = p.select("Store", "Date", "Sales", "Customers")
@@ -536,7 +536,7 @@ def missing_data_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     The output size is stores times dates by definition.
     """
     # P feeds the store list, the date list, the span and the facts: compute it once.
-    p = materialize(store_joined(spark, data_dir).select("Store", "Date", "Sales"))
+    p = materialize(store_joined(spark, data_dir, columns=["Sales"]).select("Store", "Date", "Sales"))
     dates = p.select("Date").distinct()
     span = p.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     stores = p.select("Store").distinct()
@@ -568,7 +568,7 @@ def high_sales_per_customer_stores(spark: SparkSession, data_dir: str, threshold
     0 when customers are 0 or either value is null. Rank 1 is the store with
     the most such days, ties by store number.
     """
-    p = store_joined(spark, data_dir).filter(_spc() > F.lit(threshold))
+    p = store_joined(spark, data_dir, columns=["Sales", "Customers"]).filter(_spc() > F.lit(threshold))
     counts = p.groupBy("Store").agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.max(_spc()).alias("max_sales_per_customer"),
@@ -581,7 +581,7 @@ def declining_period_daily_log_sales(
     spark: SparkSession, data_dir: str, lo: _dt.date = SLUMP_START, hi: _dt.date = SLUMP_END
 ) -> DataFrame:
     """Daily total log sales on the dates strictly inside a slump period, the series behind the slump analysis."""
-    p = store_joined(spark, data_dir).filter((F.col("Date") > F.lit(lo)) & (F.col("Date") < F.lit(hi)))
+    p = store_joined(spark, data_dir, columns=["Sales"]).filter((F.col("Date") > F.lit(lo)) & (F.col("Date") < F.lit(hi)))
     return p.groupBy("Date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(log_sales("Sales")), F.lit(0.0)).alias("total_log_sales"),
@@ -596,7 +596,7 @@ FROM p WHERE Date > DATE '2022-06-14' AND Date < DATE '2022-12-01' GROUP BY Date
 
 def store_customer_histogram(spark: SparkSession, data_dir: str, store: int = 1, bins: int = 40) -> DataFrame:
     """Equal-width histogram of one store's daily customers, to judge whether its busiest days are plausible."""
-    p = store_joined(spark, data_dir).filter(F.col("Store") == store)
+    p = store_joined(spark, data_dir, columns=["Customers"]).filter(F.col("Store") == store)
     return profiling.histograms(spark, p, {"Customers": F.col("Customers")}, bins)
 
 
@@ -604,7 +604,7 @@ def high_sales_per_customer_histogram(
     spark: SparkSession, data_dir: str, threshold: float = 20.0, bins: int = 10
 ) -> DataFrame:
     """Equal-width histogram of the sales-per-customer values above ``threshold``."""
-    p = store_joined(spark, data_dir).withColumn("_spc", _spc()).filter(F.col("_spc") > F.lit(threshold))
+    p = store_joined(spark, data_dir, columns=["Sales", "Customers"]).withColumn("_spc", _spc()).filter(F.col("_spc") > F.lit(threshold))
     return profiling.histograms(spark, p, {"sales_per_customer": F.col("_spc")}, bins)
 
 

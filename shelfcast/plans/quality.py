@@ -440,7 +440,7 @@ def approx_sales_quantiles_by_store_type(spark: SparkSession, data_dir: str) ->
     """Approximate deciles of daily sales per store type, rank error at most n / 10000."""
     from shelfcast.plans.common import store_joined
 
-    p = store_joined(spark, data_dir).filter(F.col("Sales").isNotNull())
+    p = store_joined(spark, data_dir, columns=["Sales"]).filter(F.col("Sales").isNotNull())
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     g = p.groupBy("StoreType").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
@@ -454,7 +454,8 @@ def approx_sales_quantiles_by_store_type(spark: SparkSession, data_dir: str) ->
 
 def approx_store_sales_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of open-day sales for every store at once."""
-    h = settled(spark, data_dir).filter((F.col("Open") == 1) & F.col("Sales").isNotNull())
+    h = settled(spark, data_dir, columns=["Open", "Sales"])
+    h = h.filter((F.col("Open") == 1) & F.col("Sales").isNotNull())
     g = h.groupBy("Store").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.percentile_approx("Sales", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"),

@@ -29,7 +29,7 @@ def start_scoring_stream(spark: SparkSession, data_dir: str, source: str, model,
     from shelfcast.plans.modeling import score_requests
 
     fs = FileSystem(spark)
-    history = settled(spark, data_dir)
+    history = settled(spark, data_dir, columns=["Sales"])
     stores = read_stores(spark, data_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
