@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import is_valid_date_text, normalize_state_holiday, parse_date_text
 from shelfcast.operators.settle import REPORT_COLUMNS, curated_history, invalid_reports, latest_per_key
 from shelfcast.sources.schemas import FORECAST_REQUESTS, STORES
-from shelfcast.sources.storage import FileSystem, table_location
+from shelfcast.sources.storage import FileSystem, materialize, table_location
 from shelfcast.sources.tables import read_reports, read_requests, read_table
 
 MONTH = "_month"
@@ -82,7 +82,8 @@ def merge_reports(spark: SparkSession, batch: DataFrame, path: str, staging_root
     staging folder so no partition is overwritten while it is being read.
     Merging the same batch again changes nothing.
     """
-    settled_batch = curated_history(batch)
+    # Settled once: it yields the touched months and then takes part in the merge.
+    settled_batch = materialize(curated_history(batch))
     months = [r[0] for r in _with_month(settled_batch).select(MONTH).distinct().collect()]
     if not months:
         return
