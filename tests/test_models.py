@@ -258,6 +258,32 @@ def test_feature_csv_scores_like_requests(spark, small_dir, tmp_path):
         modeling.load_model(spark, small_dir, "19990101T000000_000000")
 
 
+def test_random_search_scores_are_ranked(spark, small_dir):
+    from shelfcast.plans import modeling
+
+    space = {"n_estimators": [2], "learning_rate": [0.1, 0.5], "max_depth": [2], "min_child_weight": [1],
+             "subsample": [1.0], "gamma": [0], "reg_alpha": [0], "reg_lambda": [1]}
+    cfg = SearchConfig(space=space, n_iter=2, folds=3, seed=42, parallelism=2)
+    out = modeling.random_search_cv_scores(spark, small_dir, cfg).toPandas()
+    assert len(out) == 6 and sorted(out.candidate.unique()) == [1, 2]
+    means = out.groupby("candidate").r2.mean()
+    best = sorted(means.index, key=lambda c: (-means[c], c))[0]
+    assert (out[out.candidate == best]["rank"] == 1).all()
+    assert (out.groupby("candidate").mean_r2.first() - means).abs().max() < 1e-12
+
+
+def test_forest_grid_search_ranks_every_setting(spark, small_dir):
+    from shelfcast.plans import modeling
+
+    grid = {"num_trees": [3], "max_depth": [None, 3], "min_rows_split": [2], "min_rows_leaf": [1],
+            "features_per_split": ["all", "0.8"], "bootstrap": [True]}
+    out = modeling.grid_search_random_forest(spark, small_dir, grid, parallelism=2).toPandas()
+    assert len(out) == 4 and sorted(out["rank"]) == [1, 2, 3, 4]
+    assert out.max_depth.isna().sum() == 2
+    version, model = modeling.latest_model(spark, small_dir)
+    assert type(model.stages[-1]).__name__ == "RandomForestRegressionModel"
+
+
 def test_missing_saved_model_fails(spark, tmp_path):
     from shelfcast.plans import modeling
 
