@@ -118,6 +118,8 @@ def request_features(requests: DataFrame, history: DataFrame, stores: DataFrame)
     the non-null sales among the previous k rows; differences are always null.
     """
     req_cols = [c for c in requests.columns if c not in ("Store", "Date", "Id")]
+    # Only stores with requests need their history windowed.
+    history = history.join(requests.select("Store").distinct(), on="Store", how="left_semi")
     hist = history.select(
         "Store",
         "Date",
