@@ -38,6 +38,23 @@ def test_plans_stay_in_the_jvm_and_avoid_pair_joins(spark, small_dir, job):
         assert word not in plan, f"{job.__name__} plan contains {word}"
 
 
+def test_feature_plan_has_two_shuffles_and_a_broadcast_store_join(spark, small_dir):
+    from shelfcast.plans.common import feature_rows
+
+    plan = feature_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Window [") == 1
+
+
+def test_narrow_settling_equals_projected_full_settling(spark, odd_dir):
+    reports = read_reports(spark, odd_dir)
+    cols = ["Store", "Date", "Sales", "Open", "ReportId", "ReportedAt"]
+    narrow = settled_history(reports, columns=["Sales", "Open"])
+    assert narrow.columns == cols
+    assert _rows(narrow) == _rows(settled_history(reports).select(*cols))
+
+
 def _features(df_reports, stores):
     enriched = join_stores(settled_history(df_reports), stores, "left")
     return training_features(clean_history(enriched))
