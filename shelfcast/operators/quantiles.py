@@ -18,8 +18,9 @@ billions of distinct values. Instead:
    (value, count) pairs and the count below it, and the positions are read
    off exactly.
 
-Every step is a distributed aggregation over the checkpointed values; the
-driver only sees per-target grid points and the final small brackets.
+Every step is a distributed aggregation over the caller's (checkpointed)
+rows; the driver only sees per-target grid points and the final small
+brackets.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.storage import materialize
-
 GRID = 200
 ACCURACY = 20 * GRID
 MAX_BRACKET_VALUES = 5000
@@ -111,22 +110,44 @@ def _narrow(spark, long: DataFrame, targets: list[_Target], group_type: str) ->
 
 
 def _read_off(spark, long: DataFrame, targets: list[_Target], group_type: str) -> list[float]:
-    """Exact interpolated value of every target from its bracket's (value, count) pairs."""
-    j = _join(long, _targets_frame(spark, targets, group_type)).filter(F.col("x") <= F.col("hi"))
-    # Values below the bracket collapse into one null bucket per target.
-    bucket = F.when(F.col("x") >= F.col("lo"), F.col("x"))
-    pairs = j.groupBy("tid", bucket.alias("v")).agg(F.count(F.lit(1)).alias("c")).collect()
-    below: dict[int, int] = {}
-    values: dict[int, list[tuple[float, int]]] = {}
+    """Exact interpolated value of every target from its bracket's (value, count) pairs.
+
+    Each value row meets one row holding all brackets of its column, so rows
+    are not multiplied per target: one aggregation counts the values below
+    each bracket, another counts the values inside any bracket.
+    """
+    keys = sorted({t.key for t in targets}, key=str)
+    slot_of = {}
+    per_key: dict[tuple, list[_Target]] = {k: [] for k in keys}
+    for t in targets:
+        slot_of[id(t)] = len(per_key[t.key])
+        per_key[t.key].append(t)
+    width = max(len(v) for v in per_key.values())
+    rows = []
+    for k in keys:
+        ts = per_key[k] + [per_key[k][-1]] * (width - len(per_key[k]))
+        rows.append((k[0], k[1], *[float(x) for t in ts for x in (t.lo, t.hi)]))
+    bounds = ", ".join(f"lo{i} double, hi{i} double" for i in range(width))
+    tf = spark.createDataFrame(rows, f"g {group_type}, k string, {bounds}")
+    cond = long["g"].eqNullSafe(tf["g"]) & (long["k"] == tf["k"])
+    j = long.join(F.broadcast(tf), cond).select(long["g"], long["k"], long["x"], *[tf[c] for c in tf.columns[2:]])
+    x = F.col("x")
+    below_rows = j.groupBy("g", "k").agg(
+        *[F.count_if(x < F.col(f"lo{i}")).alias(f"b{i}") for i in range(width)]
+    ).collect()
+    inside = None
+    for i in range(width):
+        term = (x >= F.col(f"lo{i}")) & (x <= F.col(f"hi{i}"))
+        inside = term if inside is None else inside | term
+    pairs = j.filter(inside).groupBy("g", "k", "x").agg(F.count(F.lit(1)).alias("c")).collect()
+    below = {(r["g"], r["k"]): [int(r[f"b{i}"]) for i in range(width)] for r in below_rows}
+    values: dict[tuple, list[tuple[float, int]]] = {}
     for r in pairs:
-        if r["v"] is None:
-            below[r["tid"]] = int(r["c"])
-        else:
-            values.setdefault(r["tid"], []).append((float(r["v"]), int(r["c"])))
+        values.setdefault((r["g"], r["k"]), []).append((float(r["x"]), int(r["c"])))
     out = []
-    for tid, t in enumerate(targets):
-        vals = sorted(values.get(tid, []))
-        start = below.get(tid, 0)
+    for t in targets:
+        vals = sorted((v, c) for v, c in values.get(t.key, []) if t.lo <= v <= t.hi)
+        start = below.get(t.key, [0] * width)[slot_of[id(t)]]
 
         def at(pos: int, vals=vals, start=start, t=t) -> float:
             seen = start
@@ -149,10 +170,11 @@ def summarize(
 
     Keys are ``(group value, column name)``; with no group column the group
     value is ``NO_GROUP``. A (group, column) without values is absent.
+    ``df`` is scanned several times, so pass checkpointed or cheap rows.
     """
     spark = df.sparkSession
     group_type = df.schema[group_col].dataType.simpleString() if group_col else "string"
-    long = materialize(_long(df, columns, group_col))
+    long = _long(df, columns, group_col)
     stats = long.groupBy("g", "k").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mean"),
