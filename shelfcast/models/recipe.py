@@ -212,10 +212,22 @@ def encoding_statement(fills: list[Fill], vocab: dict[str, list[str]]) -> str:
     return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
 
 
-def preprocessing_stages(fills: list[Fill], vocab: dict[str, list[str]], features_col: str = "features"):
-    """The fitted recipe as built-in MLlib stages ending in a feature vector."""
+def preprocessing_stages(
+    fills: list[Fill],
+    vocab: dict[str, list[str]],
+    features_col: str = "features",
+    include_differences: bool = False,
+):
+    """The fitted recipe as built-in MLlib stages ending in a feature vector.
+
+    ``include_differences`` feeds the difference features to the model as
+    the original pipeline did; they contain the row's own sales, so holdout
+    scores made with them overstate accuracy. Off by default.
+    """
     encode = SQLTransformer(statement=encoding_statement(fills, vocab))
-    assemble = VectorAssembler(inputCols=model_input_columns(vocab), outputCol=features_col, handleInvalid="error")
+    exclude = [] if include_differences else LEAKING_COLUMNS
+    inputs = model_input_columns(vocab, exclude=exclude)
+    assemble = VectorAssembler(inputCols=inputs, outputCol=features_col, handleInvalid="error")
     return [encode, assemble]
 
 

@@ -96,6 +96,16 @@ def test_encoding_escapes_quotes(spark):
     assert r["oh_PromoInterval_0"] == 1.0 and r["ord_StoreType"] == 0.0
 
 
+def test_model_inputs_leave_out_differences_unless_asked():
+    vocab = {"PromoInterval": ["x"], "StateHoliday": [], "StoreType": ["a"], "Assortment": []}
+    fills = [R.Fill(c, "constant", fill_number=0.0) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS]
+    fills += [R.Fill(c, "constant", fill_text="None") for c in R.ONE_HOT_COLUMNS]
+    default = R.preprocessing_stages(fills, vocab)[1].getInputCols()
+    leaky = R.preprocessing_stages(fills, vocab, include_differences=True)[1].getInputCols()
+    assert "f_diff1" not in default and "f_diff7" not in default and "f_lag1" in default
+    assert "f_diff1" in leaky and "f_diff7" in leaky
+
+
 def test_settings_draw_is_seeded_and_distinct():
     a = draw_settings(BOOSTED_SEARCH_SPACE, 30, 42)
     b = draw_settings(BOOSTED_SEARCH_SPACE, 30, 42)
