@@ -11,7 +11,6 @@ partition overwrite); a rerun of a full load replaces the table.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,16 +80,38 @@ def merge_reports(spark: SparkSession, batch: DataFrame, path: str, staging_root
     batch touches are rewritten. The merged months are first written to a
     staging folder so no partition is overwritten while it is being read.
     Merging the same batch again changes nothing.
+
+    The staging folder is kept until its months have replaced those of the
+    table. If that replacement failed part-way (an overwrite clears a month
+    before writing it), the next merge first re-applies the staged months,
+    so a retried batch never merges against a half-written table.
     """
+    fs = FileSystem(spark)
+    staging = f"{staging_root}/merge"
+    if fs.exists(f"{staging}/_SUCCESS"):
+        # Left by an interrupted merge: re-applying it is idempotent. It is
+        # overwritten below rather than removed, as this run did not make it.
+        _apply_months(spark, staging, path)
+    if stage_merge(spark, batch, path, staging):
+        _apply_months(spark, staging, path)
+        fs.delete(staging)
+
+
+def stage_merge(spark: SparkSession, batch: DataFrame, path: str, staging: str) -> bool:
+    """Write the merged state of the months ``batch`` touches to ``staging``; False if none."""
     # Settled once: it yields the touched months and then takes part in the merge.
     settled_batch = materialize(curated_history(batch))
     months = [r[0] for r in _with_month(settled_batch).select(MONTH).distinct().collect()]
     if not months:
-        return
+        return False
     current = spark.read.parquet(path).filter(F.col(MONTH).isin(months)).select(*REPORT_COLUMNS)
     merged = latest_per_key(current.unionByName(settled_batch)).select(*REPORT_COLUMNS)
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
     _with_month(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
+    return True
+
+
+def _apply_months(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the months present in ``staging`` in the table at ``path``."""
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
@@ -98,7 +119,6 @@ def merge_reports(spark: SparkSession, batch: DataFrame, path: str, staging_root
         .partitionBy(MONTH)
         .parquet(path)
     )
-    FileSystem(spark).delete(staging)
 
 
 def upsert_late_reports(

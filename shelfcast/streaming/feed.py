@@ -193,9 +193,14 @@ def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: list
 
     The micro-batch is first written to a staging folder, so the merge reads
     plain files; the merged table is staged too before it replaces ``path``.
+    A staged table left by a replacement that failed part-way is applied
+    again first, so a replayed micro-batch never merges against a
+    half-written table.
     """
     fs = FileSystem(spark)
     upd_path, merged_path = f"{staging}/updates", f"{staging}/merged"
+    if fs.exists(f"{merged_path}/_SUCCESS"):
+        spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
     updates.write.mode("overwrite").parquet(upd_path)
     upd = spark.read.parquet(upd_path)
     if fs.exists(f"{path}/_SUCCESS"):

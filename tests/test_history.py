@@ -59,6 +59,28 @@ def test_merge_is_idempotent(spark, odd_dir, tmp_path):
     assert sorted(C.read_history(spark, path).collect()) == rows
 
 
+def test_merge_recovers_from_an_interrupted_apply(spark, odd_dir, tmp_path):
+    import glob
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from shelfcast.sources.tables import read_reports
+
+    expected = sorted(C.upsert_late_reports(spark, odd_dir).collect())
+    reports = read_reports(spark, odd_dir)
+    initial = reports.filter(F.col("ReportedAt") < C.wall_clock(C.UPSERT_CUTOFF))
+    batch = reports.filter(F.col("ReportedAt") >= C.wall_clock(C.UPSERT_CUTOFF))
+    path, root = str(tmp_path / "curated"), str(tmp_path / "staging")
+    C.write_history(C.curated_history(initial), path)
+    assert C.stage_merge(spark, batch, path, f"{root}/merge")
+    # An apply that failed part-way: the touched months were cleared, none rewritten.
+    for month_dir in glob.glob(f"{root}/merge/{C.MONTH}=*"):
+        shutil.rmtree(f"{path}/{month_dir.rsplit('/', 1)[-1]}", ignore_errors=True)
+    C.merge_reports(spark, batch, path, root)
+    assert sorted(C.read_history(spark, path).collect()) == expected
+
+
 def test_store_key_check_rejects_conflicting_rows(spark, tmp_path):
     from shelfcast.sources.schemas import STORES
 
