@@ -47,6 +47,17 @@ def test_feature_plan_has_two_shuffles_and_a_broadcast_store_join(spark, small_d
     assert plan.count("Window [") == 1
 
 
+def test_store_filter_and_column_pruning_reach_the_feed_scan(spark, small_dir):
+    from shelfcast.plans.common import store_joined
+
+    df = store_joined(spark, small_dir, columns=["Customers"]).filter(F.col("Store") == 1)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    feed_scan = next(line for line in plan.splitlines() if "FileScan" in line and "ReportedAt" in line)
+    assert "EqualTo(Store,1)" in feed_scan
+    schema = feed_scan[feed_scan.index("ReadSchema"):]
+    assert "Customers" in schema and "Sales" not in schema and "StateHoliday" not in schema
+
+
 def test_narrow_settling_equals_projected_full_settling(spark, odd_dir):
     reports = read_reports(spark, odd_dir)
     cols = ["Store", "Date", "Sales", "Open", "ReportId", "ReportedAt"]
