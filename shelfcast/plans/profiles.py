@@ -23,6 +23,9 @@ from shelfcast.plans.common import settled, store_joined, with_settled
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_table
 
+# The numeric feed columns the summaries and correlations read.
+FEED_MEASURES = ["DayOfWeek", "Sales", "Customers", "Open", "Promo", "SchoolHoliday"]
+
 SLUMP_START = _dt.date(2022, 6, 14)
 SLUMP_END = _dt.date(2022, 12, 1)
 
@@ -330,13 +333,13 @@ STORE_DESCRIBED_COLUMNS = ["Sales", "Customers", "sales_per_customer", "Open", "
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of every numeric column of P."""
-    p = store_joined(spark, data_dir).withColumn("sales_per_customer", _spc())
+    p = store_joined(spark, data_dir, columns=FEED_MEASURES).withColumn("sales_per_customer", _spc())
     return profiling.describe(p, DESCRIBED_COLUMNS)
 
 
 def describe_store(spark: SparkSession, data_dir: str, store: int = 1) -> DataFrame:
     """The same summary for one store's daily figures."""
-    p = store_joined(spark, data_dir).filter(F.col("Store") == store)
+    p = store_joined(spark, data_dir, columns=FEED_MEASURES).filter(F.col("Store") == store)
     p = p.withColumn("sales_per_customer", _spc())
     return profiling.describe(p, STORE_DESCRIBED_COLUMNS, drop_if_empty=True)
 
@@ -447,7 +450,7 @@ CORRELATED_COLUMNS = [
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the numeric columns of P, strict lower triangle, long form."""
-    p = store_joined(spark, data_dir).withColumns(
+    p = store_joined(spark, data_dir, columns=FEED_MEASURES).withColumns(
         {
             "Year": F.year("Date"),
             "Month": F.month("Date"),
