@@ -220,9 +220,9 @@ def preprocessing_stages(
 ):
     """The fitted recipe as built-in MLlib stages ending in a feature vector.
 
-    ``include_differences`` feeds the difference features to the model as
-    the original pipeline did; they contain the row's own sales, so holdout
-    scores made with them overstate accuracy. Off by default.
+    ``include_differences`` also feeds the difference features to the model;
+    they contain the row's own sales, so holdout scores made with them
+    overstate accuracy. Off by default.
     """
     encode = SQLTransformer(statement=encoding_statement(fills, vocab))
     exclude = [] if include_differences else LEAKING_COLUMNS
