@@ -33,6 +33,30 @@ def test_audit_matches_reference_sql(spark, job, sql, folder):
     check_against_sql(job(spark, d), d, sql, rel=1e-9, abs_tol=1e-9)
 
 
+def test_quality_report_lists_every_check_on_a_clean_feed(spark, tmp_path):
+    import datetime as dt
+
+    from shelfcast.sources.schemas import DAILY_REPORTS, FORECAST_REQUESTS, STORES
+
+    # Made-up clean feed: two stores, two days each, one report per store-day.
+    d = tmp_path / "clean"
+    d.mkdir()
+    reports = [
+        (i, s, day.isoweekday(), day.isoformat(), 100 * s, 10, 1, 0, "0", 0, dt.datetime.combine(day, dt.time(20)))
+        for i, (s, day) in enumerate(
+            [(1, dt.date(2023, 1, 2)), (1, dt.date(2023, 1, 3)), (2, dt.date(2023, 1, 2)), (2, dt.date(2023, 1, 3))]
+        )
+    ]
+    spark.createDataFrame(reports, DAILY_REPORTS).write.parquet(str(d / "daily_reports.parquet"))
+    stores = [(s, "a", "a", 100.0, 1, 2000, 0, None, None, None) for s in (1, 2)]
+    spark.createDataFrame(stores, STORES).write.parquet(str(d / "stores.parquet"))
+    spark.createDataFrame([], FORECAST_REQUESTS).write.parquet(str(d / "forecast_requests.parquet"))
+    got = {r["check_name"]: r["count"] for r in Q.data_quality_report(spark, str(d)).collect()}
+    assert len(got) == 11
+    assert got.pop("rows") == 4
+    assert all(v == 0 for v in got.values()), got
+
+
 def test_table_overview_counts(spark, odd_dir):
     out = Q.table_overview(spark, odd_dir).toPandas()
     assert (out["non_null"] + out["nulls"] == out["rows"]).all()
