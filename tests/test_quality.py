@@ -57,6 +57,26 @@ def test_quality_report_lists_every_check_on_a_clean_feed(spark, tmp_path):
     assert all(v == 0 for v in got.values()), got
 
 
+def test_store_attribute_checks_name_failures_in_order(spark, tmp_path):
+    from shelfcast.sources.schemas import STORES
+
+    # Made-up store rows: one failing five checks, one failing two, one clean.
+    d = tmp_path / "stores_only"
+    d.mkdir()
+    rows = [
+        (1, "a", "a", None, 13, None, 1, None, 2010, None),
+        (2, "b", "a", 10.0, 5, 2000, 0, 60, None, None),
+        (3, "c", "b", 10.0, 5, 2000, 0, None, None, None),
+    ]
+    spark.createDataFrame(rows, STORES).write.parquet(str(d / "stores.parquet"))
+    got = {r["Store"]: r["checks"] for r in Q.store_attribute_checks(spark, str(d)).collect()}
+    assert got == {
+        1: "promo2_missing_since,promo2_missing_interval,competition_partial_since,"
+           "competition_unknown_distance,bad_month",
+        2: "promo2_extra_fields,bad_week",
+    }
+
+
 def test_table_overview_counts(spark, odd_dir):
     out = Q.table_overview(spark, odd_dir).toPandas()
     assert (out["non_null"] + out["nulls"] == out["rows"]).all()
