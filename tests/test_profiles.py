@@ -42,6 +42,11 @@ def test_profile_matches_reference_sql(spark, job, sql, folder):
     check_against_sql(job(spark, d), d, sql, rel=1e-7, abs_tol=1e-6)
 
 
+def test_absent_store_gives_no_summary_and_no_histogram(spark, small_dir):
+    assert P.describe_store(spark, small_dir, store=999999).count() == 0
+    assert P.store_customer_histogram(spark, small_dir, store=999999).count() == 0
+
+
 def test_histogram_counts_add_up(spark, mid_dir):
     from pyspark.sql import functions as F
 
