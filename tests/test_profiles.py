@@ -47,6 +47,17 @@ def test_absent_store_gives_no_summary_and_no_histogram(spark, small_dir):
     assert P.store_customer_histogram(spark, small_dir, store=999999).count() == 0
 
 
+def test_empty_slump_period_still_reports_both_periods(spark, small_dir):
+    import datetime as dt
+
+    out = {
+        r["period"]: r
+        for r in P.promotion_intensity_by_period(spark, small_dir, dt.date(1990, 1, 1), dt.date(1990, 1, 2)).collect()
+    }
+    assert out["declining"]["rows"] == 0 and out["declining"]["intensity"] is None
+    assert out["stable"]["rows"] == P.store_joined(spark, small_dir).count()
+
+
 def test_histogram_counts_add_up(spark, mid_dir):
     from pyspark.sql import functions as F
 
