@@ -168,6 +168,17 @@ def test_holdout_and_folds_hand_case(spark):
     assert [(f.train_end.day, f.valid_start.day, f.valid_end.day) for f in folds] == [(2, 3, 4), (4, 5, 6), (6, 7, 8)]
 
 
+def test_splits_refuse_empty_sides(spark):
+    from shelfcast.operators.splits import expanding_folds, holdout_cutoff
+
+    one = spark.createDataFrame([(dt.date(2020, 1, 1),)] * 3, "Date date")
+    with pytest.raises(ValueError):
+        holdout_cutoff(one, 0.2)
+    three = spark.createDataFrame([(dt.date(2020, 1, d),) for d in (1, 2, 3)], "Date date")
+    with pytest.raises(ValueError):
+        expanding_folds(three, 3)
+
+
 def test_naive_fold_scores_use_training_rows_only(spark, mid_dir):
     out = B.naive_fold_scores(spark, mid_dir).toPandas()
     assert sorted(out.fold.unique()) == [1, 2, 3]
