@@ -77,6 +77,13 @@ def test_store_attribute_checks_name_failures_in_order(spark, tmp_path):
     }
 
 
+def test_store_key_audit_laws(spark, odd_dir):
+    r = Q.store_key_audit(spark, odd_dir).first()
+    assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
+    assert r["history_stores"] == r["matched_stores"] + r["history_only_stores"]
+    assert r["dimension_stores"] == r["matched_stores"] + r["dimension_only_stores"]
+
+
 def test_table_overview_counts(spark, odd_dir):
     out = Q.table_overview(spark, odd_dir).toPandas()
     assert (out["non_null"] + out["nulls"] == out["rows"]).all()
