@@ -77,6 +77,14 @@ def test_store_attribute_checks_name_failures_in_order(spark, tmp_path):
     }
 
 
+def test_lateness_reports_add_up_to_valid_report_ids(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    total = Q.report_lateness_profile(spark, odd_dir).agg(F.sum("reports")).first()[0]
+    exp = run_reference_sql(odd_dir, with_settled("SELECT count(DISTINCT ReportId) AS n FROM valid"))
+    assert total == exp["n"][0]
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
