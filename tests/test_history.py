@@ -168,6 +168,17 @@ def test_holdout_and_folds_hand_case(spark):
     assert [(f.train_end.day, f.valid_start.day, f.valid_end.day) for f in folds] == [(2, 3, 4), (4, 5, 6), (6, 7, 8)]
 
 
+def test_every_report_is_quarantined_or_valid_never_both(spark, odd_dir):
+    from shelfcast.operators.settle import valid_reports
+    from shelfcast.sources.tables import read_reports
+
+    reports = read_reports(spark, odd_dir)
+    bad = {r[0] for r in C.quarantine_invalid_reports(spark, odd_dir).select("ReportId").collect()}
+    good = {r[0] for r in valid_reports(reports).select("ReportId").distinct().collect()}
+    every = {r[0] for r in reports.select("ReportId").distinct().collect()}
+    assert not (bad & good) and (bad | good) == every
+
+
 def test_splits_refuse_empty_sides(spark):
     from shelfcast.operators.splits import expanding_folds, holdout_cutoff
 
