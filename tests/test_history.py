@@ -179,6 +179,14 @@ def test_every_report_is_quarantined_or_valid_never_both(spark, odd_dir):
     assert not (bad & good) and (bad | good) == every
 
 
+def test_cleaning_audit_steps_chain(spark, odd_dir):
+    rows = sorted(H.cleaning_rule_audit(spark, odd_dir).collect(), key=lambda r: r["step"])
+    assert [r["rule"] for r in rows] == ["sales_log_range", "customers_limit", "sales_replacement"]
+    for before, after in zip(rows, rows[1:]):
+        assert after["rows_in"] == before["rows_out"]
+    assert rows[-1]["rows_out"] == H.clean_sales_history(spark, odd_dir).count()
+
+
 def test_splits_refuse_empty_sides(spark):
     from shelfcast.operators.splits import expanding_folds, holdout_cutoff
 
