@@ -85,6 +85,15 @@ def test_lateness_reports_add_up_to_valid_report_ids(spark, odd_dir):
     assert total == exp["n"][0]
 
 
+def test_coverage_has_every_day_and_never_more_reporting_than_active(spark, odd_dir):
+    import datetime as dt
+
+    rows = sorted(Q.daily_reporting_coverage(spark, odd_dir).collect(), key=lambda r: r["Date"])
+    days = [r["Date"] for r in rows]
+    assert all(b - a == dt.timedelta(days=1) for a, b in zip(days, days[1:]))
+    assert all(r["reporting_stores"] <= r["active_stores"] for r in rows)
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
