@@ -94,6 +94,16 @@ def test_coverage_has_every_day_and_never_more_reporting_than_active(spark, odd_
     assert all(r["reporting_stores"] <= r["active_stores"] for r in rows)
 
 
+def test_gaps_hold_no_reported_day(spark, odd_dir):
+    from shelfcast.plans.common import settled
+
+    gaps = Q.store_series_gaps(spark, odd_dir).collect()
+    assert gaps and all(g["gap_days"] == (g["gap_end"] - g["gap_start"]).days + 1 > 0 for g in gaps)
+    reported = {(r["Store"], r["Date"]) for r in settled(spark, odd_dir, columns=[]).select("Store", "Date").collect()}
+    for g in gaps:
+        assert (g["Store"], g["gap_start"]) not in reported and (g["Store"], g["gap_end"]) not in reported
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
