@@ -58,6 +58,17 @@ def test_empty_slump_period_still_reports_both_periods(spark, small_dir):
     assert out["stable"]["rows"] == P.store_joined(spark, small_dir).count()
 
 
+def test_grouped_profiles_cover_every_row_once(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    n = P.store_joined(spark, odd_dir).count()
+    for job in (P.weekly_sales_by_segment, P.daily_sales_totals):
+        assert job(spark, odd_dir).agg(F.sum("rows")).first()[0] == n
+    freq = P.holiday_frequencies(spark, odd_dir).toPandas()
+    for _, part in freq.groupby("column_name"):
+        assert sorted(part["rank"]) == list(range(1, len(part) + 1))
+
+
 def test_histogram_counts_add_up(spark, mid_dir):
     from pyspark.sql import functions as F
 
