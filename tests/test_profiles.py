@@ -58,6 +58,15 @@ def test_empty_slump_period_still_reports_both_periods(spark, small_dir):
     assert out["stable"]["rows"] == P.store_joined(spark, small_dir).count()
 
 
+def test_always_open_stores_agree_with_store_profiles(spark, odd_dir):
+    from shelfcast.plans import quality
+
+    always = {r["Store"]: r["days"] for r in P.always_open_stores(spark, odd_dir).collect()}
+    profile = {r["Store"]: r for r in quality.store_profile(spark, odd_dir).collect()}
+    expected = {s: r["days"] for s, r in profile.items() if r["open_days"] == r["days"]}
+    assert always == expected
+
+
 def test_grouped_profiles_cover_every_row_once(spark, odd_dir):
     from pyspark.sql import functions as F
 
