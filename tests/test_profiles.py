@@ -67,6 +67,14 @@ def test_always_open_stores_agree_with_store_profiles(spark, odd_dir):
     assert always == expected
 
 
+def test_sunday_stores_agree_with_store_profiles(spark, odd_dir):
+    from shelfcast.plans import quality
+
+    sunday = {r["Store"] for r in P.sunday_open_stores(spark, odd_dir).collect()}
+    flagged = {r["Store"] for r in quality.store_profile(spark, odd_dir).collect() if r["sunday_open"]}
+    assert sunday == flagged
+
+
 def test_grouped_profiles_cover_every_row_once(spark, odd_dir):
     from pyspark.sql import functions as F
 
