@@ -104,6 +104,13 @@ def test_gaps_hold_no_reported_day(spark, odd_dir):
         assert (g["Store"], g["gap_start"]) not in reported and (g["Store"], g["gap_end"]) not in reported
 
 
+def test_corrections_run_forward_in_time(spark, odd_dir):
+    rows = Q.correction_audit(spark, odd_dir).collect()
+    assert rows and all(r["reports"] >= 2 for r in rows)
+    assert all(r["first_reported_at"] <= r["final_reported_at"] for r in rows)
+    assert all(r["changed"] == (r["first_sales"] != r["final_sales"]) for r in rows)
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
