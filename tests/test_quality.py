@@ -111,6 +111,17 @@ def test_corrections_run_forward_in_time(spark, odd_dir):
     assert all(r["changed"] == (r["first_sales"] != r["final_sales"]) for r in rows)
 
 
+def test_request_coverage_gaps_match_their_dates(spark, odd_dir):
+    rows = Q.forecast_request_coverage(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        if r["last_history_date"] is None:
+            assert r["gap_days"] is None and r["history_rows"] == 0
+        else:
+            assert r["gap_days"] == (r["first_request_date"] - r["last_history_date"]).days
+        assert r["first_request_date"] <= r["last_request_date"]
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
