@@ -187,6 +187,14 @@ def test_cleaning_audit_steps_chain(spark, odd_dir):
     assert rows[-1]["rows_out"] == H.clean_sales_history(spark, odd_dir).count()
 
 
+def test_residuals_and_store_errors_agree(spark, odd_dir):
+    res = B.naive_holdout_residuals(spark, odd_dir).toPandas()
+    assert ((res.actual - res.predicted - res.residual).abs() < 1e-9).all()
+    assert (res.actual_min == res.actual.min()).all() and (res.actual_max == res.actual.max()).all()
+    per_store = B.naive_store_errors(spark, odd_dir).toPandas()
+    assert per_store["rows"].sum() == len(res)
+
+
 def test_splits_refuse_empty_sides(spark):
     from shelfcast.operators.splits import expanding_folds, holdout_cutoff
 
