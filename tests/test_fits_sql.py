@@ -29,6 +29,14 @@ def test_matches_reference_sql(spark, job, sql, folder):
     check_against_sql(job(spark, d), d, sql, rel=1e-9, abs_tol=1e-6)
 
 
+def test_category_positions_are_contiguous(spark, odd_dir):
+    out = M.fit_category_encodings(spark, odd_dir).toPandas()
+    for _, part in out.groupby("column_name"):
+        assert sorted(part["position"]) == list(range(len(part)))
+        assert list(part.sort_values("position")["category"]) == sorted(part["category"])
+    assert set(out[out.encoding == "one_hot"].column_name) == {"PromoInterval", "StateHoliday"}
+
+
 def test_approx_medians_within_rank_error(spark, mid_dir):
     import bisect
 
