@@ -75,6 +75,12 @@ def test_sunday_stores_agree_with_store_profiles(spark, odd_dir):
     assert sunday == flagged
 
 
+def test_missing_matrix_is_stores_times_dates(spark, odd_dir):
+    p = P.store_joined(spark, odd_dir, columns=["Sales"])
+    stores, dates = p.select("Store").distinct().count(), p.select("Date").distinct().count()
+    assert P.missing_data_matrix(spark, odd_dir).count() == stores * dates
+
+
 def test_grouped_profiles_cover_every_row_once(spark, odd_dir):
     from pyspark.sql import functions as F
 
