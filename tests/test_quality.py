@@ -122,6 +122,15 @@ def test_request_coverage_gaps_match_their_dates(spark, odd_dir):
         assert r["first_request_date"] <= r["last_request_date"]
 
 
+def test_deciles_cover_every_store_type(spark, odd_dir):
+    from shelfcast.plans.common import store_joined
+
+    out = Q.approx_sales_quantiles_by_store_type(spark, odd_dir).toPandas()
+    types = store_joined(spark, odd_dir, columns=["Sales"]).filter("Sales IS NOT NULL").select("StoreType").distinct()
+    assert len(out) == 9 * types.count()
+    assert sorted(out.q.unique().round(1)) == [round(0.1 * i, 1) for i in range(1, 10)]
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
