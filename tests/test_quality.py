@@ -131,6 +131,15 @@ def test_deciles_cover_every_store_type(spark, odd_dir):
     assert sorted(out.q.unique().round(1)) == [round(0.1 * i, 1) for i in range(1, 10)]
 
 
+def test_store_profiles_are_internally_consistent(spark, odd_dir):
+    rows = Q.store_profile(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["first_date"] <= r["last_date"]
+        assert 0 <= r["open_days"] <= r["days"] and 0 <= r["zero_sales_days"] <= r["days"]
+        assert 0.0 <= r["promo_share"] <= 1.0
+
+
 def test_store_key_audit_laws(spark, odd_dir):
     r = Q.store_key_audit(spark, odd_dir).first()
     assert r["history_rows"] == r["joined_rows"] + r["unmatched_rows"]
