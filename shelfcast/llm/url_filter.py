@@ -22,7 +22,7 @@ from shelfcast.sources.tables import table_path
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 GRAM, FEATURES = 3, 1 << 14
 #: Labelled URLs that the classifier is fitted on at most.
-LABELLED_URLS = 20_000
+LABELLED_URLS = 10_000
 
 
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
