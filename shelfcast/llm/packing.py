@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.text import IS_WORD, slices, span_hashes, text_buffer
 from shelfcast.sources.tables import table_path
 
-BATCH_BYTES = 16 << 20
-#: Words whose ids a task keeps between batches.
+BATCH_BYTES = 3 << 20
+#: Distinct words whose ids a worker keeps between batches; beyond them it starts anew.
 KNOWN_WORDS = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -54,7 +55,7 @@ class WordTokenizer:
         self.keys, self.begin, self.length, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        """Add words that aren't known yet."""
+        """Add words that aren't known yet, in the order of their keys."""
         spaced = (data[start] == 32) & _CUT_BEFORE[data[np.minimum(start + 1, len(data) - 1)]] & (end > start + 1)
         lengths, found = np.zeros(len(keys), dtype=np.int64), []
         inside = np.flatnonzero(spaced)
@@ -71,22 +72,23 @@ class WordTokenizer:
         order = np.concatenate([inside, alone]).astype(np.int64)
         begin = np.empty(len(keys), dtype=np.int64)
         begin[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
-        keys = np.concatenate([self.keys, keys])
-        sort = np.argsort(keys)
-        self.keys, self.begin, self.length = keys[sort], np.concatenate([self.begin, begin])[sort], np.concatenate([self.length, lengths])[sort]
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.begin, self.length = np.insert(self.keys, at, keys), np.insert(self.begin, at, begin), np.insert(self.length, at, lengths)
         self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, each followed by ``end_id``, and where each text's begin."""
         data, offsets = text_buffer(texts)
-        cut = np.flatnonzero((data[:-1] == 32) & _CUT_BEFORE[data[1:]])
-        start = np.unique(np.concatenate([cut, offsets[:-1][np.diff(offsets) > 0]]))
+        begins = np.zeros(len(data), dtype=bool)
+        begins[:-1] = (data[:-1] == 32) & _CUT_BEFORE[data[1:]]
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))[: len(start)]
         hashes = span_hashes(data, start, end)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) > KNOWN_WORDS:
             self._forget()
-        new = ~np.isin(keys, self.keys)
+        new = np.append(self.keys, 0)[np.searchsorted(self.keys, keys)] != keys
         self._learn(data, keys[new], start[first[new]], end[first[new]])
         at = np.searchsorted(self.keys, keys)[which]
         doc = np.searchsorted(offsets, start, side="right") - 1
@@ -101,6 +103,12 @@ class WordTokenizer:
         return out, begins
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 class SumOfSquares:
     """Open sequences by fill level; ``place`` picks the level for a piece."""
 
@@ -141,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, levels = WordTokenizer(tokenizer), SumOfSquares(length)
+        words, levels = _tokenizer(tokenizer), SumOfSquares(length)
         first = TaskContext.get().partitionId() << 40
         waiting: dict[int, list[tuple]] = {}  # pieces of open sequences
 

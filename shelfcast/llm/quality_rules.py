@@ -60,9 +60,10 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
         upto = np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)])
         return np.diff(upto[offsets])
 
-    cut = np.flatnonzero(data == 10)
-    start = np.unique(np.concatenate([offsets[:-1], cut + 1]))
-    start = start[start < len(data)]
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:] = data == 10
+    begins[offsets] = True
+    start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))
     doc = np.searchsorted(offsets, start, side="right") - 1
     end -= data[end - 1] == 10 if len(end) else 0
