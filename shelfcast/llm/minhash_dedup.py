@@ -12,9 +12,9 @@ least ``threshold``; linked documents, directly or through others, form a compon
 3. In each list, every class is compared with the most typical one only (the class whose
    values are the most frequent), first by signature and then by the full sets. That joins a
    group of any size with as many comparisons as it has classes.
-4. Lists whose classes are still in several components are finished exactly: classes of
-   different components are compared too, except where the shingles that a class shares
-   with nobody already rule the similarity out.
+4. Lists whose classes are still in several components are finished exactly: all their
+   classes are compared by matrix products, in blocks of bounded size. That work grows with the
+   square of such a list, but it is spread over tasks and returns a row per class, not per pair.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
 
 COORDINATES = 32
+#: Classes of a list that one task compares with as many others, and shared shingles in one matrix product.
+BLOCK, COLUMNS = 500, 4096
 _SCALES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _DOC_SHIFT = np.uint64(48)
 
@@ -62,7 +64,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         values.append(mix(windows(hashes, n)[words.first[short]] + np.uint64(n)) if len(short) else hashes[:0])
         docs.append(short)
     tagged = np.concatenate(values) >> np.uint64(16) | np.concatenate(docs).astype(np.uint64) << _DOC_SHIFT
-    tagged = np.unique(tagged)
+    tagged.sort()
+    tagged = tagged[np.append(True, tagged[1:] != tagged[:-1])[: len(tagged)]]
     first = np.searchsorted(tagged, np.arange(len(texts) + 1, dtype=np.uint64) << _DOC_SHIFT)
     return tagged & np.uint64((1 << 48) - 1), first
 
@@ -144,7 +147,7 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
     typical = postings.groupBy("pair").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"))
     stars = postings.join(typical, "pair").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = _compared(stars, sets, matches, threshold)
-    links = links.union(_compared(_unsettled(postings, sets, connected_components(links), threshold), sets, matches, threshold))
+    links = links.union(_finish(postings, sets, connected_components(links), threshold))
 
     found = connected_components(links).withColumnRenamed("node", "first")
     groups = classes.select(*whole, F.col("doc_id").alias("first")).join(found, "first", "left").select(*whole, F.coalesce("component", "first").alias("component"))
@@ -153,29 +156,41 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _unsettled(postings: DataFrame, sets: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes that share a list but no component yet, and whose sets could still be similar."""
-    placed = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("pair", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    several = placed.groupBy("pair").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("pair")
-    placed = materialize(placed.join(several, "pair"))
+def _finish(postings: DataFrame, sets: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """Links that join the components within lists that hold several.
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, body in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
-                values = load_sorted(body.as_py())[0].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc)), pa.array(values)], names=["doc_id", "shingle"])
-
-    open_sets = sets.join(placed.select("doc_id").distinct(), "doc_id")
-    single = open_sets.select("doc_id", "shingles").mapInArrow(spread, "doc_id long, shingle long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
-    alone = single.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("alone"))
-    sized = open_sets.select("doc_id", "n").join(alone, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-    # a set can only be similar to another if it has little that nobody shares
-    placed = placed.join(sized.where(F.col("common") >= F.lit(threshold) * F.col("n") - 1e-6), "doc_id")
-    x = placed.select("pair", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "common")))
-    y = placed.select("pair", *(F.col(c).alias(f"y_{c}") for c in ("doc_id", "component", "n", "common")))
-    most = F.least("x_common", "y_common")
-    possible = most >= F.lit(threshold) * (F.col("x_n") + F.col("y_n") - most) - 1e-6
-    return x.join(y, (x["pair"] == y["pair"]) & (F.col("x_component") < F.col("y_component")) & possible).select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b")).distinct()
+    The classes of such a list are compared by their full sets, as matrix products of one or
+    two blocks at a time. A task returns a local component for each class, never pairs.
+    """
+    placed = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("pair", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    several = placed.groupBy("pair").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("x <> y")
+    cut = placed.join(several, "pair").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    units = cut.select("pair", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
+    return materialize(units.groupBy("pair", "low", "high").applyInArrow(lambda rows: _compare_block(rows, threshold), "a long, b long").distinct())
+
+
+def _compare_block(rows: pa.Table, threshold: float) -> pa.Table:
+    """Each class of a block, or of two, with the smallest that it reaches by links between them."""
+    ids = rows["doc_id"].to_numpy()
+    shingles = [load_sorted(body)[0] for body in rows["shingles"].to_pylist()]
+    size = np.array([len(x) for x in shingles])
+    _, column, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(len(ids)), size)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(ids), COLUMNS), dtype=np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        both += has @ has.T
+    i, j = np.nonzero(100 * both >= round(100 * threshold) * (size[:, None] + size[None, :] - both))
+    label, before = ids.copy(), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, i, before[j])
+    return pa.table({"a": label[label != ids], "b": ids[label != ids]})
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
