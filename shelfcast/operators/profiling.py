@@ -153,7 +153,7 @@ def histograms(spark, df: DataFrame, measures: dict[str, Column], bins: int = 40
     ).filter(F.col("x").isNotNull() & ~F.isnan("x"))
     stats = {r["measure"]: (r["lo"], r["hi"]) for r in long.groupBy("measure").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
-    edges = []
+    edges, bin_of = [], []
     for n in names:
         if n not in stats:
             continue
@@ -161,17 +161,17 @@ def histograms(spark, df: DataFrame, measures: dict[str, Column], bins: int = 40
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
         edges.append((n, float(lo), float(hi)))
+        place = F.floor((measures[n] - F.lit(float(lo))) / F.lit((float(hi) - float(lo)) / bins)) + 1
+        counted = measures[n].isNotNull() & ~F.isnan(measures[n])
+        bin_of.append(F.struct(F.lit(n).alias("measure"), F.when(counted, F.least(place, F.lit(bins))).cast("int").alias("bin")))
     schema = "measure string, lo double, hi double"
     edge_df = spark.createDataFrame(edges, schema)
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = long.join(edge_df, on="measure").select(
-        "measure",
-        F.least(F.floor((F.col("x") - F.col("lo")) / width) + 1, F.lit(bins)).cast("int").alias("bin"),
-    )
-    counts = binned.groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("count"))
     all_bins = edge_df.select(
         "measure", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
+    binned = df.select(F.inline(F.array(*bin_of))).filter("bin is not null") if bin_of else all_bins.select("measure", "bin").limit(0)
+    counts = binned.groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("count"))
     return all_bins.join(counts, on=["measure", "bin"], how="left").select(
         "measure",
         F.col("bin").cast("int").alias("bin"),

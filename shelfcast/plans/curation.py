@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import is_valid_date_text, normalize_state_holiday, parse_date_text
 from shelfcast.operators.settle import REPORT_COLUMNS, curated_history, invalid_reports, latest_per_key
 from shelfcast.sources.schemas import FORECAST_REQUESTS, STORES
-from shelfcast.sources.storage import FileSystem, materialize, table_location
+from shelfcast.sources.storage import COMPLETE_MARKER, FileSystem, materialize, table_location
 from shelfcast.sources.tables import read_reports, read_requests, read_table
 
 MONTH = "_month"
@@ -88,7 +88,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, path: str, staging_root
     """
     fs = FileSystem(spark)
     staging = f"{staging_root}/merge"
-    if fs.exists(f"{staging}/_SUCCESS"):
+    if fs.exists(f"{staging}/{COMPLETE_MARKER}"):
         # Left by an interrupted merge: re-applying it is idempotent. It is
         # overwritten below rather than removed, as this run did not make it.
         _apply_months(spark, staging, path)
@@ -107,6 +107,7 @@ def stage_merge(spark: SparkSession, batch: DataFrame, path: str, staging: str)
     current = spark.read.parquet(path).filter(F.col(MONTH).isin(months)).select(*REPORT_COLUMNS)
     merged = latest_per_key(current.unionByName(settled_batch)).select(*REPORT_COLUMNS)
     _with_month(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
+    FileSystem(spark).write_text(f"{staging}/{COMPLETE_MARKER}", "")
     return True
 
 

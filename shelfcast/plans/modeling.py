@@ -192,15 +192,15 @@ def train_random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
-    """The greatest complete run that holds a model; raises when none exists."""
+    """The greatest complete run that holds a tuned boosted model; raises when none exists."""
     return load_model(spark, data_dir)
 
 
-def load_model(spark: SparkSession, data_dir: str, version: str | None = None) -> tuple[str, PipelineModel]:
-    """A named saved model, or the latest complete one; raises when it does not exist."""
+def load_model(spark: SparkSession, data_dir: str, version: str | None = None, kind: str = "boosted") -> tuple[str, PipelineModel]:
+    """A named saved model, or the latest complete one of a kind; raises when it does not exist."""
     store = RunStore(spark, runs_location(spark, data_dir))
     if version is None:
-        version = store.latest(require="model")
+        version = store.latest(require="model", kind=kind)
     elif version not in store.versions() or not store.fs.exists(store.path(version, "model")):
         raise FileNotFoundError(f"no complete saved model {version!r} under {store.root}")
     return version, PipelineModel.load(store.path(version, "model"))

@@ -102,6 +102,17 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def has_data(self, path: str) -> bool:
+        """Whether a table was written here that has a data file, success marker or not."""
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return False
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     def write_text(self, path: str, text: str) -> None:
         fs, p = self._path(path)
         out = fs.create(p, True)
@@ -155,10 +166,12 @@ class RunStore:
             names = [v for v in names if self.fs.exists(self.path(v, COMPLETE_MARKER))]
         return names
 
-    def latest(self, require: str | None = None) -> str:
-        """Greatest complete version, optionally one that holds ``require``; raise if none."""
+    def latest(self, require: str | None = None, kind: str | None = None) -> str:
+        """Greatest complete version, optionally one that holds ``require`` and is of this kind; raise if none."""
         for v in reversed(self.versions()):
-            if require is None or self.fs.exists(self.path(v, require)):
+            if (require is None or self.fs.exists(self.path(v, require))) and (
+                kind is None or self.read_meta(v).get("kind") == kind
+            ):
                 return v
         raise FileNotFoundError(f"no complete saved run under {self.root}")
 

@@ -17,7 +17,7 @@ from shelfcast.functions.columns import is_valid_date_text, parse_date_text
 from shelfcast.operators.settle import REPORT_COLUMNS
 from shelfcast.plans.curation import MONTH, merge_reports, quarantine_rows, read_history
 from shelfcast.sources.schemas import DAILY_REPORTS
-from shelfcast.sources.storage import FileSystem, dataset_root
+from shelfcast.sources.storage import COMPLETE_MARKER, FileSystem, dataset_root
 from shelfcast.sources.tables import table_path
 
 
@@ -67,7 +67,7 @@ def start_curated_history_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         quarantine_rows(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        if not fs.exists(f"{table}/_SUCCESS"):
+        if not fs.has_data(table):
             from shelfcast.plans.curation import curated_history, write_history
 
             write_history(curated_history(batch), table)
@@ -125,7 +125,7 @@ def start_daily_totals_stream(
         batch = batch.persist()
         valid = batch.filter(is_valid_date_text("Date")).withColumn("Date", parse_date_text("Date"))
         months = [r[0] for r in valid.select(F.date_format("Date", "yyyy-MM")).distinct().collect()]
-        if not fs.exists(f"{history}/_SUCCESS"):
+        if not fs.has_data(history):
             from shelfcast.plans.curation import curated_history, write_history
 
             write_history(curated_history(batch), history)
@@ -199,16 +199,17 @@ def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: list
     """
     fs = FileSystem(spark)
     upd_path, merged_path = f"{staging}/updates", f"{staging}/merged"
-    if fs.exists(f"{merged_path}/_SUCCESS"):
+    if fs.exists(f"{merged_path}/{COMPLETE_MARKER}"):
         spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
     updates.write.mode("overwrite").parquet(upd_path)
     upd = spark.read.parquet(upd_path)
-    if fs.exists(f"{path}/_SUCCESS"):
+    if fs.has_data(path):
         kept = spark.read.parquet(path).join(upd.select(*key), on=key, how="left_anti")
         merged = kept.unionByName(upd)
     else:
         merged = upd
     merged.write.mode("overwrite").parquet(merged_path)
+    fs.write_text(f"{merged_path}/{COMPLETE_MARKER}", "")
     spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
     fs.delete(staging)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
@@ -290,20 +290,27 @@ def test_forest_grid_search_ranks_every_setting(spark, small_dir):
     out = modeling.grid_search_random_forest(spark, small_dir, grid, parallelism=2).toPandas()
     assert len(out) == 4 and sorted(out["rank"]) == [1, 2, 3, 4]
     assert out.max_depth.isna().sum() == 2
-    version, model = modeling.latest_model(spark, small_dir)
+    version, model = modeling.load_model(spark, small_dir, kind="forest")
     assert type(model.stages[-1]).__name__ == "RandomForestRegressionModel"
 
 
+def test_forest_forecasts_and_evaluation(spark, small_dir):
+    from shelfcast.plans import baselines, forest
+    from shelfcast.sources.storage import table_location
+
+    out = forest.forecast_sales_with_forest(spark, small_dir).toPandas()
+    assert out.Id.is_unique and (out.prediction == (out.raw_prediction**2).round()).all()
+    errors = forest.evaluate_forest_on_holdout(spark, small_dir).toPandas().set_index("forecast")
+    naive = baselines.naive_baseline_metrics(spark, small_dir).toPandas().set_index("model")
+    assert (errors.loc[naive.index, "MSE"] == naive.MSE).all()
+    assert errors["rank"]["random_forest"] < errors["rank"]["train_mean"]
+    r = spark.read.parquet(table_location(spark, small_dir, "forest_residuals")).toPandas()
+    r2 = 1 - (r.residual**2).sum() / ((r.actual - r.actual.mean()) ** 2).sum()
+    assert abs(errors.R2["random_forest"] - r2) < 1e-9 and abs(errors.MSE["random_forest"] - (r.residual**2).mean()) < 0.01
+
+
 def test_missing_saved_model_fails(spark, tmp_path):
     from shelfcast.plans import modeling
 
     with pytest.raises(FileNotFoundError):
         modeling.latest_model(spark, str(tmp_path / "no-such-data"))
-
-
-def test_unused_pipeline_loads(spark, tmp_path):
-    df = spark.createDataFrame([(1.0, 2.0)], "a double, label double")
-    p = Pipeline(stages=[SQLTransformer(statement="SELECT *, a * 2 AS b FROM __THIS__"),
-                         VectorAssembler(inputCols=["a", "b"], outputCol="features")]).fit(df)
-    p.write().overwrite().save(str(tmp_path / "m"))
-    assert PipelineModel.load(str(tmp_path / "m")).transform(df).first()["b"] == 2.0

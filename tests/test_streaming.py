@@ -120,3 +120,24 @@ def test_arrival_counts_stream_matches_batch(spark, odd_dir, tmp_path):
                                 AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL, false)) AS invalid_reports
         FROM d GROUP BY 1""")
     assert_same_rows(got, exp)
+
+
+def test_history_stream_without_markers_or_valid_first_rows(spark, small_dir, tmp_path):
+    """The first file has only invalid dates (made up for the test), and no success markers are written."""
+    from pyspark.sql import functions as F
+
+    from shelfcast.streaming import feed
+
+    source = str(tmp_path / "feed")
+    rows = spark.read.parquet(f"{small_dir}/daily_reports.parquet").limit(3).withColumn("Date", F.lit("2022-03-01"))
+    rows = rows.withColumn("Store", F.monotonically_increasing_id() + 1)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for k, date in enumerate(["2022-03-01\n", "2022-03-01", "2022-04-01"]):
+            rows.withColumn("Date", F.lit(date)).coalesce(1).write.mode("append").parquet(source)
+            feed.start_curated_history_stream(spark, source, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "c")).awaitTermination()
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 3
