@@ -20,10 +20,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quantiles import NO_GROUP, summarize
+from shelfcast.operators.ranking import with_number_in_group
 
 AMOUNT_COLUMNS = ["CompetitionDistance", "Promo2SinceWeek", "Promo2SinceYear", "PromoOpen"]
 ONE_HOT_COLUMNS = ["PromoInterval", "StateHoliday"]
@@ -153,8 +154,8 @@ def category_positions(train: DataFrame, fills: list[Fill]) -> DataFrame:
         enc = "one_hot" if c in ONE_HOT_COLUMNS else "ordinal"
         pairs.append(F.struct(F.lit(c).alias("column_name"), F.lit(enc).alias("encoding"), v.alias("category")))
     cats = train.select(F.inline(F.array(*pairs))).filter(F.col("category").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("category")
-    return cats.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+    placed = with_number_in_group(cats, "column_name", "category", name="position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 def _sql_text(s: str) -> str:

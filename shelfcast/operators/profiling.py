@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.operators.quantiles import NO_GROUP, Summary, summarize
+from shelfcast.operators.ranking import with_number_in_group
 from shelfcast.sources.storage import materialize
 
 
@@ -130,8 +131,8 @@ def frequencies(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     )
     long = df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_number_in_group(counts, "column_name", F.desc("count"), F.asc("value"), name="rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def histograms(spark, df: DataFrame, measures: dict[str, Column], bins: int = 40) -> DataFrame:

@@ -25,3 +25,10 @@ def with_row_number(df: DataFrame, *order: str | Column, name: str = "row_number
         total += n
     offsets = df.sparkSession.createDataFrame(starts, "_part int, _start long")
     return numbered.join(F.broadcast(offsets), "_part").withColumn(name, F.col(name) + F.col("_start")).drop("_part", "_start")
+
+
+def with_number_in_group(df: DataFrame, group: str, *order: str | Column, name: str = "row_number") -> DataFrame:
+    """As `with_row_number`, but each value of ``group`` (never null) starts at 0, however many rows it has."""
+    numbered = with_row_number(df, group, *order, name=name)
+    first = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    return numbered.join(first, group).withColumn(name, F.col(name) - F.col("_first")).drop("_first")

@@ -85,12 +85,12 @@ def curated_history(reports: DataFrame) -> DataFrame:
     return settled_history(reports, normalize_holiday=True)
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``ReportId`` with the number of ``copies`` received.
+def distinct_reports(reports: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of one row per ``ReportId``, with the number of ``copies`` received.
 
     Copies of a report are identical, so any one serves; the aggregation
     combines copies map-side, so a heavily redelivered report is no hot key.
     """
-    packed = F.struct(*[F.col(c) for c in reports.columns if c != "ReportId"])
+    packed = F.struct(*columns)
     out = reports.groupBy("ReportId").agg(F.count(F.lit(1)).alias("copies"), F.max(packed).alias("_r"))
     return out.select("ReportId", "copies", "_r.*")

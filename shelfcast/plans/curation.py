@@ -34,9 +34,14 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format("Date", "yyyy-MM"))
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows of a month brought together, so that it gets few files; large months are split again."""
+    return _with_month(df).hint("rebalance", F.col(MONTH))
+
+
 def write_history(df: DataFrame, path: str) -> None:
     """Write a curated history, replacing the whole table."""
-    _with_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    _by_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -106,7 +111,7 @@ def stage_merge(spark: SparkSession, batch: DataFrame, path: str, staging: str)
         return False
     current = spark.read.parquet(path).filter(F.col(MONTH).isin(months)).select(*REPORT_COLUMNS)
     merged = latest_per_key(current.unionByName(settled_batch)).select(*REPORT_COLUMNS)
-    _with_month(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
+    _by_month(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
     FileSystem(spark).write_text(f"{staging}/{COMPLETE_MARKER}", "")
     return True
 

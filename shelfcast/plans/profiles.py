@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import iso_week, log_sales, safe_ratio
 from shelfcast.operators import profiling
+from shelfcast.operators.ranking import with_row_number
 from shelfcast.plans.common import settled, store_joined, with_settled
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_table
@@ -576,8 +577,8 @@ def high_sales_per_customer_stores(spark: SparkSession, data_dir: str, threshold
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.max(_spc()).alias("max_sales_per_customer"),
     )
-    w = Window.orderBy(F.desc("days"), F.asc("Store"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_row_number(counts, F.desc("days"), F.asc("Store"), name="rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def declining_period_daily_log_sales(

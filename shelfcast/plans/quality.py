@@ -69,7 +69,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = read_reports(spark, data_dir)
     # Feed counts and the settled history both start from the reports by id.
-    d = materialize(distinct_reports(reports)).withColumn("_valid", is_valid_date_text("Date"))
+    columns = ["Store", "DayOfWeek", "Date", "Sales", "Customers", "Open", "StateHoliday", "ReportedAt"]
+    d = materialize(distinct_reports(reports, columns)).withColumn("_valid", is_valid_date_text("Date"))
     due = F.to_timestamp_ntz(F.date_add(parse_date_text("Date"), 2))
     feed = d.agg(
         F.sum("copies").alias("rows"),
@@ -138,7 +139,7 @@ SELECT check_name, CAST(count AS BIGINT) AS count FROM c
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days reported more than once, with the first and final report's figures."""
-    d = distinct_reports(read_reports(spark, data_dir)).drop("copies")
+    d = distinct_reports(read_reports(spark, data_dir), ["Store", "Date", "Sales", "ReportedAt"]).drop("copies")
     v = valid_reports(d)
     key = ["ReportedAt", "ReportId"]
     packed = F.struct(*[F.col(c) for c in key], F.col("Sales"))
@@ -171,7 +172,7 @@ WHERE f.n >= 2
 
 def report_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the trading day reports are made, with reports and stores per delay."""
-    d = valid_reports(distinct_reports(read_reports(spark, data_dir)).drop("copies"))
+    d = valid_reports(distinct_reports(read_reports(spark, data_dir), ["Store", "Date", "ReportedAt"]).drop("copies"))
     delay = F.datediff(F.to_date(F.col("ReportedAt")), F.col("Date")).cast("int")
     return d.groupBy(delay.alias("delay_days")).agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
