@@ -12,9 +12,11 @@ least ``threshold``; linked documents, directly or through others, form a compon
 3. In each list, every class is compared with the most typical one only (the class whose
    values are the most frequent), first by signature and then by the full sets. That joins a
    group of any size with as many comparisons as it has classes.
-4. Lists whose classes are still in several components are finished exactly: all their
-   classes are compared by matrix products, in blocks of bounded size. That work grows with the
-   square of such a list, but it is spread over tasks and returns a row per class, not per pair.
+4. Lists whose classes are still in several components are finished completely, in blocks of
+   bounded size: coordinates that agree are counted for all pairs of classes, and pairs of different
+   components with enough of them are compared by their full sets, each in one list only. The
+   count grows with the square of such a list, but it is spread over tasks and returns a row per
+   class, not per pair.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
 
 COORDINATES = 32
-#: Classes of a list that one task compares with as many others, and shared shingles in one matrix product.
-BLOCK, COLUMNS = 500, 4096
+#: Classes of a list that one task compares with as many others.
+BLOCK = 500
 _SCALES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _DOC_SHIFT = np.uint64(48)
 
@@ -139,15 +141,17 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
         for batch in slices(batches, "text"):
             values, first = shingle_sets(batch["text"], size)
             packed = pa.array([dump_sorted(values[a:b]) for a, b in zip(first, first[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["signature"], pa.array(np.diff(first)), packed], names=["doc_id", "signature", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["signature"], batch["posted"], packed], names=["doc_id", "signature", "posted", "shingles"])
 
-    wanted = postings.select("doc_id").distinct().join(classes.select("doc_id", "signature"), "doc_id")
-    sets = materialize(docs.join(wanted, "doc_id").mapInArrow(pack, "doc_id long, signature array<long>, n long, shingles binary"))
+    posted = F.transform("signature", lambda pair: F.array_contains(F.col("pairs"), pair))
+    wanted = postings.groupBy("doc_id").agg(F.collect_set("pair").alias("pairs")).join(classes.select("doc_id", "signature"), "doc_id")
+    wanted = wanted.select("doc_id", "signature", posted.alias("posted"))
+    sets = materialize(docs.join(wanted, "doc_id").mapInArrow(pack, "doc_id long, signature array<long>, posted array<boolean>, shingles binary"))
 
     typical = postings.groupBy("pair").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"))
     stars = postings.join(typical, "pair").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = _compared(stars, sets, matches, threshold)
-    links = links.union(_finish(postings, sets, connected_components(links), threshold))
+    links = links.union(_finish(postings, sets, connected_components(links), matches, threshold))
 
     found = connected_components(links).withColumnRenamed("node", "first")
     groups = classes.select(*whole, F.col("doc_id").alias("first")).join(found, "first", "left").select(*whole, F.coalesce("component", "first").alias("component"))
@@ -156,40 +160,66 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, threshold: float =
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _finish(postings: DataFrame, sets: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+def _finish(postings: DataFrame, sets: DataFrame, components: DataFrame, matches: int, threshold: float) -> DataFrame:
     """Links that join the components within lists that hold several.
 
-    The classes of such a list are compared by their full sets, as matrix products of one or
-    two blocks at a time. A task returns a local component for each class, never pairs.
+    A list of two classes is done, since one of them was the most typical. Longer ones are cut
+    into blocks, and a task compares one or two of these. It returns a local component for each
+    class, never pairs.
     """
     placed = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("pair", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    several = placed.groupBy("pair").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("x <> y")
+    lists = placed.groupBy("pair").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    several = lists.where("x <> y and n > 2").select("pair", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     cut = placed.join(several, "pair").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    units = cut.select("pair", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id").join(sets.select("doc_id", "shingles"), "doc_id")
-    return materialize(units.groupBy("pair", "low", "high").applyInArrow(lambda rows: _compare_block(rows, threshold), "a long, b long").distinct())
+    units = cut.select("pair", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "doc_id").join(sets, "doc_id")
+    return materialize(units.groupBy("pair", "low", "high").applyInArrow(lambda rows: _compare_block(rows, matches, threshold), "a long, b long").distinct())
 
 
-def _compare_block(rows: pa.Table, threshold: float) -> pa.Table:
+def _candidates(rows: pa.Table, matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows from different components whose signatures agree in ``matches`` places.
+
+    Two classes may meet in several lists; they are a pair in that of the smallest value only.
+    """
+    pair, low, high = (rows[c][0].as_py() for c in ("pair", "low", "high"))
+    part, component = rows["part"].to_numpy(), rows["component"].to_numpy()
+    signature, posted = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, COORDINATES) for c in ("signature", "posted"))
+    a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    agree, met = np.zeros((len(a), len(b)), dtype=np.int8), component[a][:, None] == component[b]
+    for k in range(COORDINATES):
+        equal = signature[a, k][:, None] == signature[b, k]
+        agree += equal
+        met |= equal & (posted[a, k] & (signature[a, k] < pair))[:, None] & posted[b, k]
+    i, j = np.nonzero((agree >= matches) & ~met)
+    once = (i < j) | (low != high)
+    return a[i[once]], b[j[once]]
+
+
+def _compare_block(rows: pa.Table, matches: int, threshold: float) -> pa.Table:
     """Each class of a block, or of two, with the smallest that it reaches by links between them."""
     ids = rows["doc_id"].to_numpy()
-    shingles = [load_sorted(body)[0] for body in rows["shingles"].to_pylist()]
-    size = np.array([len(x) for x in shingles])
-    _, column, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-    shared = times[column] > 1
-    row, column = np.repeat(np.arange(len(ids)), size)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    both = np.zeros((len(ids), len(ids)), dtype=np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, [start, start + COLUMNS])
-        has = np.zeros((len(ids), COLUMNS), dtype=np.float32)
-        has[row[a:b], column[a:b] - start] = 1
-        both += has @ has.T
-    i, j = np.nonzero(100 * both >= round(100 * threshold) * (size[:, None] + size[None, :] - both))
+    left, right = _candidates(rows, matches)
+    used = np.unique(np.concatenate([left, right]))
+    shingles = [load_sorted(body)[0] for body in rows["shingles"].take(pa.array(used)).to_pylist()]
+    size = np.array([len(x) for x in shingles], dtype=np.int64)
+    _, numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]), return_inverse=True)
+    sets = np.split(numbers, np.cumsum(size)[:-1]) if len(size) else []
+    i, j = np.searchsorted(used, left), np.searchsorted(used, right)
+    linked, inside = np.zeros(len(i), dtype=bool), np.zeros(len(numbers), dtype=bool)
+    cuts = np.flatnonzero(np.diff(i, prepend=-1, append=-1)).tolist()  # pairs are in the order of their left side
+    for start, end in zip(cuts, cuts[1:]):
+        one, others = i[start], j[start:end]
+        inside[sets[one]] = True
+        upto = np.concatenate([[0], np.cumsum(inside[np.concatenate([sets[x] for x in others])])])
+        both = np.diff(upto[np.concatenate([[0], np.cumsum(size[others])])])
+        linked[start:end] = (both > 0) & (100 * both >= round(100 * threshold) * (size[one] + size[others] - both))
+        inside[sets[one]] = False
+    left, right = left[linked], right[linked]
     label, before = ids.copy(), None
     while before is None or (label != before).any():
         before = label.copy()
-        np.minimum.at(label, i, before[j])
+        least = np.minimum(label[left], label[right])
+        np.minimum.at(label, left, least)
+        np.minimum.at(label, right, least)
     return pa.table({"a": label[label != ids], "b": ids[label != ids]})
 
 
