@@ -204,7 +204,10 @@ def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: list
     updates.write.mode("overwrite").parquet(upd_path)
     upd = spark.read.parquet(upd_path)
     if fs.has_data(path):
-        kept = spark.read.parquet(path).join(upd.select(*key), on=key, how="left_anti")
+        table = spark.read.parquet(path)
+        keys = upd.select(*(F.col(c).alias(f"_{c}") for c in key))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+        kept = table.join(keys, same, "left_anti")
         merged = kept.unionByName(upd)
     else:
         merged = upd
@@ -242,26 +245,33 @@ def stream_store_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- arrival counts
 
 
-ARRIVAL_COLUMNS = ["hour_start", "reports", "stores", "invalid_reports"]
+ARRIVAL_COLUMNS = ["hour_start", "Store", "reports", "invalid_reports"]
 
 
 def arrival_count_updates(feed: DataFrame) -> DataFrame:
-    """Hourly reports, reporting stores and invalid reports by the hour a report was made.
+    """Reports and invalid reports of each store by the hour a report was made.
 
     No watermark: a report arriving long after its hour still revises that hour.
-    The set of stores per hour is bounded by the number of stores.
+    State holds two counts per hour and store, so no row grows with the number of stores.
     """
     d = feed.dropDuplicates(["ReportId"]).withColumn("_invalid", ~is_valid_date_text("Date"))
     t = F.col("ReportedAt")
     # Built from the wall-clock fields, so the session time zone plays no part.
     hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    g = d.groupBy(hour.alias("hour_start")).agg(
+    g = d.groupBy(hour.alias("hour_start"), "Store").agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
-        F.size(F.collect_set("Store")).cast("bigint").alias("stores"),
         F.count_if(F.col("_invalid")).cast("bigint").alias("invalid_reports"),
     )
-    return g.select(F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "reports", "stores",
-                    "invalid_reports")
+    return g.select(F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "Store", "reports", "invalid_reports")
+
+
+def read_arrival_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Hourly reports, reporting stores and invalid reports, from the counts by store."""
+    return spark.read.parquet(table).groupBy("hour_start").agg(
+        F.sum("reports").alias("reports"),
+        F.count("Store").alias("stores"),
+        F.sum("invalid_reports").alias("invalid_reports"),
+    )
 
 
 def start_arrival_count_stream(
@@ -270,7 +280,7 @@ def start_arrival_count_stream(
     staging = f"{checkpoint.rstrip('/')}_staging"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(spark, batch.select(*ARRIVAL_COLUMNS), table, ["hour_start"], staging)
+        _upsert_by_key(spark, batch.select(*ARRIVAL_COLUMNS), table, ["hour_start", "Store"], staging)
 
     return (
         arrival_count_updates(read_feed_stream(spark, source, files_per_batch))
@@ -284,9 +294,9 @@ def start_arrival_count_stream(
 
 def stream_feed_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly arrival counts of the feed, revised when late rows arrive."""
-    root = stream_root(spark, data_dir, "arrivals")
+    root = stream_root(spark, data_dir, "arrivals_by_store")
     _run(start_arrival_count_stream(spark, table_path(data_dir, "daily_reports"), f"{root}/hourly", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/hourly").select(*ARRIVAL_COLUMNS)
+    return read_arrival_counts(spark, f"{root}/hourly")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,11 +1,12 @@
 """Scoring forecast requests as they arrive in a stream.
 
 Each micro-batch of requests is validated (bad dates go to a quarantine
-folder), its features are built from the settled history plus every request
-seen so far (a stream-static join against the history table), and it is
-scored with the latest complete saved model, fixed for the run. Output and
-quarantine are written per micro-batch folder and overwritten on replay, so
-each request appears exactly once however often the job stops and restarts.
+folder). A request's lag features depend on the requests before it in date
+order, which may arrive later, so all known requests of the stores in a
+micro-batch are scored again with the saved model fixed for the run, and the
+latest score of each request counts. Output and quarantine are written per
+micro-batch folder and overwritten on replay, so each request appears exactly
+once however often the job stops and restarts, in whatever order they arrive.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from shelfcast.functions.columns import is_valid_date_text, parse_date_text
 from shelfcast.operators.features import request_features
 from shelfcast.plans.common import settled
 from shelfcast.sources.schemas import FORECAST_REQUESTS
-from shelfcast.sources.storage import FileSystem
+from shelfcast.sources.storage import FileSystem, materialize
 from shelfcast.sources.tables import read_stores, table_path
 from shelfcast.streaming.feed import _run, stream_reader, stream_root
 
@@ -29,7 +30,7 @@ def start_scoring_stream(spark: SparkSession, data_dir: str, source: str, model,
     from shelfcast.plans.modeling import score_requests
 
     fs = FileSystem(spark)
-    history = settled(spark, data_dir, columns=["Sales"])
+    history = materialize(settled(spark, data_dir, columns=["Sales"]))
     stores = read_stores(spark, data_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +40,8 @@ def start_scoring_stream(spark: SparkSession, data_dir: str, source: str, model,
         valid = batch.filter(ok).withColumn("Date", parse_date_text("Date"))
         valid.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
         known = spark.read.parquet(seen).drop("batch").dropDuplicates(["Id"])
-        feats = request_features(known, history, stores).join(valid.select("Id"), on="Id", how="left_semi")
+        touched = valid.select(F.col("Store").alias("_store")).distinct()
+        feats = request_features(known.join(touched, F.col("Store").eqNullSafe(F.col("_store")), "left_semi"), history, stores)
         score_requests(model, feats).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         batch.unpersist()
 
@@ -53,7 +55,9 @@ def start_scoring_stream(spark: SparkSession, data_dir: str, source: str, model,
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).dropDuplicates(["Id"]).select(*SCORE_COLUMNS)
+    """The score of each request from the last micro-batch that had its store."""
+    latest = F.max_by(F.struct(*SCORE_COLUMNS), "batch").alias("score")
+    return spark.read.parquet(out).groupBy("Id").agg(latest).select("score.*")
 
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

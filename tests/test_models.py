@@ -225,10 +225,10 @@ def test_stream_scoring_equals_batch_after_restart(spark, small_dir, tmp_path):
     _, model = modeling.latest_model(spark, small_dir)
     batch = {r["Id"]: r for r in modeling.score_forecast_requests(spark, small_dir).collect()}
     req = spark.read.parquet(f"{small_dir}/forecast_requests.parquet")
-    ids = [r["Id"] for r in req.orderBy("Store", "Date", "Id").select("Id").collect()]
+    ids = [r["Id"] for r in req.orderBy(F.desc("Date"), "Store", "Id").select("Id").collect()]
     src = tmp_path / "requests"
     src.mkdir()
-    # Two deliveries in store and date order, the job restarted in between.
+    # Two deliveries, the latest dates first, the job restarted in between.
     for k, chunk in enumerate([ids[: len(ids) // 2], ids[len(ids) // 2:]]):
         out = str(tmp_path / f"stage{k}")
         req.filter(F.col("Id").isin(chunk)).coalesce(1).write.parquet(out)

@@ -112,7 +112,7 @@ def test_arrival_counts_stream_matches_batch(spark, odd_dir, tmp_path):
     for i, p in enumerate([parts[0], parts[3], parts[1], parts[2]]):
         _publish(spark, p, src, f"b{i}")
     feed._run(feed.start_arrival_count_stream(spark, src, table, ckpt, files_per_batch=2))
-    got = spark.read.parquet(table).select(*feed.ARRIVAL_COLUMNS).toPandas()
+    got = feed.read_arrival_counts(spark, table).toPandas()
     exp = run_reference_sql(odd_dir, """
         WITH d AS (SELECT DISTINCT ON (ReportId) * FROM daily_reports)
         SELECT date_trunc('hour', ReportedAt) AS hour_start, count(*) AS reports, count(DISTINCT Store) AS stores,
