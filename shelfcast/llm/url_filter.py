@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.url_examples import labelled_urls
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
 
@@ -82,8 +83,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: Da
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every crawled page by its URL; pages that rules decide are the labelled examples."""
+    """Allow or block every crawled page by its URL: by the rules, else as learnt from `labelled_urls`."""
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
-    match = matching_rule(RULES)["verdict"]
-    labelled = with_host_and_path(pages).select("url", (match == "block").cast("double").alias("label")).where("label is not null")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, label double")
     return judge_urls(pages, RULES, labelled, keep=["page_id"])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import backoff_lm, embedding_dedup, license_scan, minhash_dedup, packing, quality_rules, sharding, source_mix, substring_dedup, url_filter
+from shelfcast.llm import backoff_lm, embedding_dedup, license_scan, minhash_dedup, packing, quality_rules, sharding, source_mix, substring_dedup, url_examples, url_filter
 from shelfcast.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_words long, slot string"
@@ -252,3 +252,18 @@ def test_url_rules_and_learnt_verdicts(spark):
     more = spark.createDataFrame([(0, "http://bad777.net/7"), (1, "http://good778.net/8")], "page_id int, url string")
     assert [r.verdict for r in sorted(url_filter.judge_urls(more, [], labelled).select("page_id", "verdict").collect())] == ["block", "allow"]
     assert {r.verdict for r in url_filter.judge_urls(pages, [], labelled.limit(0)).collect()} == {"allow"}
+
+
+def test_learnt_verdicts_hold_for_sites_left_out_of_the_examples(spark):
+    sites = lambda kept: spark.createDataFrame([x for i, x in enumerate(url_examples.labelled_urls()) if (i // 6 % 4 != 0) == kept], "url string, label double")
+    judged = url_filter.judge_urls(sites(False), [], sites(True)).groupBy("label", "verdict").count().collect()
+    n = {(r.label, r.verdict): r["count"] for r in judged}
+    assert n[1, "block"] + n[0, "allow"] > 0.8 * sum(n.values())
+    assert n[0, "allow"] > 0.9 * (n[0, "allow"] + n.get((0, "block"), 0))
+
+
+def test_pages_that_no_rule_covers_are_judged_by_the_examples(spark, tmp_path):
+    urls = ["http://www.quiet-harbour.com/en/5", "http://quiet-harbour.net/de/5", "http://quiet-harbour.net/es/5", "http://royal-casino-slots.net/fr/5"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = url_filter.page_verdicts(spark, str(tmp_path)).collect()
+    assert [r.verdict for r in sorted(rows)] == ["allow", "allow", "allow", "block"]
