@@ -178,7 +178,7 @@ def _profile(counts: np.ndarray) -> list[int]:
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is under a two-word model learnt from nine tenths of them."""
+    """How likely each document is under a three-word model learnt from nine tenths of them."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    scores = score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0)
+    scores = score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0, order=3)
     return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), *(name for name, _ in SCORES))

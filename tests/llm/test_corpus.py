@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,14 @@ def test_backoff_scores_match_a_plain_model_that_adds_up_to_one(spark):
         assert math.isclose(r.score, sum(math.log10(model[h][w if w in single else None]) for h, w in pairs), rel_tol=1e-9)
 
 
+def test_document_likelihood_sees_two_words_of_context(spark, tmp_path):
+    held_out = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    texts = [(i, ("a x b", "c x d")[i % 2]) for i in range(1000, 1200)] + list(zip(held_out, ["a x b", "a x d"]))
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r.doc_id: r.score for r in backoff_lm.document_likelihood(spark, str(tmp_path)).collect()}
+    assert score[held_out[0]] > score[held_out[1]] + 1
+
+
 def test_discounts_lie_between_zero_and_the_count():
     for counts in ([100, 40, 20, 12, 8, 6], [5, 0, 0, 0, 0, 0], [0] * 6, [1, 9, 1, 9, 1, 9]):
         out = backoff_lm.discounted_counts(np.array(counts))
