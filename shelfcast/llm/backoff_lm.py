@@ -78,6 +78,12 @@ class _Tokens:
             self.sequence.append(chain(self.context[k], token) & ~_ORDER_BITS | np.uint64(k))
 
 
+def total_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """Each sequence's count, and the one block that adds it to the sums of its context."""
+    total = np.bincount(group, weights=times)
+    return [total[group].astype(np.int64), np.diff(group, prepend=-1) > 0]
+
+
 def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows where ``train`` holds.
 
@@ -99,11 +105,6 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
         times = np.bincount(which, weights=np.tile(learnt, order), minlength=len(keys)).astype(np.uint32)
         return requests(block, ranges, keys, times)
 
-    def total_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-        """Each sequence's count, and the one block that adds it to the sums of its context."""
-        total = np.bincount(group, weights=times)
-        return [total[group].astype(np.uint32), np.diff(group, prepend=-1) > 0]
-
     def count_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray) -> np.ndarray:
         """For each order: sequences seen 1 to 6 times, distinct ones, and all."""
         total = np.bincount(group, weights=times).astype(np.int64)
@@ -124,7 +125,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
     def evaluate(tokens: _Tokens, answered: pd.DataFrame, orders: int) -> tuple[np.ndarray, ...]:
         """Each token's probability by the model of up to ``orders`` tokens, with all sequences, their counts and owners."""
         keys, first, which = np.unique(np.concatenate(tokens.sequence), return_index=True, return_inverse=True)
-        count, owned = answers_in_order(answered[answered["range"] < ranges], "I?")
+        count, owned = answers_in_order(answered[answered["range"] < ranges], "q?")
         seen = count[which].reshape(order, -1)
         p = np.where(seen[0] > 0, discounted(seen[0], 0), single[1]) / single[0]
         for k in range(1, orders):
@@ -142,7 +143,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
         at, count = first[here] - k * n, count[here]
         keys, context = np.unique(tokens.context[k], return_inverse=True)
         sums = [np.bincount(context[at], weights=w, minlength=len(keys)) for w in (count, count - discounted(count, k), p[at])]
-        return requests(block, ranges, keys, sums[0].astype(np.uint32), *sums[1:])
+        return requests(block, ranges, keys, sums[0].astype(np.int64), *sums[1:])
 
     def weigh(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
         """What seen words are divided by after each context, and its backoff weight."""

@@ -144,6 +144,12 @@ def test_document_likelihood_sees_two_words_of_context(spark, tmp_path):
     assert score[held_out[0]] > score[held_out[1]] + 1
 
 
+def test_total_counts_pass_32_bits():
+    times = np.array([2**32 - 1, 2, 7], dtype=np.uint32)
+    count, owned = backoff_lm.total_counts(np.array([5, 5, 9], dtype=np.uint64), np.array([0, 0, 1]), np.array([0, 1, 0]), times)
+    assert count.tolist() == [2**32 + 1, 2**32 + 1, 7] and owned.tolist() == [True, False, True]
+
+
 def test_discounts_lie_between_zero_and_the_count():
     for counts in ([100, 40, 20, 12, 8, 6], [5, 0, 0, 0, 0, 0], [0] * 6, [1, 9, 1, 9, 1, 9]):
         out = backoff_lm.discounted_counts(np.array(counts))
