@@ -5,14 +5,17 @@ five-word sequences. The other rules reject a document when a share (of symbols,
 repeated lines or repeated words) exceeds a cutoff that is learnt for each stratum, by
 default each language, from labelled documents:
 
-- every cutoff on a grid is a hypothesis "this rejects more than ``max_loss`` of the good
-  documents of the stratum", tested by the exact binomial distribution of the good
-  labelled documents that it rejects;
-- the level is divided by the number of all hypotheses (Bonferroni), so that with
-  probability ``confidence`` no chosen cutoff breaks its bound anywhere, and ``max_loss`` is
-  divided among the rules, so that together they keep it too;
-- of the cutoffs that pass, the one that separates labelled documents best is taken. If none
-  passes, as with few labels, the rule doesn't apply to that stratum.
+- half of the good labelled documents and all bad ones set an order of ever stricter
+  cutoffs for all rules together: each step rejects the most bad documents for a good one;
+- the other half tests that order. Each entry is a hypothesis "these cutoffs together reject
+  more than ``max_loss`` of the good documents of the stratum", tested by the exact binomial
+  distribution, up to the first that isn't refuted. As the order is fixed beforehand, every
+  test has the full level, which only the strata share: with probability ``confidence``
+  no stratum loses more than its bound;
+- of the entries that pass, the one that separates labelled documents best is taken. If none
+  passes, as with few labels, no learnt rule applies to that stratum.
+
+Documents without a stratum form one of their own.
 """
 
 from __future__ import annotations
@@ -113,32 +116,58 @@ def share(rule: str) -> Column:
     return F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
 
 
-def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, max_loss: float = 0.05, confidence: float = 0.95) -> dict[str, dict[str, float]]:
+def strictness_order(steps: np.ndarray, good: np.ndarray, bad: np.ndarray) -> Iterator[np.ndarray]:
+    """Ever stricter cutoffs, one for each column of ``steps``, as long as they reject enough bad documents for the good ones.
+
+    Rows of ``steps`` are kinds of documents, with the numbers of ``good`` and ``bad`` ones; a cutoff rejects larger steps.
+    """
+    cutoffs, kept = np.full(steps.shape[1], STEPS), np.ones(len(steps), dtype=bool)
+    while True:
+        best = (0.0, 0, 0)
+        for rule in range(steps.shape[1]):
+            lost = [np.bincount(steps[kept, rule], weights=n[kept], minlength=STEPS + 1)[::-1].cumsum()[::-1] for n in (good, bad)]
+            for cutoff in range(cutoffs[rule] - 1, -1, -1):
+                more_good, more_bad = lost[0][cutoff + 1], lost[1][cutoff + 1]
+                if more_bad > BAD_FOR_GOOD * more_good:
+                    best = max(best, (more_bad / (more_good + 1), rule, cutoff), key=lambda x: x[0])
+        if not best[0]:
+            return
+        cutoffs[best[1]] = best[2]
+        kept &= steps[:, best[1]] <= best[2]
+        yield cutoffs.copy()
+
+
+def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, max_loss: float = 0.05, confidence: float = 0.95) -> dict[str, dict[str | None, float]]:
     """For each rule, the cutoffs by stratum that pass the test.
 
     ``counted`` has ``doc_id``, ``stratum`` and `COUNTS`; ``labels`` has ``doc_id`` and ``quality``
     (1 good, 0 bad; others are ignored). Labels are only counted by cutoff. A stratum needs
-    some hundred good labels to get a cutoff, which bounds what is returned.
+    over a hundred good labels to get a cutoff, which bounds what is returned.
     """
-    labelled = counted.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").where(F.col(stratum).isNotNull())
-    shares = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.least(F.lit(STEPS), F.ceil(share(r) * STEPS)).cast("int").alias("step")) for r in SHARES)))
-    steps = labelled.select(F.col(stratum).cast("string").alias("stratum"), "quality", shares.alias("s")).groupBy("stratum", "s.rule", "s.step")
-    counts = materialize(steps.agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    tests = counts.select("stratum").distinct().count() * len(SHARES) * STEPS
-    loss, level = max_loss / len(SHARES), (1 - confidence) / max(tests, 1)
+    labelled = counted.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    steps = [F.least(F.lit(STEPS), F.ceil(share(r) * STEPS)).cast("int").alias(r) for r in SHARES]
+    tests = (F.col("quality") == 1) & (F.xxhash64("doc_id") % 2 == 0)
+    rows = labelled.select(F.col(stratum).cast("string").alias("stratum"), "quality", tests.cast("int").alias("tests"), *steps)
+    sums = [F.sum(F.col("quality") - F.col("tests")).alias("good"), F.sum(1 - F.col("quality")).alias("bad"), F.sum("tests").alias("tests")]
+    counts = materialize(rows.groupBy("stratum", *SHARES).agg(*sums))
+    # with fewer tests than this, not even a stratum alone could pass
+    least = log(1 - confidence) / log1p(-max_loss)
+    level = (1 - confidence) / max(counts.groupBy("stratum").agg(F.sum("tests").alias("n")).where(F.col("n") >= least).count(), 1)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.set_index("step").sort_index()
-        n, best = int(rows["good"].sum()), (0, None)
-        for step in range(STEPS - 1, -1, -1):  # rejects shares above step / STEPS
-            above = rows.loc[step + 1 :]
-            good, bad = int(above["good"].sum()), int(above["bad"].sum())
-            if n and at_most(good, n, loss) <= level:
-                best = max(best, (bad - BAD_FOR_GOOD * good, step / STEPS), key=lambda x: x[0])
-        return pd.DataFrame([(rows["stratum"].iloc[0], rows["rule"].iloc[0], best[1])] if best[0] > 0 else [], columns=["stratum", "rule", "cutoff"])
-
-    out: dict[str, dict[str, float]] = {}
-    for row in counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double").toLocalIterator():
+        steps, good, bad, tests = rows[list(SHARES)].to_numpy(), *(rows[c].to_numpy() for c in ("good", "bad", "tests"))
+        n, best = int(tests.sum()), (0, None)
+        for cutoffs in strictness_order(steps, good, bad):
+            gone = (steps > cutoffs).any(axis=1)
+            lost = int(tests[gone].sum())
+            if lost > max_loss * n or at_most(lost, n, max_loss) > level:
+                break
+            best = max(best, (bad[gone].sum() - BAD_FOR_GOOD * (good[gone].sum() + lost), cutoffs), key=lambda x: x[0])
+        chosen = [] if best[1] is None else [(rows["stratum"].iloc[0], r, c / STEPS) for r, c in zip(SHARES, best[1]) if c < STEPS]
+        return pd.DataFrame(chosen, columns=["stratum", "rule", "cutoff"])
+
+    out: dict[str, dict[str | None, float]] = {}
+    for row in counts.groupBy("stratum").applyInPandas(choose, "stratum string, rule string, cutoff double").toLocalIterator():
         out.setdefault(row.rule, {})[row.stratum] = row.cutoff
     return out
 
@@ -149,7 +178,7 @@ def base_failed() -> Column:
 
 def passes(cutoffs: dict[str, dict[str, float]], stratum: str) -> Column:
     """Whether a row with `COUNTS` passes the fixed rules and the learnt ones of its stratum."""
-    above = [(F.col(stratum).cast("string").eqNullSafe(F.lit(s))) & (share(rule) > c) for rule, by in cutoffs.items() for s, c in by.items()]
+    above = [(F.col(stratum).cast("string").eqNullSafe(F.lit(s).cast("string"))) & (share(rule) > c) for rule, by in cutoffs.items() for s, c in by.items()]
     return ~reduce(or_, above, base_failed())
 
 

@@ -225,6 +225,16 @@ def test_cutoffs_keep_their_bound(spark, docs, nothing):
     assert quality_rules.keep_good_documents(nothing, labels).count() == 0
 
 
+def test_small_strata_and_documents_without_one_get_cutoffs(spark):
+    rows = [(i, 100, 500, 400 if i % 5 == 0 else i % 3, 0, 0, 10, 5, 400, (None, "de", "fr")[i % 3]) for i in range(1200)]
+    counted = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS) + ", lang string")
+    labels = counted.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    cutoffs = quality_rules.learn_cutoffs(counted, labels, "lang")
+    assert set(cutoffs["symbols"]) == {None, "de", "fr"}
+    rejected = {r.doc_id for r in counted.where(~quality_rules.passes(cutoffs, "lang")).collect()}
+    assert rejected == set(range(0, 1200, 5))
+
+
 def test_shuffle_is_a_permutation_that_can_be_inverted():
     for n in (1, 2, 5, 64, 1000, 1025):
         places = sharding.place_of(np.arange(n), n, seed=4)
