@@ -67,7 +67,7 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
     begins[1:] = data == 10
     begins[offsets] = True
     start = np.flatnonzero(begins[:-1])
-    end = np.append(start[1:], len(data))
+    end = np.append(start[1:], len(data))[: len(start)]
     doc = np.searchsorted(offsets, start, side="right") - 1
     end -= data[end - 1] == 10 if len(end) else 0
     filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
@@ -141,10 +141,10 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, max_loss:
     """For each rule, the cutoffs by stratum that pass the test.
 
     ``counted`` has ``doc_id``, ``stratum`` and `COUNTS`; ``labels`` has ``doc_id`` and ``quality``
-    (1 good, 0 bad; others are ignored). Labels are only counted by cutoff. A stratum needs
+    (1 good, 0 bad; others are ignored). Rows that share a ``doc_id`` are one label. Labels are only counted by cutoff. A stratum needs
     over a hundred good labels to get a cutoff, which bounds what is returned.
     """
-    labelled = counted.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    labelled = counted.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").dropDuplicates(["doc_id"])
     steps = [F.least(F.lit(STEPS), F.ceil(share(r) * STEPS)).cast("int").alias(r) for r in SHARES]
     tests = (F.col("quality") == 1) & (F.xxhash64("doc_id") % 2 == 0)
     rows = labelled.select(F.col(stratum).cast("string").alias("stratum"), "quality", tests.cast("int").alias("tests"), *steps)

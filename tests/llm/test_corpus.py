@@ -225,6 +225,40 @@ def test_cutoffs_keep_their_bound(spark, docs, nothing):
     assert quality_rules.keep_good_documents(nothing, labels).count() == 0
 
 
+def _text_counts(text: str) -> tuple:
+    words = text.encode().translate(bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256))).split(b" ")
+    words = [w for w in words if w]
+    seen, repeated_lines = set(), 0
+    for line in text.split("\n"):
+        repeated_lines += bool(line.strip(" \t\v\f\r")) and line in seen
+        seen.add(line)
+    windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    again = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+    return len(words), sum(len(w.decode()) for w in words), sum(c in "#*$%&|<>" for c in text), repeated_lines, len(again)
+
+
+def test_text_counts_match_plain_python(spark, docs, texts):
+    draw = random.Random(12)
+    lines = ["a b c d e", "é # x\u00a0y", "", " ", "a b", "<b>|$%&*", "\tx\x0b"]
+    rows = texts + [(1000 + i, "\n".join(draw.choice(lines) for _ in range(draw.randrange(12))), "en", "s", 1, "") for i in range(300)]
+    counted = quality_rules.with_text_counts(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
+    assert {r.doc_id: tuple(r[c] for c in quality_rules.COUNTS[:5]) for r in counted} == {r[0]: _text_counts(r[1] or "") for r in rows}
+
+
+def test_tables_of_empty_texts_are_counted_and_judged(spark):
+    empty = spark.createDataFrame([(1, None, "en"), (2, "", None), (2, "", None)], "doc_id long, text string, lang string").coalesce(1)
+    assert [tuple(r[c] for c in quality_rules.COUNTS) for r in quality_rules.with_text_counts(empty).collect()] == [(0,) * 8] * 3
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality_rules.keep_good_documents(empty, labels).count() == 0
+
+
+def test_repeated_rows_of_a_document_are_one_label(spark):
+    rows = [(i, 100, 500, 400 if i % 5 == 0 else 0, 0, 0, 10, 5, 400, "en") for i in range(60)] * 50
+    counted = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS) + ", lang string")
+    labels = counted.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    assert quality_rules.learn_cutoffs(counted, labels, "lang") == {}
+
+
 def test_small_strata_and_documents_without_one_get_cutoffs(spark):
     rows = [(i, 100, 500, 400 if i % 5 == 0 else i % 3, 0, 0, 10, 5, 400, (None, "de", "fr")[i % 3]) for i in range(1200)]
     counted = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS) + ", lang string")
@@ -267,6 +301,16 @@ def test_packing_is_a_round_trip(docs, nothing, texts):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_markers_of_the_tokenizer_in_a_text_are_its_own_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>b <|endoftext|", " <|endoftext|><|endoftext|>  x", "<| endoftext|>"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).orderBy("doc_id", "start").collect()
+    ids = {}
+    for r in rows:
+        ids[r.doc_id] = ids.get(r.doc_id, []) + np.frombuffer(bytes(r.ids), "<u4").tolist()
+    assert ids == {i: [*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://A.example.org/es/x", "https://org/es/", "http://example.org/en/12?x", "ftp://shop.com/de/1#t", "http://com/fr/", None, "no url", "http://x.net?q=/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
