@@ -25,7 +25,7 @@ from shelfcast.llm.order import EMPTY_SHA256, joined_sha256, sent_if_small, with
 from shelfcast.operators.ranking import with_row_number
 from shelfcast.sources.storage import materialize
 
-SHARD_CONVERSATIONS = 4096
+SHARD_CONVERSATIONS = 512
 #: Characters of a turn's digest.
 DIGEST = 32
 COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]

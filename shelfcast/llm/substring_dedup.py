@@ -35,7 +35,7 @@ from shelfcast.llm.text import Words, mix, windows
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Bits of an anchor's hash beyond those that number every byte of the corpus: about one false anchor in a thousand.
 SPARE_BITS = 10
 _LAST = np.int64(2**63 - 1)
