@@ -1,11 +1,10 @@
-"""Preprocessing recipes: fill values and category vocabularies learnt from training rows.
+"""Preprocessing recipes: fill values and category positions learnt from training rows.
 
-Fitting runs as Spark aggregations over the training rows; only the learnt
-values (one fill per column, a short vocabulary per category column) reach
-the driver. The fitted recipe becomes built-in, persistable MLlib stages: a
-``SQLTransformer`` that fills, one-hot and ordinal encodes with the learnt
-literals, and a ``VectorAssembler``. No custom stage class is needed to load
-a saved model.
+Fitting runs as Spark aggregations over the training rows. One fill value for each column
+reaches the driver; the categories stay a table, since broken codes can make it grow with
+the feed. Rows are encoded by looking their categories up in that table, so no category
+stands in a query plan. Built-in MLlib stages then turn positions into one-hot slots and
+assemble the feature vector.
 
 Two recipes exist. The main one fills amounts with 0, fills missing
 categories with the text ``None`` before one-hot encoding, ordinal-encodes
@@ -16,15 +15,17 @@ most frequent value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quantiles import NO_GROUP, summarize
 from shelfcast.operators.ranking import with_number_in_group
+from shelfcast.sources.storage import FileSystem, broadcast_if_small
 
 AMOUNT_COLUMNS = ["CompetitionDistance", "Promo2SinceWeek", "Promo2SinceYear", "PromoOpen"]
 ONE_HOT_COLUMNS = ["PromoInterval", "StateHoliday"]
@@ -45,6 +46,7 @@ PASSTHROUGH_COLUMNS = [
     "WeekOfYear",
     "competition_open",
 ]
+INPUT_COLUMNS = AMOUNT_COLUMNS + ONE_HOT_COLUMNS + ORDINAL_COLUMNS + LAG_COLUMNS + PASSTHROUGH_COLUMNS
 MISSING_TEXT = "None"
 
 
@@ -106,36 +108,6 @@ def fit_fills(train: DataFrame, recipe: str = "main") -> list[Fill]:
     return fills
 
 
-def fit_vocabularies(train: DataFrame, fills: list[Fill]) -> dict[str, list[str]]:
-    """Sorted categories (code-point order) per category column, after the recipe's text fills.
-
-    One-hot columns have their nulls filled first; ordinal columns count only
-    non-null values (an unseen or null value later encodes as -1).
-    """
-    text_fill = {f.column_name: f.fill_text for f in fills if f.fill_text is not None}
-    cols = ONE_HOT_COLUMNS + ORDINAL_COLUMNS
-    pairs = []
-    for c in cols:
-        v = F.col(c).cast("string")
-        if c in text_fill:
-            v = F.coalesce(v, F.lit(text_fill[c]))
-        pairs.append(F.struct(F.lit(c).alias("k"), v.alias("v")))
-    cats = train.select(F.inline(F.array(*pairs))).filter(F.col("v").isNotNull()).distinct()
-    rows = cats.collect()
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        vocab[r["k"]].append(r["v"])
-    return {c: sorted(v, key=lambda s: [ord(ch) for ch in s]) for c, v in vocab.items()}
-
-
-def vocabulary_table(spark, vocab: dict[str, list[str]]) -> DataFrame:
-    rows = []
-    for c in ONE_HOT_COLUMNS + ORDINAL_COLUMNS:
-        enc = "one_hot" if c in ONE_HOT_COLUMNS else "ordinal"
-        rows += [(c, enc, cat, i) for i, cat in enumerate(vocab.get(c, []))]
-    return spark.createDataFrame(rows, "column_name string, encoding string, category string, position int")
-
-
 def fills_table(spark, fills: list[Fill]) -> DataFrame:
     return spark.createDataFrame(
         [(f.column_name, f.strategy, f.fill_number, f.fill_text) for f in fills],
@@ -143,98 +115,103 @@ def fills_table(spark, fills: list[Fill]) -> DataFrame:
     )
 
 
+def _filled_text(column: str, fills: dict[str, Fill]) -> Column:
+    """A category column as text, nulls filled if the recipe has a text for them."""
+    fill = fills.get(column)
+    value = F.col(column).cast("string")
+    return value if fill is None or fill.fill_text is None else F.coalesce(value, F.lit(fill.fill_text))
+
+
 def category_positions(train: DataFrame, fills: list[Fill]) -> DataFrame:
-    """The vocabulary as a table computed in Spark: rank of each category in its column."""
-    text_fill = {f.column_name: f.fill_text for f in fills if f.fill_text is not None}
+    """The categories of each column, after text fills, with their ranks in code-point order from 0."""
+    by_name = {f.column_name: f for f in fills}
     pairs = []
     for c in ONE_HOT_COLUMNS + ORDINAL_COLUMNS:
-        v = F.col(c).cast("string")
-        if c in text_fill and c in ONE_HOT_COLUMNS:
-            v = F.coalesce(v, F.lit(text_fill[c]))
         enc = "one_hot" if c in ONE_HOT_COLUMNS else "ordinal"
-        pairs.append(F.struct(F.lit(c).alias("column_name"), F.lit(enc).alias("encoding"), v.alias("category")))
+        pairs.append(F.struct(F.lit(c).alias("column_name"), F.lit(enc).alias("encoding"), _filled_text(c, by_name).alias("category")))
     cats = train.select(F.inline(F.array(*pairs))).filter(F.col("category").isNotNull()).distinct()
     placed = with_number_in_group(cats, "column_name", "category", name="position")
     return placed.withColumn("position", F.col("position").cast("int"))
 
 
-def _sql_text(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_number(x: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if x is None else f"CAST({float(x)!r} AS DOUBLE)"
-
-
-def model_input_columns(vocab: dict[str, list[str]], exclude: list[str] = LEAKING_COLUMNS) -> list[str]:
-    cols = [f"f_{c}" for c in AMOUNT_COLUMNS]
-    for c in ONE_HOT_COLUMNS:
-        cols += [f"oh_{c}_{i}" for i in range(len(vocab.get(c, [])))]
-    cols += [f"ord_{c}" for c in ORDINAL_COLUMNS]
-    cols += [f"f_{c}" for c in LAG_COLUMNS if c not in exclude]
-    cols += [f"p_{c}" for c in PASSTHROUGH_COLUMNS] + ["competition_open_missing"]
-    return cols
-
-
-def encoding_statement(fills: list[Fill], vocab: dict[str, list[str]]) -> str:
-    """One SELECT that fills, encodes and keeps every input column, for ``SQLTransformer``.
+@dataclass(frozen=True)
+class Encoder:
+    """A recipe fitted on training rows.
 
-    A fill that could not be learnt (no training values) falls back to 0 so
-    that tree learners, which reject missing values, always get numbers.
-    Pass-through numbers get 0 when missing, plus a missing indicator for the
-    one that can be missing (``competition_open``).
+    ``positions`` is the table of `category_positions`, and ``slots`` the number of categories
+    of each one-hot column.
     """
-    by = {f.column_name: f for f in fills}
-    exprs = []
-    for c in AMOUNT_COLUMNS + LAG_COLUMNS:
-        f = by[c]
-        exprs.append(
-            f"coalesce(nanvl(CAST({c} AS DOUBLE), CAST(NULL AS DOUBLE)), {_sql_number(f.fill_number)}, 0.0) AS f_{c}"
-        )
-    for c in ONE_HOT_COLUMNS:
-        fill = by[c].fill_text
-        src = f"CAST({c} AS STRING)" if fill is None else f"coalesce(CAST({c} AS STRING), {_sql_text(fill)})"
-        for i, cat in enumerate(vocab.get(c, [])):
-            exprs.append(f"CASE WHEN {src} = {_sql_text(cat)} THEN 1.0 ELSE 0.0 END AS oh_{c}_{i}")
-    for c in ORDINAL_COLUMNS:
-        f = by.get(c)
-        src = f"CAST({c} AS STRING)"
-        if f is not None and f.fill_text is not None:
-            src = f"coalesce({src}, {_sql_text(f.fill_text)})"
-        cats = vocab.get(c, [])
-        if cats:
-            whens = " ".join(f"WHEN {_sql_text(cat)} THEN {float(i)!r}" for i, cat in enumerate(cats))
-            exprs.append(f"CASE {src} {whens} ELSE -1.0 END AS ord_{c}")
-        else:
-            exprs.append(f"-1.0 AS ord_{c}")
-    for c in PASSTHROUGH_COLUMNS:
-        exprs.append(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS p_{c}")
-    exprs.append("CASE WHEN competition_open IS NULL THEN 1.0 ELSE 0.0 END AS competition_open_missing")
-    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
-
-
-def preprocessing_stages(
-    fills: list[Fill],
-    vocab: dict[str, list[str]],
-    features_col: str = "features",
-    include_differences: bool = False,
-):
-    """The fitted recipe as built-in MLlib stages ending in a feature vector.
-
-    ``include_differences`` also feeds the difference features to the model;
-    they contain the row's own sales, so holdout scores made with them
-    overstate accuracy. Off by default.
-    """
-    encode = SQLTransformer(statement=encoding_statement(fills, vocab))
-    exclude = [] if include_differences else LEAKING_COLUMNS
-    inputs = model_input_columns(vocab, exclude=exclude)
-    assemble = VectorAssembler(inputCols=inputs, outputCol=features_col, handleInvalid="error")
-    return [encode, assemble]
-
 
-def fit_preprocessor(train: DataFrame, recipe: str = "main") -> tuple[PipelineModel, list[Fill], dict]:
-    """Learn fills and vocabularies on ``train`` and return them as a fitted pipeline."""
+    fills: list[Fill]
+    positions: DataFrame
+    slots: dict[str, int]
+
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the int ``<column>_position`` of each category column; null for an unknown category."""
+        by_name = {f.column_name: f for f in self.fills}
+        for c in ONE_HOT_COLUMNS + ORDINAL_COLUMNS:
+            known = self.positions.where(F.col("column_name") == c).select(
+                F.col("category").alias(f"_{c}"), F.col("position").alias(f"{c}_position")
+            )
+            rows = rows.join(known, _filled_text(c, by_name) == F.col(f"_{c}"), "left").drop(f"_{c}")
+        return rows
+
+    def filled(self, column: str) -> Column:
+        """A number column with its fill for null and NaN, or 0 where no fill could be learnt."""
+        fill = next((f.fill_number for f in self.fills if f.column_name == column), None)
+        return F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(None)), F.lit(fill).cast("double"), F.lit(0.0))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the numbers that `vector_stages` assemble.
+
+        Pass-through numbers get 0 when missing, plus a missing indicator for the one that can
+        be missing (``competition_open``). An unknown ordinal category is -1.
+        """
+        numbers = {f"f_{c}": self.filled(c) for c in AMOUNT_COLUMNS + LAG_COLUMNS}
+        numbers |= {f"ord_{c}": F.coalesce(F.col(f"{c}_position"), F.lit(-1)).cast("double") for c in ORDINAL_COLUMNS}
+        # the number after the last slot sets none
+        numbers |= {f"slot_{c}": F.coalesce(F.col(f"{c}_position"), F.lit(self.slots[c])).cast("double") for c in ONE_HOT_COLUMNS}
+        numbers |= {f"p_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in PASSTHROUGH_COLUMNS}
+        numbers["competition_open_missing"] = F.col("competition_open").isNull().cast("double")
+        return self.with_positions(rows).withColumns(numbers).drop(*(f"{c}_position" for c in ONE_HOT_COLUMNS + ORDINAL_COLUMNS))
+
+    def vector_stages(self, include_differences: bool = False) -> list:
+        """Fitted MLlib stages from `encode` to the vector ``features``.
+
+        ``include_differences`` also feeds the difference features to the model;
+        they contain the row's own sales, so holdout scores made with them
+        overstate accuracy. Off by default.
+        """
+        last = self.positions.sparkSession.range(1).select(*(F.lit(max(n, 1) - 1.0).alias(f"slot_{c}") for c, n in self.slots.items()))
+        one_hot = OneHotEncoder(inputCols=last.columns, outputCols=[f"oh_{c}" for c in self.slots], handleInvalid="keep", dropLast=True)
+        inputs = [f"f_{c}" for c in AMOUNT_COLUMNS] + [f"oh_{c}" for c in ONE_HOT_COLUMNS] + [f"ord_{c}" for c in ORDINAL_COLUMNS]
+        inputs += [f"f_{c}" for c in LAG_COLUMNS if include_differences or c not in LEAKING_COLUMNS]
+        inputs += [f"p_{c}" for c in PASSTHROUGH_COLUMNS] + ["competition_open_missing"]
+        return [one_hot.fit(last), VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")]
+
+    def first_sales_input(self) -> int:
+        """Where the vector has the first of the lags and rolling means, from 0."""
+        return len(AMOUNT_COLUMNS) + sum(max(n, 1) for n in self.slots.values()) + len(ORDINAL_COLUMNS)
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the vector ``features``."""
+        return PipelineModel(self.vector_stages()).transform(self.encode(rows))
+
+    def save(self, path: str) -> None:
+        self.positions.write.mode("overwrite").parquet(f"{path}/positions")
+        text = json.dumps({"fills": [asdict(f) for f in self.fills], "slots": self.slots})
+        FileSystem(self.positions.sparkSession).write_text(f"{path}/recipe.json", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoder:
+        saved = json.loads(FileSystem(spark).read_text(f"{path}/recipe.json"))
+        positions = broadcast_if_small(spark.read.parquet(f"{path}/positions"))
+        return cls([Fill(**f) for f in saved["fills"]], positions, saved["slots"])
+
+
+def fit_encoder(train: DataFrame, recipe: str = "main") -> Encoder:
+    """Learn a recipe's fills and categories from ``train`` only."""
     fills = fit_fills(train, recipe)
-    vocab = fit_vocabularies(train, fills)
-    model = Pipeline(stages=preprocessing_stages(fills, vocab)).fit(train.limit(0))
-    return model, fills, vocab
+    positions = broadcast_if_small(category_positions(train, fills))
+    counts = dict(positions.groupBy("column_name").count().collect())
+    return Encoder(fills, positions, {c: counts.get(c, 0) for c in ONE_HOT_COLUMNS})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.storage import materialize
@@ -32,3 +32,19 @@ def with_number_in_group(df: DataFrame, group: str, *order: str | Column, name:
     numbered = with_row_number(df, group, *order, name=name)
     first = numbered.groupBy(group).agg(F.min(name).alias("_first"))
     return numbered.join(first, group).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
+
+
+def with_running_sums(df: DataFrame, group: str, order: str, *columns: str) -> DataFrame:
+    """``df`` with ``<column>_upto`` for each column: its sum over the rows of ``group`` up to this one by ``order``.
+
+    Values of ``order`` are distinct within a group. Each range of sorted rows adds up its own
+    part and goes on from the sums of the ranges before it, so a group may have any number of rows.
+    """
+    spread = materialize(df.repartitionByRange(group, order)).withColumn("_part", F.spark_partition_id())
+    parts = spread.groupBy(group, "_part").agg(*(F.sum(c).alias(f"_{c}") for c in columns))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(group, "_part", *(F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in columns))
+    inside = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = spread.withColumns({f"{c}_upto": F.sum(c).over(inside) for c in columns})
+    total = {f"{c}_upto": F.col(f"{c}_upto") + F.col(f"_{c}") for c in columns}
+    return summed.join(starts, [group, "_part"]).withColumns(total).drop("_part", *(f"_{c}" for c in columns))

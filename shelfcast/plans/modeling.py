@@ -8,7 +8,6 @@ training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +15,10 @@ from shelfcast.config import BASELINE_FOREST, FOREST_SEARCH_GRID, SEED, SearchCo
 from shelfcast.models import recipe as R
 from shelfcast.models.training import (
     FoldSearch,
+    StoreDayModel,
     boosted_regressor,
     draw_settings,
-    fit_full_pipeline,
+    fit_model,
     forest_regressor,
     full_grid,
     search_key,
@@ -79,8 +79,26 @@ def approx_median_fill_values(spark: SparkSession, data_dir: str, accuracy: int
 def encode_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row of the split as the model's numeric vector (main recipe, train fits)."""
     split, _ = split_features(spark, data_dir)
-    pre, _, _ = R.fit_preprocessor(split.filter(F.col("split") == "train"), "main")
-    return pre.transform(split).select("Store", "Date", "split", "label", "features")
+    encoder = R.fit_encoder(split.filter(F.col("split") == "train"), "main")
+    return encoder.vectors(split).select("Store", "Date", "split", "label", "features")
+
+
+def encode_with_alternative_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row filled and encoded with the alternative recipe; written with its numeric vector.
+
+    Fills and category positions come from training rows. ``<column>_slot`` is the one-hot slot
+    that a category sets, null if training rows don't have it; ``<column>_code`` is then -1.
+    """
+    split, _ = split_features(spark, data_dir)
+    encoder = R.fit_encoder(split.filter(F.col("split") == "train"), "alternative")
+    numbers = {c: encoder.filled(c) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS}
+    slots = {f"{c}_slot": F.col(f"{c}_position") for c in R.ONE_HOT_COLUMNS}
+    codes = {f"{c}_code": F.coalesce(F.col(f"{c}_position"), F.lit(-1)) for c in R.ORDINAL_COLUMNS}
+    path = table_location(spark, data_dir, "alternative_encoding")
+    encoder.with_positions(encoder.vectors(split)).withColumns({**numbers, **slots, **codes}).select(
+        "Store", "Date", *R.AMOUNT_COLUMNS, *slots, *codes, *R.LAG_COLUMNS, "features"
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("features")
 
 
 # ---------------------------------------------------------------- tuning
@@ -123,8 +141,8 @@ def train_tuned_boosted_model(spark: SparkSession, data_dir: str, config: Search
     split = read_split(spark, data_dir, version)
     train = split.filter(F.col("split") == "train")
     result, settings, folds = _boosted_search(spark, data_dir, train, cut, config)
-    model = fit_full_pipeline(train, boosted_regressor(result.best, config.seed))
-    model.write().overwrite().save(store.path(version, "model"))
+    model = fit_model(train, boosted_regressor(result.best, config.seed))
+    model.save(store.path(version, "model"))
     counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     meta = {
         "kind": "boosted",
@@ -159,8 +177,8 @@ def grid_search_random_forest(spark: SparkSession, data_dir: str, grid: dict = F
     key = search_key("forest", str(cut.train_end), cut.n_dates, [setting_text(s) for s in settings])
     root = f"{dataset_root(spark, data_dir)}/searches/{key}"
     result = FoldSearch(spark, root, train, folds, forest_regressor, parallelism=parallelism).run(settings)
-    model = fit_full_pipeline(train, forest_regressor(result.best))
-    model.write().overwrite().save(store.path(version, "model"))
+    model = fit_model(train, forest_regressor(result.best))
+    model.save(store.path(version, "model"))
     store.write_meta(version, {"kind": "forest", "best_params": setting_text(result.best),
                                "best_cv_r2": result.best_mean})
     store.mark_complete(version)
@@ -182,7 +200,7 @@ def train_random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFram
     split, _ = split_features(spark, data_dir)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    model = fit_full_pipeline(train, forest_regressor(BASELINE_FOREST, SEED))
+    model = fit_model(train, forest_regressor(BASELINE_FOREST, SEED))
     pred = model.transform(test)
     out = forecast_errors(pred, "label", {"random_forest": F.col("prediction")}, name_col="model")
     return out.select("model", "MSE", "RMSE", F.col("rows").cast("bigint").alias("test_rows"))
@@ -191,19 +209,19 @@ def train_random_forest_baseline(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- saved model
 
 
-def latest_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
+def latest_model(spark: SparkSession, data_dir: str) -> tuple[str, StoreDayModel]:
     """The greatest complete run that holds a tuned boosted model; raises when none exists."""
     return load_model(spark, data_dir)
 
 
-def load_model(spark: SparkSession, data_dir: str, version: str | None = None, kind: str = "boosted") -> tuple[str, PipelineModel]:
+def load_model(spark: SparkSession, data_dir: str, version: str | None = None, kind: str = "boosted") -> tuple[str, StoreDayModel]:
     """A named saved model, or the latest complete one of a kind; raises when it does not exist."""
     store = RunStore(spark, runs_location(spark, data_dir))
     if version is None:
-        version = store.latest(require="model", kind=kind)
-    elif version not in store.versions() or not store.fs.exists(store.path(version, "model")):
+        version = store.latest(require="model/encoder", kind=kind)
+    elif version not in store.versions() or not store.fs.exists(store.path(version, "model/encoder")):
         raise FileNotFoundError(f"no complete saved model {version!r} under {store.root}")
-    return version, PipelineModel.load(store.path(version, "model"))
+    return version, StoreDayModel.load(spark, store.path(version, "model"))
 
 
 def score_feature_file(spark: SparkSession, data_dir: str, path: str, version: str | None = None) -> DataFrame:
@@ -227,11 +245,11 @@ def score_feature_file(spark: SparkSession, data_dir: str, path: str, version: s
     )
 
 
-def model_family(model: PipelineModel) -> str:
+def model_family(model: StoreDayModel) -> str:
     return type(model.stages[-1]).__name__
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel, DataFrame, DataFrame]:
+def _holdout_predictions(spark: SparkSession, data_dir: str) -> tuple[str, StoreDayModel, DataFrame, DataFrame]:
     version, model = latest_model(spark, data_dir)
     split = read_split(spark, data_dir, version)
     test = split.filter(F.col("split") == "test")
@@ -271,7 +289,7 @@ def compare_model_to_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_requests(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score_requests(model: StoreDayModel, features: DataFrame) -> DataFrame:
     """Raw (square-root scale) and whole-number sales forecasts of request feature rows."""
     pred = model.transform(features)
     raw = F.col("prediction")

@@ -16,7 +16,10 @@ import json
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+#: A lookup table is sent to every task up to this size; beyond it, joins shuffle both sides.
+BROADCAST_BYTES = 32 << 20
 WAREHOUSE_KEY = "spark.shelfcast.warehouse"
 COMPLETE_MARKER = "_COMPLETE"
 LAYOUT_VERSION = "layout1"
@@ -76,6 +79,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df):
+    """``df`` of numbers and texts, computed once, and marked for broadcast if its measured size allows it."""
+    df = materialize(df)
+    width = [F.coalesce(F.octet_length(c), F.lit(0)) if kind == "string" else F.lit(0) for c, kind in df.dtypes]
+    size = df.agg(F.sum(sum(width, F.lit(16 * len(width))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 class FileSystem:
     """A few Hadoop FileSystem calls through the session's JVM."""
 
