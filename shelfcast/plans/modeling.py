@@ -224,27 +224,6 @@ def load_model(spark: SparkSession, data_dir: str, version: str | None = None, k
     return version, StoreDayModel.load(spark, store.path(version, "model"))
 
 
-def score_feature_file(spark: SparkSession, data_dir: str, path: str, version: str | None = None) -> DataFrame:
-    """Score a CSV of ready-made model input rows (with a header) with a saved model.
-
-    Columns are bound by name to the declared feature schema; every input
-    column is returned with the raw (square-root scale) and the whole-number
-    sales forecast.
-    """
-    from shelfcast.sources.schemas import FEATURES
-    from shelfcast.sources.tables import read_csv_table
-
-    _, model = load_model(spark, data_dir, version)
-    rows = read_csv_table(spark, path, FEATURES)
-    pred = model.transform(rows)
-    raw = F.col("prediction")
-    return pred.select(
-        *[F.col(f.name) for f in FEATURES.fields],
-        raw.alias("raw_prediction"),
-        F.bround(raw * raw, 0).alias("prediction"),
-    )
-
-
 def model_family(model: StoreDayModel) -> str:
     return type(model.stages[-1]).__name__
 

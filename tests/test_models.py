@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from shelfcast.config import BASELINE_FOREST, BOOSTED_SEARCH_SPACE, SearchConfig
 from shelfcast.models import recipe as R
 from shelfcast.models.training import (
     FoldSearch,
+    StoreDayModel,
     boosted_regressor,
     draw_settings,
     forest_regressor,
@@ -55,57 +55,91 @@ def test_fill_of_column_without_values_is_null(spark):
     assert main["lag7"].fill_number is None
 
 
-def test_encoding_hand_case(spark):
-    train = spark.createDataFrame([("b",), ("a",), ("b",)], "StoreType string")
-    vocab_rows = train.select("StoreType").distinct().collect()
-    vocab = sorted(r[0] for r in vocab_rows)
-    assert vocab == ["a", "b"]
-    fills = [R.Fill(c, "constant", fill_number=0.0) for c in R.AMOUNT_COLUMNS]
-    fills += [R.Fill(c, "constant", fill_text="None") for c in R.ONE_HOT_COLUMNS]
-    fills += [R.Fill(c, "most_frequent", fill_number=0.0) for c in R.LAG_COLUMNS]
-    full_vocab = {"PromoInterval": ["a", "b"], "StateHoliday": [], "StoreType": ["a", "b"], "Assortment": []}
-    stmt = R.encoding_statement(fills, full_vocab)
-    apply = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "v string")
-    frame = apply.select(
-        *[F.lit(None).cast("double").alias(c) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS],
-        F.col("v").alias("PromoInterval"), F.lit(None).cast("string").alias("StateHoliday"),
-        F.col("v").alias("StoreType"), F.lit(None).cast("string").alias("Assortment"),
-        *[F.lit(1).alias(c) for c in R.PASSTHROUGH_COLUMNS], F.col("v").alias("_v"),
+def _category_rows(spark, values):
+    """Made-up rows whose category columns hold ``values``; numbers are 1."""
+    frame = spark.createDataFrame([(v,) for v in values], "v string")
+    return frame.select(
+        "v", *[F.lit(1.0).alias(c) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS + R.PASSTHROUGH_COLUMNS],
+        *[F.col("v").alias(c) for c in R.ONE_HOT_COLUMNS + R.ORDINAL_COLUMNS],
     )
-    out = {r["_v"]: r for r in SQLTransformer(statement=stmt).transform(frame).collect()}
-    assert [out["a"]["oh_PromoInterval_0"], out["a"]["oh_PromoInterval_1"]] == [1.0, 0.0]
-    assert [out["b"]["oh_PromoInterval_0"], out["b"]["oh_PromoInterval_1"]] == [0.0, 1.0]
-    assert [out["z"]["oh_PromoInterval_0"], out["z"]["oh_PromoInterval_1"]] == [0.0, 0.0]
-    assert (out["a"]["ord_StoreType"], out["b"]["ord_StoreType"], out["z"]["ord_StoreType"]) == (0.0, 1.0, -1.0)
-    assert out[None]["ord_StoreType"] == -1.0
-
-
-def test_encoding_escapes_quotes(spark):
-    # A made-up category with quote and backslash characters.
-    odd = "it's \\ odd"
-    fills = [R.Fill(c, "constant", fill_number=0.0) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS]
-    fills += [R.Fill(c, "constant", fill_text="None") for c in R.ONE_HOT_COLUMNS]
-    vocab = {"PromoInterval": [odd], "StateHoliday": [], "StoreType": [odd], "Assortment": []}
-    frame = spark.createDataFrame([(odd,)], "v string").select(
-        *[F.lit(None).cast("double").alias(c) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS],
-        F.col("v").alias("PromoInterval"), F.lit(None).cast("string").alias("StateHoliday"),
-        F.col("v").alias("StoreType"), F.lit(None).cast("string").alias("Assortment"),
-        *[F.lit(1).alias(c) for c in R.PASSTHROUGH_COLUMNS],
-    )
-    r = SQLTransformer(statement=R.encoding_statement(fills, vocab)).transform(frame).first()
-    assert r["oh_PromoInterval_0"] == 1.0 and r["ord_StoreType"] == 0.0
 
 
-def test_model_inputs_leave_out_differences_unless_asked():
-    vocab = {"PromoInterval": ["x"], "StateHoliday": [], "StoreType": ["a"], "Assortment": []}
-    fills = [R.Fill(c, "constant", fill_number=0.0) for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS]
-    fills += [R.Fill(c, "constant", fill_text="None") for c in R.ONE_HOT_COLUMNS]
-    default = R.preprocessing_stages(fills, vocab)[1].getInputCols()
-    leaky = R.preprocessing_stages(fills, vocab, include_differences=True)[1].getInputCols()
+ODD = "it's \\ odd"
+
+
+def test_categories_take_their_place_in_the_vector(spark):
+    encoder = R.fit_encoder(_category_rows(spark, ["b", "a", "b", None, ODD]))
+    # a null is the category None in one-hot columns; capitals come first
+    assert encoder.slots == {"PromoInterval": 4, "StateHoliday": 4}
+    slots = {"None": 0, "a": 1, "b": 2, ODD: 3}
+    out = {r.v: r.features.toArray().tolist() for r in encoder.vectors(_category_rows(spark, ["a", "b", ODD, "unseen", None])).collect()}
+    for value, vector in out.items():
+        one_hot = [float(k == slots.get(value or "None")) for k in range(4)]
+        assert vector[4:8] == vector[8:12] == one_hot
+        assert vector[12] == vector[13] == {"a": 0.0, "b": 1.0, ODD: 2.0}.get(value, -1.0)
+    assert encoder.first_sales_input() == 14
+
+
+def test_saved_encoder_gives_the_same_vectors(spark, tmp_path):
+    rows = _category_rows(spark, ["b", "a", None, ODD])
+    encoder = R.fit_encoder(rows, "alternative")
+    encoder.save(str(tmp_path / "encoder"))
+    loaded = R.Encoder.load(spark, str(tmp_path / "encoder"))
+    assert loaded.fills == encoder.fills
+    assert sorted(loaded.vectors(rows).select("v", "features").collect(), key=str) == sorted(encoder.vectors(rows).select("v", "features").collect(), key=str)
+
+
+def test_encoder_of_columns_without_values(spark):
+    encoder = R.fit_encoder(_category_rows(spark, [None, None]), "alternative")
+    assert [r.features.toArray()[4:8].tolist() for r in encoder.vectors(_category_rows(spark, ["a"])).collect()] == [[0.0, 0.0, -1.0, -1.0]]
+
+
+def test_model_inputs_leave_out_differences_unless_asked(spark):
+    encoder = R.fit_encoder(_category_rows(spark, ["a"]))
+    default, leaky = (encoder.vector_stages(asked)[1].getInputCols() for asked in (False, True))
     assert "f_diff1" not in default and "f_diff7" not in default and "f_lag1" in default
     assert "f_diff1" in leaky and "f_diff7" in leaky
 
 
+def test_vectors_of_the_feature_rows(spark, small_dir):
+    from shelfcast.plans import modeling
+
+    rows = modeling.encode_feature_vectors(spark, small_dir)
+    sizes = {len(r.features) for r in rows.collect()}
+    categories = modeling.fit_category_encodings(spark, small_dir).where("encoding = 'one_hot'").count()
+    assert sizes == {4 + categories + 2 + 4 + len(R.PASSTHROUGH_COLUMNS) + 1}
+
+
+def test_alternative_encoding_matches_its_fills_and_categories(spark, odd_dir):
+    from shelfcast.plans import history, modeling
+
+    features = history.split_features(spark, odd_dir)[0].toPandas()
+    fills = modeling.fit_alternative_imputation_values(spark, odd_dir).toPandas().set_index("column_name")
+    out = modeling.encode_with_alternative_recipe(spark, odd_dir).toPandas().set_index(["Store", "Date"])
+    assert len(out) == len(features) and out.index.is_unique
+    features = features.set_index(["Store", "Date"]).loc[out.index]
+    train = features[features.split == "train"]
+    for c in R.AMOUNT_COLUMNS + R.LAG_COLUMNS:
+        fill = fills.fill_number[c]
+        assert (out[c] == features[c].astype(float).fillna(0.0 if fill != fill else fill)).all()
+    for c in R.ONE_HOT_COLUMNS + R.ORDINAL_COLUMNS:
+        places = {v: i for i, v in enumerate(sorted(train[c].dropna().unique()))}
+        want = features[c].fillna(fills.fill_text[c]).map(places)
+        name, unknown = (f"{c}_slot", -2) if c in R.ONE_HOT_COLUMNS else (f"{c}_code", -1)
+        assert (out[name].fillna(-2) == want.fillna(unknown)).all()
+
+
+def test_fixed_forest_is_better_than_the_mean(spark, small_dir):
+    from shelfcast.plans import history, modeling
+
+    (row,) = modeling.train_random_forest_baseline(spark, small_dir).collect()
+    split = history.split_features(spark, small_dir)[0].toPandas()
+    test = split[split.split == "test"].label
+    assert row.model == "random_forest" and row.test_rows == len(test)
+    assert abs(row.RMSE**2 - row.MSE) < 0.02 * row.RMSE + 0.01
+    assert row.RMSE < ((test - split[split.split == "train"].label.mean()) ** 2).mean() ** 0.5
+
+
 def test_settings_draw_is_seeded_and_distinct():
     a = draw_settings(BOOSTED_SEARCH_SPACE, 30, 42)
     b = draw_settings(BOOSTED_SEARCH_SPACE, 30, 42)
@@ -198,7 +232,7 @@ def test_saved_model_round_trip(spark, small_dir):
     assert all(math.isfinite(r["raw_prediction"]) for r in a.collect())
     version, model = modeling.latest_model(spark, small_dir)
     assert version == summary["version"]
-    assert isinstance(model, PipelineModel)
+    assert isinstance(model, StoreDayModel)
     m = modeling.evaluate_saved_model(spark, small_dir).first()
     assert m["MSE"] >= 0 and abs(m["RMSE"] ** 2 - m["MSE"]) <= 0.02 * max(1.0, m["RMSE"]) + 0.01
     cmp = modeling.compare_model_to_baselines(spark, small_dir).toPandas()
@@ -246,24 +280,9 @@ def test_stream_scoring_equals_batch_after_restart(spark, small_dir, tmp_path):
         assert abs(r["raw_prediction"] - batch[i]["raw_prediction"]) < 1e-9
 
 
-def test_feature_csv_scores_like_requests(spark, small_dir, tmp_path):
-    from shelfcast.plans import history, modeling
-    from shelfcast.sources.schemas import FEATURES
+def test_named_model_must_exist(spark, small_dir):
+    from shelfcast.plans import modeling
 
-    try:
-        version, _ = modeling.latest_model(spark, small_dir)
-    except FileNotFoundError:
-        test_saved_model_round_trip(spark, small_dir)
-        version, _ = modeling.latest_model(spark, small_dir)
-    feats = history.build_forecast_features(spark, small_dir)
-    # Columns written in reverse order: the reader must bind them by name.
-    cols = [f.name for f in FEATURES.fields][::-1]
-    path = str(tmp_path / "features_csv")
-    feats.select(*cols, "Id").write.option("header", True).csv(path)
-    scored = modeling.score_feature_file(spark, small_dir, path, version)
-    assert scored.count() == feats.count()
-    expected = sorted(r["prediction"] for r in modeling.score_forecast_requests(spark, small_dir).collect())
-    assert sorted(r["prediction"] for r in scored.collect()) == expected
     with pytest.raises(FileNotFoundError):
         modeling.load_model(spark, small_dir, "19990101T000000_000000")
 
@@ -296,10 +315,20 @@ def test_forest_grid_search_ranks_every_setting(spark, small_dir):
 
 def test_forest_forecasts_and_evaluation(spark, small_dir):
     from shelfcast.plans import baselines, forest
+    from shelfcast.plans.history import read_split
     from shelfcast.sources.storage import table_location
 
     out = forest.forecast_sales_with_forest(spark, small_dir).toPandas()
     assert out.Id.is_unique and (out.prediction == (out.raw_prediction**2).round()).all()
+    version, _ = forest.saved_forest(spark, small_dir)
+    labels = read_split(spark, small_dir, version).where("split = 'train'").toPandas().label
+    assert labels.min() - 1e-9 <= out.raw_prediction.min() and out.raw_prediction.max() <= labels.max() + 1e-9
+    path = table_location(spark, small_dir, "forest_forecasts")
+    written = spark.read.option("header", True).csv(f"{path}_csv").toPandas()
+    assert dict(zip(written.Id.astype(int), written.prediction.astype(float))) == dict(zip(out.Id, out.prediction))
+    preview = spark.read.parquet(f"{path}_preview").toPandas()
+    first = out.sort_values("Id").head(20)
+    assert dict(zip(preview.Id, preview.prediction_text)) == {i: f"{p:.1f}" for i, p in zip(first.Id, first.prediction)} and set(preview.total_rows) == {len(out)}
     errors = forest.evaluate_forest_on_holdout(spark, small_dir).toPandas().set_index("forecast")
     naive = baselines.naive_baseline_metrics(spark, small_dir).toPandas().set_index("model")
     assert (errors.loc[naive.index, "MSE"] == naive.MSE).all()
