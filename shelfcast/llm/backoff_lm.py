@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, load, requests, text_blocks
+from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, load, release_shuffles, requests, text_blocks
 from shelfcast.llm.text import Words, chain, mix
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
@@ -130,32 +130,34 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
         p = np.where(seen[0] > 0, discounted(seen[0], 0), single[1]) / single[0]
         for k in range(1, orders):
             _, context = np.unique(tokens.context[k], return_inverse=True)
-            share, alpha = answers_in_order(answered[answered["range"] // ranges == k], "dd")
+            share, alpha = answers_in_order(answered[answered["range"] // ranges == k], "qd")
             p = np.where(seen[k] > 0, discounted(seen[k], k) / share[context], alpha[context] * p)
-        return p, seen[0], first[owned & (count > 0)], count[owned & (count > 0)]
+        return p, seen, first[owned & (count > 0)], count[owned & (count > 0)]
 
     def ask_contexts(batch: pa.RecordBatch, block: int, answered: pd.DataFrame, k: int) -> Iterator[dict]:
         """For each context: the count of what was seen after it, what that loses, and its probability by the lower order."""
         tokens = _Tokens(batch, "text", order)
-        p, _, first, count = evaluate(tokens, answered, k)
+        p, seen, first, count = evaluate(tokens, answered, k)
         n = len(p)
         here = first // n == k if n else first > 0
         at, count = first[here] - k * n, count[here]
         keys, context = np.unique(tokens.context[k], return_inverse=True)
         sums = [np.bincount(context[at], weights=w, minlength=len(keys)) for w in (count, count - discounted(count, k), p[at])]
-        return requests(block, ranges, keys, sums[0].astype(np.int64), *sums[1:])
+        # the backoff weight is only asked where a token was never seen after its context
+        asked = np.bincount(context, weights=seen[k] == 0, minlength=len(keys)) > 0
+        return requests(block, ranges, keys, asked, sums[0].astype(np.int64), *sums[1:])
 
-    def weigh(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
-        """What seen words are divided by after each context, and its backoff weight."""
+    def weigh(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, asked: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
+        """What seen words are divided by after each context, and its backoff weight if asked."""
         seen, lost, lower = (np.bincount(group, weights=x) for x in sums)
         trusted = (seen > 0) & (lost == 0)  # nothing was discounted: one more count is set aside
         share = np.where(seen > 0, seen + trusted, 1)
         alpha = np.where(seen > 0, (lost + trusted) / share / np.maximum(1 - lower, 1e-300), 1)
-        return [share[group], alpha[group]]
+        return [share[group].astype(np.int64), np.where(asked, alpha[group], 0.0)]
 
     def score(batch: pa.RecordBatch, block: int, answered: pd.DataFrame) -> pa.RecordBatch:
         tokens = _Tokens(batch, "text", order)
-        p, seen, *_ = evaluate(tokens, answered, order)
+        p, (seen, *_), *_ = evaluate(tokens, answered, order)
         base = (seen + 0.1) / (n_train + 0.1 * (n_distinct + 1))
         total = lambda x: np.bincount(tokens.doc, weights=x, minlength=len(batch))
         columns = [np.diff(tokens.first), total(seen > 0).astype(np.int64), np.full(len(batch), n_train), total(np.log10(base)), total(np.log10(p))]
@@ -163,8 +165,10 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
 
     answers = counts.where("block >= 0")
     for k in range(1, order):
+        release_shuffles(docs.sparkSession)
         weights = materialize(answer(table.map(lambda *x, k=k: ask_contexts(*x, k), REQUEST, answers), weigh))
         answers = answers.union(weights.withColumn("range", F.col("range") + k * ranges))
+    release_shuffles(docs.sparkSession)
     scores = rows.select("doc_id", "trained_on").schema
     for name, kind in SCORES:
         scores = scores.add(name, kind)

@@ -15,6 +15,7 @@ lost executor costs no recomputation.
 
 from __future__ import annotations
 
+import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -176,6 +177,15 @@ def answer(asked: DataFrame, decide: Callable[..., Iterable[np.ndarray]], summar
     return asked.groupBy("range").applyInPandas(run, REQUEST)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps whose results are checkpointed.
+
+    It does so once their plans are collected as garbage, which on its own may come long after the disk is full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def answers_in_order(answered: pd.DataFrame, kinds: str) -> list[np.ndarray]:
     """A block's answers, for all of its keys in order; ``kinds`` has the type code of each array."""
     parts = [load(body) for body in answered.sort_values("range")["body"]]

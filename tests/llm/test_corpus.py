@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -103,37 +104,49 @@ def test_a_large_group_of_near_copies_is_joined_exactly(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == label
 
 
-def test_backoff_scores_match_a_plain_model_that_adds_up_to_one(spark):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_scores_match_a_plain_model_that_adds_up_to_one(spark, order):
     draw = random.Random(5)
     texts = [(i, " ".join(draw.choice("abcdefghijklmnop"[: 2 + i % 15]) for _ in range(12))) for i in range(60)]
-    texts += [(61, "q"), (62, "r s"), (100, "a b unseen a p"), (101, ""), (102, "q q q")]
-    tokens = {d: ["<s>", *t.split(), "</s>"] for d, t in texts}
-    single, double = Counter(), Counter()
+    texts += [(61, "q"), (62, "r s"), (100, "a b unseen a p"), (101, ""), (102, "q q q"), (103, "a a a b c d b a c a b")]
+    tokens = {d: [*["<s>"] * (order - 1), *t.split(), "</s>"] for d, t in texts}
+    sequences = [Counter() for _ in range(order)]
     for d in (d for d in tokens if d < 100):
-        single.update(tokens[d][1:])
-        double.update(zip(tokens[d], tokens[d][1:]))
-    discounts = [backoff_lm.discounted_counts(np.array([sum(c == r for c in n.values()) for r in range(1, 7)])) for n in (single, double)]
+        for i in range(order - 1, len(tokens[d])):
+            for k in range(order):
+                sequences[k][tuple(tokens[d][i - k : i + 1])] += 1
+    discounts = [backoff_lm.discounted_counts(np.array([sum(c == r for c in n.values()) for r in range(1, 7)])) for n in sequences]
     less = lambda c, k: c if c > 5 else discounts[k][c]
+    single = {w: c for (w,), c in sequences[0].items()}
     total = sum(single.values())
     lost = total - sum(less(c, 0) for c in single.values())
     below = {w: less(c, 0) / total for w, c in single.items()} | {None: lost / total}
 
-    def after(context):
-        seen = {w: c for (h, w), c in double.items() if h == context}
-        if not seen:
+    @cache
+    def after(context: tuple) -> dict:
+        """Probability of each known word, and of any other (None), after a context."""
+        if not context:
             return below
+        lower, k = after(context[1:]), len(context)
+        seen = {s[-1]: c for s, c in sequences[k].items() if s[:-1] == context}
+        if not seen:
+            return lower
         own = sum(seen.values())
-        left = own - sum(less(c, 1) for c in seen.values())
+        left = own - sum(less(c, k) for c in seen.values())
         own, left = (own, left) if left else (own + 1, 1)
-        alpha = left / own / (1 - sum(below[w] for w in seen))
-        return {w: less(seen[w], 1) / own if w in seen else alpha * p for w, p in below.items()}
+        alpha = left / own / (1 - sum(lower[w] for w in seen))
+        return {w: less(seen[w], k) / own if w in seen else alpha * p for w, p in lower.items()}
 
-    model = {h: after(h) for h in {"<s>", "unseen", *single}}
-    assert all(abs(sum(p.values()) - 1) < 1e-9 for p in model.values())
-    scores = backoff_lm.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 100)
+    scores = backoff_lm.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 100, order=order)
     for r in scores.collect():
-        pairs = zip(tokens[r.doc_id], tokens[r.doc_id][1:])
-        assert math.isclose(r.score, sum(math.log10(model[h][w if w in single else None]) for h, w in pairs), rel_tol=1e-9)
+        words = tokens[r.doc_id]
+        models = [after(tuple(words[i - order + 1 : i])) for i in range(order - 1, len(words))]
+        assert all(abs(sum(m.values()) - 1) < 1e-9 for m in models)
+        words = words[order - 1 :]
+        assert math.isclose(r.score, sum(math.log10(m[w if w in single else None]) for m, w in zip(models, words)), rel_tol=1e-9)
+        base = sum(math.log10((single.get(w, 0) + 0.1) / (total + 0.1 * (len(single) + 1))) for w in words)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in single for w in words), total)
 
 
 def test_document_likelihood_sees_two_words_of_context(spark, tmp_path):
