@@ -26,12 +26,6 @@ def _null_if_nan(c: Column, dtype: T.DataType) -> Column:
         return F.nanvl(c, F.lit(None).cast(dtype))
     return c
 
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of the numeric columns, in table order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-
-
 QUARTILES = [0.25, 0.5, 0.75]
 
 

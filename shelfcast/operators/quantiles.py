@@ -107,6 +107,8 @@ def _narrow(spark, long: DataFrame, targets: list[_Target], group_type: str) ->
             j0 = min(GRID - 1, max(0, math.floor((p0 - below) * GRID / rows_in)))
             j1 = min(GRID - 1, max(0, math.floor((p1 - below) * GRID / rows_in)))
             t.lo, t.hi = cuts[max(j0 - 1, 0)], cuts[min(j1 + 2, GRID)]
+    if any(not t.done for t in targets):
+        raise RuntimeError(f"quantiles are not narrowed down after {MAX_ROUNDS} rounds")
 
 
 def _read_off(spark, long: DataFrame, targets: list[_Target], group_type: str) -> list[float]:

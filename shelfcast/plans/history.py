@@ -17,7 +17,7 @@ from shelfcast.operators.cleaning import clean_history, cleaning_audit
 from shelfcast.operators.features import TRAINING_FEATURE_COLUMNS, join_stores, request_features
 from shelfcast.operators.splits import Holdout, expanding_folds, fold_bounds_table, holdout_cutoff, label_split
 from shelfcast.plans.common import feature_rows, settled
-from shelfcast.sources.storage import RunStore, materialize, new_version, runs_location, table_location
+from shelfcast.sources.storage import COMPLETE_MARKER, RunStore, materialize, new_version, runs_location, table_location
 from shelfcast.sources.tables import read_requests, read_stores
 
 SPLIT_COLUMNS = TRAINING_FEATURE_COLUMNS + ["label", "split"]
@@ -92,11 +92,20 @@ def save_split(spark: SparkSession, data_dir: str, version: str | None = None,
     return version, cut
 
 
-def read_split(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+def written_split(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+    """The split of a run that may still be in the making."""
     store = RunStore(spark, runs_location(spark, data_dir))
     return spark.read.parquet(store.path(version, "split")).select(*SPLIT_COLUMNS)
 
 
+def read_split(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+    """The split of a complete run; raises if the run is missing or was never finished."""
+    store = RunStore(spark, runs_location(spark, data_dir))
+    if not store.fs.exists(store.path(version, COMPLETE_MARKER)):
+        raise FileNotFoundError(f"no complete saved run {version!r} under {store.root}")
+    return written_split(spark, data_dir, version)
+
+
 def save_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the labelled split as a new complete version and return its keys and labels."""
     store = RunStore(spark, runs_location(spark, data_dir))

@@ -27,7 +27,7 @@ from shelfcast.models.training import (
 from shelfcast.operators.metrics import forecast_errors
 from shelfcast.operators.splits import Holdout, expanding_folds
 from shelfcast.plans.baselines import naive_forecasts
-from shelfcast.plans.history import FEATURES_SQL, build_forecast_features, read_split, save_split, split_features
+from shelfcast.plans.history import FEATURES_SQL, build_forecast_features, read_split, save_split, split_features, written_split
 from shelfcast.sources.storage import RunStore, dataset_root, new_version, runs_location, table_location
 
 
@@ -138,7 +138,7 @@ def train_tuned_boosted_model(spark: SparkSession, data_dir: str, config: Search
     store = RunStore(spark, runs_location(spark, data_dir))
     version = new_version()
     version, cut = save_split(spark, data_dir, version)
-    split = read_split(spark, data_dir, version)
+    split = written_split(spark, data_dir, version)
     train = split.filter(F.col("split") == "train")
     result, settings, folds = _boosted_search(spark, data_dir, train, cut, config)
     model = fit_model(train, boosted_regressor(result.best, config.seed))
@@ -170,7 +170,7 @@ def grid_search_random_forest(spark: SparkSession, data_dir: str, grid: dict = F
     store = RunStore(spark, runs_location(spark, data_dir))
     version = new_version()
     version, cut = save_split(spark, data_dir, version)
-    split = read_split(spark, data_dir, version)
+    split = written_split(spark, data_dir, version)
     train = split.filter(F.col("split") == "train")
     folds = expanding_folds(train, 3)
     settings = full_grid(grid)

@@ -534,22 +534,14 @@ WHERE n >= 2 AND store_std > 0 AND abs(spc - store_mean) > 3 * store_std
 def missing_data_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every store and observed date: 0 sales present, 1 sales null, null no row.
 
-    The store-by-date grid is built per store by exploding the calendar span
-    and keeping the observed dates (an equi-join with the distinct dates, at
-    most one row per day), then the facts are left-joined on (Store, Date).
-    The output size is stores times dates by definition.
+    Every store gets the list of observed dates (at most one per calendar day), so a
+    mistyped early date adds one column and not the days up to it. The facts are then
+    left-joined on (Store, Date). The output size is stores times dates by definition.
     """
-    # P feeds the store list, the date list, the span and the facts: compute it once.
+    # P feeds the store list, the date list and the facts: compute it once.
     p = materialize(store_joined(spark, data_dir, columns=["Sales"]).select("Store", "Date", "Sales"))
-    dates = p.select("Date").distinct()
-    span = p.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    stores = p.select("Store").distinct()
-    bounds = span.first()
-    if bounds is None or bounds["lo"] is None:
-        return p.select("Store", "Date", F.lit(None).cast("int").alias("missing")).limit(0)
-    grid = stores.select(
-        "Store", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("Date")
-    ).join(dates, on="Date", how="left_semi")
+    dates = F.broadcast(p.agg(F.collect_set("Date").alias("dates")))
+    grid = p.select("Store").distinct().join(dates).select("Store", F.explode("dates").alias("Date"))
     facts = p.select("Store", "Date", F.when(F.col("Sales").isNull(), 1).otherwise(0).alias("missing"))
     return grid.join(facts, on=["Store", "Date"], how="left").select(
         "Store", "Date", F.col("missing").cast("int")

@@ -188,32 +188,41 @@ def store_state_updates(feed: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: list[str], staging: str) -> None:
+def _upsert_by_key(
+    spark: SparkSession, updates: DataFrame, path: str, key: list[str], staging: str, part: str | None = None
+) -> None:
     """Replace the rows of ``path`` whose key appears in ``updates`` (updates are final values).
 
+    With ``part``, a date column that the key determines, the table is partitioned by it and only
+    the days in ``updates`` are read and written again.
+
     The micro-batch is first written to a staging folder, so the merge reads
-    plain files; the merged table is staged too before it replaces ``path``.
-    A staged table left by a replacement that failed part-way is applied
+    plain files; the merged rows are staged too before they replace those of ``path``.
+    Staged rows left by a replacement that failed part-way are applied
     again first, so a replayed micro-batch never merges against a
     half-written table.
     """
     fs = FileSystem(spark)
     upd_path, merged_path = f"{staging}/updates", f"{staging}/merged"
+
+    def replace(rows: DataFrame) -> None:
+        out = rows.write.mode("overwrite")
+        (out.option("partitionOverwriteMode", "dynamic").partitionBy(part) if part else out).parquet(path)
+
     if fs.exists(f"{merged_path}/{COMPLETE_MARKER}"):
-        spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
+        replace(spark.read.parquet(merged_path))
     updates.write.mode("overwrite").parquet(upd_path)
-    upd = spark.read.parquet(upd_path)
+    merged = upd = spark.read.parquet(upd_path)
     if fs.has_data(path):
         table = spark.read.parquet(path)
+        if part:
+            table = table.filter(F.col(part).isin([r[0] for r in upd.select(part).distinct().collect()]))
         keys = upd.select(*(F.col(c).alias(f"_{c}") for c in key))
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-        kept = table.join(keys, same, "left_anti")
-        merged = kept.unionByName(upd)
-    else:
-        merged = upd
-    merged.write.mode("overwrite").parquet(merged_path)
+        merged = table.join(keys, same, "left_anti").unionByName(upd)
+    (merged.repartition(part) if part else merged).write.mode("overwrite").parquet(merged_path)
     fs.write_text(f"{merged_path}/{COMPLETE_MARKER}", "")
-    spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
+    replace(spark.read.parquet(merged_path))
     fs.delete(staging)
 
 
@@ -280,7 +289,8 @@ def start_arrival_count_stream(
     staging = f"{checkpoint.rstrip('/')}_staging"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(spark, batch.select(*ARRIVAL_COLUMNS), table, ["hour_start", "Store"], staging)
+        counts = batch.select(*ARRIVAL_COLUMNS, F.to_date("hour_start").alias("day"))
+        _upsert_by_key(spark, counts, table, ["hour_start", "Store"], staging, part="day")
 
     return (
         arrival_count_updates(read_feed_stream(spark, source, files_per_batch))
@@ -294,7 +304,7 @@ def start_arrival_count_stream(
 
 def stream_feed_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly arrival counts of the feed, revised when late rows arrive."""
-    root = stream_root(spark, data_dir, "arrivals_by_store")
+    root = stream_root(spark, data_dir, "arrivals_by_day")
     _run(start_arrival_count_stream(spark, table_path(data_dir, "daily_reports"), f"{root}/hourly", f"{root}/checkpoint"))
     return read_arrival_counts(spark, f"{root}/hourly")
 
