@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, load, release_shuffles, requests, text_blocks
+from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, finished_shuffles_removed, load, requests, text_blocks
 from shelfcast.llm.text import Words, chain, mix
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
@@ -93,7 +93,11 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
     A null or empty text is one end token. With no training rows, every token is unknown
     and has probability one under the model's single class of unknown words. Other columns are ignored.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("trained_on"))
+    with finished_shuffles_removed(docs.sparkSession):
+        return _scores(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("trained_on")), order)
+
+
+def _scores(rows: DataFrame, order: int) -> DataFrame:
     table = text_blocks(rows, "text", "doc_id", BLOCK_BYTES)
     ranges = table.ranges
 
@@ -165,10 +169,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, text: str = "tex
 
     answers = counts.where("block >= 0")
     for k in range(1, order):
-        release_shuffles(docs.sparkSession)
         weights = materialize(answer(table.map(lambda *x, k=k: ask_contexts(*x, k), REQUEST, answers), weigh))
         answers = answers.union(weights.withColumn("range", F.col("range") + k * ranges))
-    release_shuffles(docs.sparkSession)
     scores = rows.select("doc_id", "trained_on").schema
     for name, kind in SCORES:
         scores = scores.add(name, kind)

@@ -15,10 +15,10 @@ lost executor costs no recomputation.
 
 from __future__ import annotations
 
-import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -177,13 +177,16 @@ def answer(asked: DataFrame, decide: Callable[..., Iterable[np.ndarray]], summar
     return asked.groupBy("range").applyInPandas(run, REQUEST)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps whose results are checkpointed.
-
-    It does so once their plans are collected as garbage, which on its own may come long after the disk is full.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each step at its end, for steps whose results are checkpointed."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def answers_in_order(answered: pd.DataFrame, kinds: str) -> list[np.ndarray]:
