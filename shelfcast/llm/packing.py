@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.text import IS_WORD, slices, span_hashes, text_buffer
 from shelfcast.sources.tables import table_path
 
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
 #: Distinct words whose ids a worker keeps between batches; beyond them it starts anew.
 KNOWN_WORDS = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

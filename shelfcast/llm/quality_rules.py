@@ -43,6 +43,8 @@ SHARES = {
     "repeated_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
 }
+#: Text that a task counts at once; each byte takes some dozens while it does.
+BATCH_BYTES = 1 << 20
 #: Cutoffs are tested at every twentieth.
 STEPS = 20
 #: A cutoff is worth it if it rejects this many bad documents for each good one.
@@ -98,7 +100,7 @@ def with_text_counts(docs: DataFrame, text: str = "text", drop_text: bool = Fals
     kept = [c for c in docs.columns if not (drop_text and c == text)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, BATCH_BYTES):
             counts = [pa.array(x.astype(np.int64)) for x in _counts(batch[text])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *counts], names=[*kept, *COUNTS])
 
