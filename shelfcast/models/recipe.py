@@ -170,7 +170,7 @@ class Encoder:
         numbers = {f"f_{c}": self.filled(c) for c in AMOUNT_COLUMNS + LAG_COLUMNS}
         numbers |= {f"ord_{c}": F.coalesce(F.col(f"{c}_position"), F.lit(-1)).cast("double") for c in ORDINAL_COLUMNS}
         # the number after the last slot sets none
-        numbers |= {f"slot_{c}": F.coalesce(F.col(f"{c}_position"), F.lit(self.slots[c])).cast("double") for c in ONE_HOT_COLUMNS}
+        numbers |= {f"slot_{c}": F.coalesce(F.col(f"{c}_position"), F.lit(max(self.slots[c], 1))).cast("double") for c in ONE_HOT_COLUMNS}
         numbers |= {f"p_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in PASSTHROUGH_COLUMNS}
         numbers["competition_open_missing"] = F.col("competition_open").isNull().cast("double")
         return self.with_positions(rows).withColumns(numbers).drop(*(f"{c}_position" for c in ONE_HOT_COLUMNS + ORDINAL_COLUMNS))
