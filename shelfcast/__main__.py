@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shelfcast.plans import baselines, curation, history, modeling, profiles, quality
+from shelfcast.plans import baselines, curation, drift, feature_files, forest, history, modeling, profiles, quality, scenarios
 from shelfcast.streaming import feed, scoring
 
 JOBS = {
@@ -51,6 +51,16 @@ JOBS = {
         modeling.compare_model_to_baselines,
         modeling.score_forecast_requests,
         modeling.preview_forecast_scores,
+        modeling.encode_with_alternative_recipe,
+        forest.forecast_sales_with_forest,
+        forest.evaluate_forest_on_holdout,
+        scenarios.forecast_day_by_day,
+        scenarios.forecast_promotion_gain,
+        scenarios.rank_forecast_inputs,
+        scenarios.backtest_six_week_forecast,
+        feature_files.score_feature_file_with_forest,
+        drift.request_feature_drift,
+        drift.explain_sales_slump,
         quality.table_overview,
         quality.duplicate_row_counts,
         quality.data_quality_report,
