@@ -77,6 +77,12 @@ class _Tokens:
                 self.context.append(chain(before, self.context[-1]))
             self.sequence.append(chain(self.context[k], token) & ~_ORDER_BITS | np.uint64(k))
 
+    def before(self, values: np.ndarray, first: np.ndarray | bool) -> np.ndarray:
+        """For each token the value of the token before it; ``first`` for the first of a document."""
+        out = np.roll(values, 1)
+        out[self.first[:-1]] = first
+        return out
+
 
 def total_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
     """Each sequence's count, and the one block that adds it to the sums of its context."""
@@ -107,15 +113,20 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
         # distinct sequences, and how often they stand in training rows
         keys, which = np.unique(np.concatenate(tokens.sequence), return_inverse=True)
         times = np.bincount(which, weights=np.tile(learnt, order), minlength=len(keys)).astype(np.uint32)
-        return requests(block, ranges, keys, times)
+        tested = np.bincount(which, weights=np.tile(~learnt, order), minlength=len(keys)) > 0
+        return requests(block, ranges, keys, times, tested)
+
+    def total(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray, tested: np.ndarray) -> list[np.ndarray]:
+        """Each sequence's count, its owner, and whether it stands in any text that isn't learnt from."""
+        return [*total_counts(keys, group, blocks, times), np.bincount(group, weights=tested)[group] > 0]
 
-    def count_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray) -> np.ndarray:
+    def count_counts(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, times: np.ndarray, tested: np.ndarray) -> np.ndarray:
         """For each order: sequences seen 1 to 6 times, distinct ones, and all."""
         total = np.bincount(group, weights=times).astype(np.int64)
         level = (keys[np.diff(group, prepend=-1) > 0] & _ORDER_BITS).astype(np.int64)
         return np.concatenate([_profile(total[level == k]) for k in range(order)])
 
-    counts = materialize(answer(table.map(ask_counts, REQUEST), total_counts, count_counts))
+    counts = materialize(answer(table.map(ask_counts, REQUEST), total, count_counts))
     found = [load(r.body)[0] for r in counts.where("block = -1").select("body").toLocalIterator()]
     totals = reduce(np.add, found, np.zeros(order * (TRUSTED + 3), dtype=np.int64)).reshape(order, -1)
     discounts = [discounted_counts(row[: TRUSTED + 1]) for row in totals]
@@ -126,42 +137,60 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
     def discounted(count: np.ndarray, level: int) -> np.ndarray:
         return np.where(count > TRUSTED, count, discounts[level][np.minimum(count, TRUSTED)])
 
-    def evaluate(tokens: _Tokens, answered: pd.DataFrame, orders: int) -> tuple[np.ndarray, ...]:
-        """Each token's probability by the model of up to ``orders`` tokens, with all sequences, their counts and owners."""
-        keys, first, which = np.unique(np.concatenate(tokens.sequence), return_index=True, return_inverse=True)
-        count, owned = answers_in_order(answered[answered["range"] < ranges], "q?")
-        seen = count[which].reshape(order, -1)
+    def read_counts(tokens: _Tokens, answered: pd.DataFrame) -> list[np.ndarray]:
+        """By order and token: the sequence's count, whether it adds to its context's sums here, and whether it is tested."""
+        _, first, which = np.unique(np.concatenate(tokens.sequence), return_index=True, return_inverse=True)
+        count, owned, tested = answers_in_order(answered[answered["range"] < ranges], "q??")
+        adds = np.zeros(len(which), dtype=bool)
+        adds[first[owned & (count > 0)]] = True
+        return [x.reshape(order, -1) for x in (count[which], adds, tested[which])]
+
+    def contexts(tokens: _Tokens, seen: np.ndarray, adds: np.ndarray, tested: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Each token's context: its count, whether it is tested, and whether this token needs or adds to its sums.
+
+        A context is itself a counted sequence, the one that ends before the token. Its sums matter in two
+        cases only: it is so frequent that all counts after it may be trusted, or a tested text has it.
+        """
+        count = tokens.before(seen[k - 1], seen[0][tokens.first[1:] - 1])  # texts begin as often as they end
+        tests = tokens.before(tested[k - 1], True)
+        return count, tests, (count > TRUSTED) | tests & (count > 0) & ((seen[k] == 0) | adds[k])
+
+    def evaluate(tokens: _Tokens, answered: pd.DataFrame, known: list[np.ndarray], orders: int) -> np.ndarray:
+        """Each token's probability by the model of up to ``orders`` tokens."""
+        seen = known[0]
         p = np.where(seen[0] > 0, discounted(seen[0], 0), single[1]) / single[0]
         for k in range(1, orders):
-            _, context = np.unique(tokens.context[k], return_inverse=True)
-            share, alpha = answers_in_order(answered[answered["range"] // ranges == k], "qd")
-            p = np.where(seen[k] > 0, discounted(seen[k], k) / share[context], alpha[context] * p)
-        return p, seen, first[owned & (count > 0)], count[owned & (count > 0)]
+            share, _, used = contexts(tokens, *known, k)
+            _, context = np.unique(tokens.context[k][used], return_inverse=True)
+            trusted, weight = answers_in_order(answered[answered["range"] // ranges == k], "?d")
+            left = np.ones(len(p))
+            left[used] = weight[context]
+            share[used] += trusted[context]
+            p = np.where(seen[k] > 0, discounted(seen[k], k), left * p) / np.maximum(share, 1)
+        return p
 
     def ask_contexts(batch: pa.RecordBatch, block: int, answered: pd.DataFrame, k: int) -> Iterator[dict]:
-        """For each context: the count of what was seen after it, what that loses, and its probability by the lower order."""
+        """For each context: what the counts after it lose, and the probability of what was seen by the lower order."""
         tokens = _Tokens(batch, "text", order)
-        p, seen, first, count = evaluate(tokens, answered, k)
-        n = len(p)
-        here = first // n == k if n else first > 0
-        at, count = first[here] - k * n, count[here]
-        keys, context = np.unique(tokens.context[k], return_inverse=True)
-        sums = [np.bincount(context[at], weights=w, minlength=len(keys)) for w in (count, count - discounted(count, k), p[at])]
+        seen, adds, _ = known = read_counts(tokens, answered)
+        p = evaluate(tokens, answered, known, k)
+        _, tests, used = contexts(tokens, *known, k)
+        keys, context = np.unique(tokens.context[k][used], return_inverse=True)
+        count, adds = seen[k][used], adds[k][used]
+        per_context = lambda x: np.bincount(context, weights=x, minlength=len(keys))
         # the backoff weight is only asked where a token was never seen after its context
-        asked = np.bincount(context, weights=seen[k] == 0, minlength=len(keys)) > 0
-        return requests(block, ranges, keys, asked, sums[0].astype(np.int64), *sums[1:])
+        return requests(block, ranges, keys, per_context(count == 0) > 0, per_context(adds * (count - discounted(count, k))), per_context(adds * tests[used] * p[used]))
 
     def weigh(keys: np.ndarray, group: np.ndarray, blocks: np.ndarray, asked: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
-        """What seen words are divided by after each context, and its backoff weight if asked."""
-        seen, lost, lower = (np.bincount(group, weights=x) for x in sums)
-        trusted = (seen > 0) & (lost == 0)  # nothing was discounted: one more count is set aside
-        share = np.where(seen > 0, seen + trusted, 1)
-        alpha = np.where(seen > 0, (lost + trusted) / share / np.maximum(1 - lower, 1e-300), 1)
-        return [share[group].astype(np.int64), np.where(asked, alpha[group], 0.0)]
+        """Whether nothing was discounted after each context, and if asked its backoff weight times its count."""
+        lost, lower = (np.bincount(group, weights=x) for x in sums)
+        trusted = lost == 0  # one more count is set aside
+        return [trusted[group], np.where(asked, ((lost + trusted) / np.maximum(1 - lower, 1e-300))[group], 0.0)]
 
     def score(batch: pa.RecordBatch, block: int, answered: pd.DataFrame) -> pa.RecordBatch:
         tokens = _Tokens(batch, "text", order)
-        p, (seen, *_), *_ = evaluate(tokens, answered, order)
+        seen, *_ = known = read_counts(tokens, answered)
+        p, seen = evaluate(tokens, answered, known, order), seen[0]
         base = (seen + 0.1) / (n_train + 0.1 * (n_distinct + 1))
         total = lambda x: np.bincount(tokens.doc, weights=x, minlength=len(batch))
         columns = [np.diff(tokens.first), total(seen > 0).astype(np.int64), np.full(len(batch), n_train), total(np.log10(base)), total(np.log10(p))]
