@@ -35,6 +35,8 @@ from shelfcast.llm.text import slices
 from shelfcast.sources.storage import FileSystem, warehouse_root
 
 REQUEST = "block long, range int, body binary"
+#: So many entries are put in order at once.
+PART_ENTRIES = 1 << 20
 
 
 def dump(*arrays: np.ndarray) -> bytes:
@@ -147,31 +149,41 @@ def requests(block: int, ranges: int, keys: np.ndarray, *arrays: np.ndarray) ->
 def answer(asked: DataFrame, decide: Callable[..., Iterable[np.ndarray]], summary: Callable[..., np.ndarray] | None = None) -> DataFrame:
     """Bring the keys of each range together and answer every block.
 
-    ``decide(keys, group, blocks, *arrays)`` sees the entries of a range in key order:
+    ``decide(keys, group, blocks, *arrays)`` sees entries in key order, all those of a key at once:
     the keys, numbers of the groups of equal keys, the blocks and their values. It
     returns arrays with an entry for each; each block gets its own back in the order
-    of its keys. ``summary``, if given, makes an array of integers for the range from
-    the same arguments; it is returned in a row of block -1.
+    of its keys. ``summary``, if given, makes an array of integers from the same
+    arguments; these arrays are returned in rows of block -1, to be added up.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", ignore_index=True)
         loaded = [load_sorted(body) for body in rows["body"]]
-        sizes = [len(x[0]) for x in loaded]
-        keys, *arrays = (np.concatenate(x) for x in zip(*loaded))
-        order = np.argsort(keys, kind="stable")  # sorted runs, so this merges them
-        keys, blocks = keys[order], np.repeat(rows["block"].to_numpy(), sizes)[order]
-        group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
-        arrays = [a[order] for a in arrays]
-        back = []
-        for a in decide(keys, group, blocks, *arrays):
-            out = np.empty_like(a)
-            out[order] = a
-            back.append(out)
-        ends = np.cumsum(sizes)
-        out = [(b, k, dump(*(a[e - n : e] for a in back))) for b, k, n, e in zip(rows["block"], rows["range"], sizes, ends)]
-        if summary:
-            out.append((-1, rows["range"][0], dump(summary(keys, group, blocks, *arrays))))
+        names, key_range = rows["block"].to_numpy(), rows["range"][0]
+        back, out = [[] for _ in loaded], []
+        # a part of the range's keys at a time: the working arrays take several times the room of the entries
+        low, high = min(int(x[0][0]) for x in loaded), max(int(x[0][-1]) for x in loaded)
+        parts = sum(len(x[0]) for x in loaded) // PART_ENTRIES + 1
+        edges = np.array([low + (high - low) * i // parts for i in range(1, parts)], dtype=np.uint64)
+        cuts = np.array([[0, *np.searchsorted(x[0], edges), len(x[0])] for x in loaded])
+        for start, end in zip(cuts.T, cuts.T[1:]):
+            sizes = end - start
+            if not sizes.any():
+                continue
+            keys, *arrays = (np.concatenate(x) for x in zip(*([a[i:j] for a in x] for x, i, j in zip(loaded, start, end))))
+            order = np.argsort(keys, kind="stable")  # sorted runs, so this merges them
+            keys, blocks = keys[order], np.repeat(names, sizes)[order]
+            group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+            arrays = [a[order] for a in arrays]
+            decided = []
+            for a in decide(keys, group, blocks, *arrays):
+                decided.append(np.empty_like(a))
+                decided[-1][order] = a
+            for own, n, e in zip(back, sizes, np.cumsum(sizes)):
+                own.append([a[e - n : e] for a in decided])
+            if summary:
+                out.append((-1, key_range, dump(summary(keys, group, blocks, *arrays))))
+        out += [(b, key_range, dump(*map(np.concatenate, zip(*own)))) for b, own in zip(names, back)]
         return pd.DataFrame(out, columns=["block", "range", "body"])
 
     return asked.groupBy("range").applyInPandas(run, REQUEST)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import backoff_lm, embedding_dedup, license_scan, minhash_dedup, packing, quality_rules, sharding, source_mix, substring_dedup, url_examples, url_filter
+from shelfcast.llm import backoff_lm, blocks, embedding_dedup, license_scan, minhash_dedup, packing, quality_rules, sharding, source_mix, substring_dedup, url_examples, url_filter
 from shelfcast.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_words long, slot string"
@@ -157,6 +157,23 @@ def test_document_likelihood_sees_two_words_of_context(spark, tmp_path):
     assert score[held_out[0]] > score[held_out[1]] + 1
 
 
+def test_answers_are_alike_in_parts_of_a_range(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    asked = {b: np.unique(draw.integers(0, 3000, 900).astype(np.uint64) << np.uint64(50)) for b in range(5)}
+    rows = spark.createDataFrame([r for b, keys in asked.items() for r in blocks.requests(b, 3, keys, np.full(len(keys), b))], blocks.REQUEST)
+    sums = lambda keys, group, of, values: [np.bincount(group, weights=values)[group].astype(np.int64)]
+    distinct = lambda keys, group, of, values: np.array([group[-1] + 1])
+    want = Counter()
+    for b, keys in asked.items():
+        want.update({k: b for k in keys.tolist()})
+    for size in (1 << 20, 100):
+        monkeypatch.setattr(blocks, "PART_ENTRIES", size)
+        answered = blocks.answer(rows, sums, distinct).toPandas()
+        for b, keys in asked.items():
+            assert blocks.answers_in_order(answered[answered["block"] == b], "q")[0].tolist() == [want[k] for k in keys.tolist()]
+        assert sum(blocks.load(x)[0][0] for x in answered[answered["block"] == -1]["body"]) == len(want)
+
+
 def test_total_counts_pass_32_bits():
     times = np.array([2**32 - 1, 2, 7], dtype=np.uint32)
     count, owned = backoff_lm.total_counts(np.array([5, 5, 9], dtype=np.uint64), np.array([0, 0, 1]), np.array([0, 1, 0]), times)
