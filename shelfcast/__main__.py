@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shelfcast.plans import baselines, curation, drift, feature_files, forest, history, modeling, profiles, quality, scenarios
+from shelfcast.plans import baselines, conditions, curation, drift, feature_files, forest, history, modeling, planning, profiles, quality, scenarios
 from shelfcast.streaming import feed, scoring
 
 JOBS = {
@@ -61,6 +61,9 @@ JOBS = {
         feature_files.score_feature_file_with_forest,
         drift.request_feature_drift,
         drift.explain_sales_slump,
+        conditions.holiday_sales_effect,
+        conditions.point_in_time_features,
+        planning.plan_weekly_sales,
         quality.table_overview,
         quality.duplicate_row_counts,
         quality.data_quality_report,
