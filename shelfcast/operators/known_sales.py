@@ -40,7 +40,8 @@ def known_sales_features(versions: DataFrame) -> DataFrame:
 
     ``versions`` are those of `report_versions` that cleaning left, so their sales are never null.
     """
-    return versions.groupBy("Store").applyInPandas(_features_of_store, KNOWN_SALES)
+    needed = versions.select("Store", "Date", "Sales", "known_from", "known_until")
+    return needed.groupBy("Store").applyInPandas(_features_of_store, KNOWN_SALES)
 
 
 def _features_of_store(rows: pd.DataFrame) -> pd.DataFrame:
