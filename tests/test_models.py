@@ -80,6 +80,22 @@ def test_categories_take_their_place_in_the_vector(spark):
     assert encoder.first_sales_input() == 14
 
 
+def test_categories_too_rare_for_a_leaf_add_no_input(spark):
+    from shelfcast.models.training import fit_model, forest_regressor
+
+    # broken codes made up for the test, each in one row
+    values = ["a"] * 5 + ["b"] * 4 + [f"0;resend;{i}" for i in range(30)]
+    rows = _category_rows(spark, values).withColumn("label", F.length("v").cast("double")).withColumn("StoreType", F.lit("a"))
+    setting = {"num_trees": 2, "max_depth": 2}
+    for least, slots in ((5, 1), (4, 2), (1, 32)):
+        model = fit_model(rows, forest_regressor({**setting, "min_rows_leaf": least}))
+        assert model.encoder.slots == {"PromoInterval": slots, "StateHoliday": slots}
+        assert model.stages[-1].numFeatures == 4 + 2 * slots + 2 + 4 + len(R.PASSTHROUGH_COLUMNS) + 1
+        assert model.transform(rows).count() == len(values)
+    # store types keep their places, however rare
+    assert R.fit_encoder(rows, least_rows=5).positions.where("column_name = 'Assortment'").count() == 32
+
+
 def test_saved_encoder_gives_the_same_vectors(spark, tmp_path):
     rows = _category_rows(spark, ["b", "a", None, ODD])
     encoder = R.fit_encoder(rows, "alternative")
