@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.ranking import with_running_sums
 from shelfcast.operators.splits import expanding_folds
 from shelfcast.plans import drift, forest, history, scenarios
+from shelfcast.plans.common import settled
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,17 @@ def test_requests_between_past_days_see_both(spark, small_dir):
     assert scenarios.forecast_sequences(model, rows.limit(0), sales).count() == 0
 
 
+def test_stores_may_have_different_numbers_of_requests(spark, small_dir, forecasts):
+    _, model = forest.saved_forest(spark, small_dir)
+    asked = history.build_forecast_features(spark, small_dir)
+    one, other = sorted(r.Store for r in asked.select("Store").distinct().collect())[:2]
+    first = asked.where(F.col("Store") == one).orderBy("Date", "Id").limit(1)
+    rows = first.unionByName(asked.where(F.col("Store") == other).orderBy("Date", "Id").limit(3))
+    made = scenarios.forecast_sequences(model, rows, settled(spark, small_dir, columns=["Sales"])).orderBy("Store", "Date", "Id").collect()
+    assert [r.Store for r in made] == [one, other, other, other]
+    assert all(r.raw_prediction == pytest.approx(forecasts[r.Id].raw_prediction) for r in made[:2])
+
+
 def test_gain_is_the_difference_to_a_day_without_promotion(spark, small_dir, forecasts):
     gains = {r.Store: r for r in scenarios.forecast_promotion_gain(spark, small_dir).collect()}
     asked = history.build_forecast_features(spark, small_dir).where("Promo = 1").toPandas()
