@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfcast.operators.quantiles import NO_GROUP, Summary, summarize
 from shelfcast.operators.ranking import with_number_in_group
-from shelfcast.sources.storage import materialize
+from shelfcast.sources.storage import in_smaller_parts, materialize
 
 
 def _null_if_nan(c: Column, dtype: T.DataType) -> Column:
@@ -100,8 +100,9 @@ def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
 
     The distinct count is a hash aggregation on every column with partial
     aggregation, so a group of identical copies is collapsed before the shuffle.
+    A large table is dealt over more tasks first, since each keeps its distinct rows in memory.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counted = in_smaller_parts(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return counted.agg(
         F.lit(table_name).alias("table_name"),
         F.sum("_n").cast("bigint").alias("rows"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import math
 import re
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: A lookup table is sent to every task up to this size; beyond it, joins shuffle both sides.
 BROADCAST_BYTES = 32 << 20
+#: Rows that one task should hold at most when it groups or sorts a table.
+ROWS_PER_TASK = 2_000_000
 WAREHOUSE_KEY = "spark.shelfcast.warehouse"
 COMPLETE_MARKER = "_COMPLETE"
 LAYOUT_VERSION = "layout1"
@@ -79,6 +82,23 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def in_smaller_parts(df, rows_per_task: int | None = None, in_order: bool = False):
+    """``df``, its rows dealt evenly over more tasks if it has more than ``rows_per_task`` (`ROWS_PER_TASK`).
+
+    A file split may hold any number of rows, and a task that groups or sorts them keeps them in
+    memory. ``in_order`` keeps the order of the rows within each part, so that it is the same in each run.
+    """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
+    rows = df.count()
+    if rows <= rows_per_task:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    # equal parts in a multiple of the cores leave no core waiting for a last one
+    parts = cores * math.ceil(max(rows / rows_per_task, df.rdd.getNumPartitions()) / cores)
+    dealt = df.withColumn("_nth", F.monotonically_increasing_id()).repartition(parts, "_nth")
+    return (dealt.sortWithinPartitions("_nth") if in_order else dealt).drop("_nth")
+
+
 def broadcast_if_small(df):
     """``df`` of numbers and texts, computed once, and marked for broadcast if its measured size allows it."""
     df = materialize(df)

@@ -7,9 +7,12 @@ import bisect
 import pytest
 from compare import check_against_sql, run_reference_sql
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
+from shelfcast.operators import profiling
 from shelfcast.plans import quality as Q
 from shelfcast.plans.common import with_settled
+from shelfcast.sources import storage
 
 CASES = [
     (Q.table_overview, Q.TABLE_OVERVIEW_SQL),
@@ -206,3 +209,15 @@ def test_approx_distinct_stores_within_error(spark, odd_dir):
     m = out.merge(exact.assign(Date=exact.Date.dt.date), on="Date", how="outer")
     assert len(m) == len(exact) == len(out)
     assert ((m.approx_stores - m.e).abs() <= (0.05 * m.e).clip(lower=2)).all()
+
+
+def test_large_tables_are_grouped_in_even_parts(spark, small_dir, monkeypatch):
+    whole = spark.read.parquet(f"{small_dir}/daily_reports.parquet").coalesce(1)
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 1000)
+    parts = storage.in_smaller_parts(whole)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == whole.count() > 1000 and len(sizes) % spark.sparkContext.defaultParallelism == 0 and max(sizes) < 1000
+    assert parts.exceptAll(whole).count() == 0
+    counts = profiling.duplicate_counts(whole, "daily_reports")
+    assert "_nth" in counts._jdf.queryExecution().toString()
+    assert counts.first().distinct_rows == whole.distinct().count()
