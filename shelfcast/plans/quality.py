@@ -15,7 +15,7 @@ from shelfcast.functions.columns import is_valid_date_text, parse_date_text
 from shelfcast.operators import profiling
 from shelfcast.operators.settle import distinct_reports, latest_per_key, valid_reports
 from shelfcast.plans.common import SETTLED_SQL, settled, with_settled
-from shelfcast.sources.storage import materialize
+from shelfcast.sources.storage import in_smaller_parts, materialize
 from shelfcast.sources.tables import read_raw, read_reports, read_requests, read_stores
 
 RAW_TABLES = ("daily_reports", "stores", "forecast_requests")
@@ -70,7 +70,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_reports(spark, data_dir)
     # Feed counts and the settled history both start from the reports by id.
     columns = ["Store", "DayOfWeek", "Date", "Sales", "Customers", "Open", "StateHoliday", "ReportedAt"]
-    d = materialize(distinct_reports(reports, columns)).withColumn("_valid", is_valid_date_text("Date"))
+    d = materialize(distinct_reports(in_smaller_parts(reports), columns)).withColumn("_valid", is_valid_date_text("Date"))
     due = F.to_timestamp_ntz(F.date_add(parse_date_text("Date"), 2))
     feed = d.agg(
         F.sum("copies").alias("rows"),
