@@ -165,37 +165,35 @@ def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_COLUMNS = ["Store", "reports", "last_date", "last_sales", "last_open", "last_reported_at"]
 
 
-def store_state_updates(feed: DataFrame) -> DataFrame:
-    """Per store, from the valid reports seen so far: a stateful streaming aggregation.
+def new_reports(rows: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """One row for each ``ReportId`` of a micro-batch that no earlier one had; kept in a folder of ``seen``.
 
-    Redelivered copies are dropped by ``ReportId`` in the state store; the
-    latest settled day of a store is the greatest (Date, ReportedAt, ReportId).
+    The ids of all batches stay in plain files, so neither memory nor a state store has to hold
+    them. A replayed micro-batch overwrites its own folder.
     """
-    v = feed.filter(is_valid_date_text("Date")).withColumn("Date", parse_date_text("Date"))
-    v = v.dropDuplicates(["ReportId"])
-    last = F.max(F.struct("Date", "ReportedAt", "ReportId", "Sales", "Open"))
-    return v.groupBy("Store").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reports"),
-        last.alias("_last"),
-        F.max("ReportedAt").alias("last_reported_at"),
-    ).select(
-        "Store",
-        "reports",
-        F.col("_last.Date").alias("last_date"),
-        F.col("_last.Sales").alias("last_sales"),
-        F.col("_last.Open").alias("last_open"),
-        "last_reported_at",
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates(["ReportId"])
+    if batch_id > 0:
+        known = spark.read.parquet(seen).where(F.col("batch") < batch_id).select(F.col("ReportId").alias("_known"))
+        fresh = fresh.join(known, F.col("ReportId").eqNullSafe(F.col("_known")), "left_anti")
+    path = f"{seen}/batch={batch_id}"
+    fresh.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_state(parts: DataFrame) -> DataFrame:
+    """Figures of each store from those of several sets of reports.
+
+    The latest settled day of a store is the greatest (Date, ReportedAt, ReportId).
+    """
+    return parts.groupBy("Store").agg(
+        F.sum("reports").alias("reports"), F.max("last").alias("last"), F.max("last_reported_at").alias("last_reported_at")
     )
 
 
-def _upsert_by_key(
-    spark: SparkSession, updates: DataFrame, path: str, key: list[str], staging: str, part: str | None = None
-) -> None:
+def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: list[str], staging: str) -> None:
     """Replace the rows of ``path`` whose key appears in ``updates`` (updates are final values).
 
-    With ``part``, a date column that the key determines, the table is partitioned by it and only
-    the days in ``updates`` are read and written again.
-
     The micro-batch is first written to a staging folder, so the merge reads
     plain files; the merged rows are staged too before they replace those of ``path``.
     Staged rows left by a replacement that failed part-way are applied
@@ -204,40 +202,45 @@ def _upsert_by_key(
     """
     fs = FileSystem(spark)
     upd_path, merged_path = f"{staging}/updates", f"{staging}/merged"
-
-    def replace(rows: DataFrame) -> None:
-        out = rows.write.mode("overwrite")
-        (out.option("partitionOverwriteMode", "dynamic").partitionBy(part) if part else out).parquet(path)
-
     if fs.exists(f"{merged_path}/{COMPLETE_MARKER}"):
-        replace(spark.read.parquet(merged_path))
+        spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
     updates.write.mode("overwrite").parquet(upd_path)
     merged = upd = spark.read.parquet(upd_path)
     if fs.has_data(path):
-        table = spark.read.parquet(path)
-        if part:
-            table = table.filter(F.col(part).isin([r[0] for r in upd.select(part).distinct().collect()]))
         keys = upd.select(*(F.col(c).alias(f"_{c}") for c in key))
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-        merged = table.join(keys, same, "left_anti").unionByName(upd)
-    (merged.repartition(part) if part else merged).write.mode("overwrite").parquet(merged_path)
+        merged = spark.read.parquet(path).join(keys, same, "left_anti").unionByName(upd)
+    merged.write.mode("overwrite").parquet(merged_path)
     fs.write_text(f"{merged_path}/{COMPLETE_MARKER}", "")
-    replace(spark.read.parquet(merged_path))
+    spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
     fs.delete(staging)
 
 
 def start_store_state_stream(
     spark: SparkSession, source: str, state_table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    staging = f"{checkpoint.rstrip('/')}_staging"
+    """Keep the figures of each store current from its valid reports, redelivered copies counted once.
+
+    Each micro-batch leaves its own figures by store; those of the stores in it are then put together anew.
+    """
+    root = checkpoint.rstrip("/")
+    parts = f"{root}_parts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by_key(spark, batch.select(*STATE_COLUMNS), state_table, ["Store"], staging)
+        valid = batch.filter(is_valid_date_text("Date")).withColumn("Date", parse_date_text("Date"))
+        reports = new_reports(valid.select("ReportId", "Store", "Date", "ReportedAt", "Sales", "Open"), f"{root}_seen", batch_id)
+        last = F.struct("Date", "ReportedAt", "ReportId", "Sales", "Open")
+        own = store_state(reports.select("Store", F.lit(1).alias("reports"), last.alias("last"), F.col("ReportedAt").alias("last_reported_at")))
+        own.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        touched = spark.read.parquet(f"{parts}/batch={batch_id}").select(F.col("Store").alias("_store"))
+        upto = spark.read.parquet(parts).where(F.col("batch") <= batch_id)
+        state = store_state(upto.join(touched, F.col("Store").eqNullSafe(F.col("_store")), "left_semi"))
+        state = state.select("Store", "reports", *(F.col(f"last.{c}").alias(f"last_{c.lower()}") for c in ("Date", "Sales", "Open")), "last_reported_at")
+        _upsert_by_key(spark, state, state_table, ["Store"], f"{root}_staging")
 
     return (
-        store_state_updates(read_feed_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
+        read_feed_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -246,7 +249,7 @@ def start_store_state_stream(
 
 def stream_store_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store its most recent settled day and figures, maintained from the report stream."""
-    root = stream_root(spark, data_dir, "store_state")
+    root = stream_root(spark, data_dir, "store_state_by_batch")
     _run(start_store_state_stream(spark, table_path(data_dir, "daily_reports"), f"{root}/state", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/state").select(*STATE_COLUMNS)
 
@@ -254,48 +257,40 @@ def stream_store_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- arrival counts
 
 
-ARRIVAL_COLUMNS = ["hour_start", "Store", "reports", "invalid_reports"]
-
-
-def arrival_count_updates(feed: DataFrame) -> DataFrame:
-    """Reports and invalid reports of each store by the hour a report was made.
-
-    No watermark: a report arriving long after its hour still revises that hour.
-    State holds two counts per hour and store, so no row grows with the number of stores.
-    """
-    d = feed.dropDuplicates(["ReportId"]).withColumn("_invalid", ~is_valid_date_text("Date"))
+def arrivals(feed: DataFrame) -> DataFrame:
+    """Of each report its id, the hour it was made, its store, and whether its date is invalid."""
     t = F.col("ReportedAt")
     # Built from the wall-clock fields, so the session time zone plays no part.
     hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    g = d.groupBy(hour.alias("hour_start"), "Store").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reports"),
-        F.count_if(F.col("_invalid")).cast("bigint").alias("invalid_reports"),
-    )
-    return g.select(F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "Store", "reports", "invalid_reports")
+    return feed.select("ReportId", hour.alias("hour_start"), "Store", (~is_valid_date_text("Date")).alias("invalid"))
 
 
 def read_arrival_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Hourly reports, reporting stores and invalid reports, from the counts by store."""
-    return spark.read.parquet(table).groupBy("hour_start").agg(
-        F.sum("reports").alias("reports"),
-        F.count("Store").alias("stores"),
-        F.sum("invalid_reports").alias("invalid_reports"),
-    )
+    """Hourly reports, reporting stores and invalid reports, from the counts of all micro-batches by store."""
+    sums = [F.sum(c).alias(c) for c in ("reports", "invalid_reports")]
+    by_store = spark.read.parquet(table).groupBy("hour_start", "Store").agg(*sums)
+    return by_store.groupBy("hour_start").agg(sums[0], F.count("Store").alias("stores"), sums[1])
 
 
 def start_arrival_count_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    staging = f"{checkpoint.rstrip('/')}_staging"
+    """Count reports and invalid reports of each store by the hour a report was made.
+
+    Each micro-batch writes the counts of its new reports to a folder of its own in ``table``. A
+    report arriving long after its hour still adds to that hour.
+    """
+    seen = f"{checkpoint.rstrip('/')}_seen"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(*ARRIVAL_COLUMNS, F.to_date("hour_start").alias("day"))
-        _upsert_by_key(spark, counts, table, ["hour_start", "Store"], staging, part="day")
+        counts = new_reports(arrivals(batch), seen, batch_id).groupBy("hour_start", "Store").agg(
+            F.count(F.lit(1)).alias("reports"), F.count_if("invalid").alias("invalid_reports")
+        )
+        counts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return (
-        arrival_count_updates(read_feed_stream(spark, source, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
+        read_feed_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -304,7 +299,7 @@ def start_arrival_count_stream(
 
 def stream_feed_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly arrival counts of the feed, revised when late rows arrive."""
-    root = stream_root(spark, data_dir, "arrivals_by_day")
+    root = stream_root(spark, data_dir, "arrivals_by_batch")
     _run(start_arrival_count_stream(spark, table_path(data_dir, "daily_reports"), f"{root}/hourly", f"{root}/checkpoint"))
     return read_arrival_counts(spark, f"{root}/hourly")
 

@@ -141,3 +141,23 @@ def test_history_stream_without_markers_or_valid_first_rows(spark, small_dir, tm
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert spark.read.parquet(str(tmp_path / "t")).count() == 6
     assert spark.read.parquet(str(tmp_path / "q")).count() == 3
+
+
+def test_streams_keep_ids_in_files_and_count_a_replayed_batch_once(spark, small_dir, tmp_path):
+    source, table, ckpt = f"{tmp_path}/feed", f"{tmp_path}/hourly", f"{tmp_path}/ckpt"
+    rows = spark.read.parquet(f"{small_dir}/daily_reports.parquet").dropDuplicates(["ReportId"]).orderBy("ReportId").limit(30)
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        feed._run(feed.start_arrival_count_stream(spark, source, table, ckpt))
+        feed._run(feed.start_store_state_stream(spark, source, f"{tmp_path}/state", f"{tmp_path}/state_ckpt"))
+    for folder in (ckpt, f"{tmp_path}/state_ckpt"):
+        assert not os.path.exists(f"{folder}/state")
+        # without the record of its end, the second micro-batch runs again
+        os.rename(f"{folder}/commits/1", f"{tmp_path}/{os.path.basename(folder)}_commit")
+        (crc,) = glob.glob(f"{folder}/commits/.1.crc")
+        os.rename(crc, f"{tmp_path}/{os.path.basename(folder)}_crc")
+    feed._run(feed.start_arrival_count_stream(spark, source, table, ckpt))
+    feed._run(feed.start_store_state_stream(spark, source, f"{tmp_path}/state", f"{tmp_path}/state_ckpt"))
+    assert feed.read_arrival_counts(spark, table).agg(F.sum("reports")).first()[0] == 30
+    valid = rows.where(feed.is_valid_date_text("Date")).count()
+    assert spark.read.parquet(f"{tmp_path}/state").agg(F.sum("reports")).first()[0] == valid
