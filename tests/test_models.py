@@ -6,10 +6,12 @@ import math
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.config import BASELINE_FOREST, BOOSTED_SEARCH_SPACE, SearchConfig
 from shelfcast.models import recipe as R
+from shelfcast.models import training
 from shelfcast.models.training import (
     FoldSearch,
     StoreDayModel,
@@ -18,6 +20,7 @@ from shelfcast.models.training import (
     forest_regressor,
 )
 from shelfcast.operators.splits import expanding_folds
+from shelfcast.plans import history
 
 
 def _recipe_frame(spark, values):
@@ -359,3 +362,13 @@ def test_missing_saved_model_fails(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         modeling.latest_model(spark, str(tmp_path / "no-such-data"))
+
+
+def test_a_fit_gets_its_vectors_ready_and_in_even_parts(spark, small_dir, monkeypatch):
+    train = history.split_features(spark, small_dir)[0].where("split = 'train'").coalesce(1)
+    got, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(training, "ROWS_PER_FIT_TASK", 500)
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: got.append((rows.storageLevel.useDisk, rows.rdd.getNumPartitions())) or fit(self, rows))
+    training.fit_model(train, training.forest_regressor({"num_trees": 2, "max_depth": 2}))
+    (kept, parts), = got
+    assert kept and parts >= 8 and parts % spark.sparkContext.defaultParallelism == 0
