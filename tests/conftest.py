@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
+from compare import sf_dir
 
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-def sf_dir(name: str) -> str:
-    return str(data_root() / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

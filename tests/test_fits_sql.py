@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import check_against_sql
-from conftest import sf_dir
+from compare import check_against_sql, sf_dir
 
 from shelfcast.plans import baselines as B
 from shelfcast.plans import history as H

@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from compare import check_against_sql, run_reference_sql
-from conftest import sf_dir
+from compare import check_against_sql, run_reference_sql, sf_dir
 
 from shelfcast.plans import baselines as B
 from shelfcast.plans import curation as C

@@ -36,7 +36,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profile_matches_reference_sql(spark, job, sql, folder):
-    from conftest import sf_dir
+    from compare import sf_dir
 
     d = sf_dir(folder)
     check_against_sql(job(spark, d), d, sql, rel=1e-7, abs_tol=1e-6)

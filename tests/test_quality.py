@@ -5,8 +5,7 @@ from __future__ import annotations
 import bisect
 
 import pytest
-from compare import check_against_sql, run_reference_sql
-from conftest import sf_dir
+from compare import check_against_sql, run_reference_sql, sf_dir
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling
