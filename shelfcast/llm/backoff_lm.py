@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, finished_shuffles_removed, load, requests, text_blocks
+from shelfcast.llm.blocks import REQUEST, answer, answers_in_order, distinct_keys, finished_shuffles_removed, load, requests, text_blocks
 from shelfcast.llm.text import Words, chain, mix
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import table_path
@@ -111,7 +111,7 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
         tokens = _Tokens(batch, "text", order)
         learnt = batch["trained_on"].to_numpy(zero_copy_only=False)[tokens.doc]
         # distinct sequences, and how often they stand in training rows
-        keys, which = np.unique(np.concatenate(tokens.sequence), return_inverse=True)
+        keys, _, which = distinct_keys(np.concatenate(tokens.sequence))
         times = np.bincount(which, weights=np.tile(learnt, order), minlength=len(keys)).astype(np.uint32)
         tested = np.bincount(which, weights=np.tile(~learnt, order), minlength=len(keys)) > 0
         return requests(block, ranges, keys, times, tested)
@@ -139,7 +139,7 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
 
     def read_counts(tokens: _Tokens, answered: pd.DataFrame) -> list[np.ndarray]:
         """By order and token: the sequence's count, whether it adds to its context's sums here, and whether it is tested."""
-        _, first, which = np.unique(np.concatenate(tokens.sequence), return_index=True, return_inverse=True)
+        _, first, which = distinct_keys(np.concatenate(tokens.sequence))
         count, owned, tested = answers_in_order(answered[answered["range"] < ranges], "q??")
         adds = np.zeros(len(which), dtype=bool)
         adds[first[owned & (count > 0)]] = True
@@ -161,7 +161,7 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
         p = np.where(seen[0] > 0, discounted(seen[0], 0), single[1]) / single[0]
         for k in range(1, orders):
             share, _, used = contexts(tokens, *known, k)
-            _, context = np.unique(tokens.context[k][used], return_inverse=True)
+            _, _, context = distinct_keys(tokens.context[k][used])
             trusted, weight = answers_in_order(answered[answered["range"] // ranges == k], "?d")
             left = np.ones(len(p))
             left[used] = weight[context]
@@ -175,7 +175,7 @@ def _scores(rows: DataFrame, order: int) -> DataFrame:
         seen, adds, _ = known = read_counts(tokens, answered)
         p = evaluate(tokens, answered, known, k)
         _, tests, used = contexts(tokens, *known, k)
-        keys, context = np.unique(tokens.context[k][used], return_inverse=True)
+        keys, _, context = distinct_keys(tokens.context[k][used])
         count, adds = seen[k][used], adds[k][used]
         per_context = lambda x: np.bincount(context, weights=x, minlength=len(keys))
         # the backoff weight is only asked where a token was never seen after its context

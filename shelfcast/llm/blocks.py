@@ -131,6 +131,32 @@ def read_block(body: bytes) -> pa.RecordBatch:
         return stream.read_next_batch()
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 64-bit keys in order, the first place of each, and for every entry the number of its key.
+
+    The low bits of each key make room for its place, so that one plain sort orders both; it takes a
+    fraction of the time of a sort of places by key. Keys that differ only in these bits are put in order afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = np.arange(len(keys), dtype=np.uint64)
+    packed |= keys & ~low
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    ordered = keys[order]
+    wrong = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(wrong):
+        high = packed & ~low
+        mixed = np.flatnonzero(np.isin(high, high[wrong]))
+        order[mixed] = order[mixed][np.argsort(ordered[mixed], kind="stable")]
+        ordered = keys[order]
+    del packed
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(keys), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, slice]]:
     """Cut sorted 64-bit keys at the bounds of equal ranges; empty ranges are left out."""
     edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)

@@ -174,6 +174,17 @@ def test_answers_are_alike_in_parts_of_a_range(spark, monkeypatch):
         assert sum(blocks.load(x)[0][0] for x in answered[answered["block"] == -1]["body"]) == len(want)
 
 
+@pytest.mark.parametrize("bits", [2, 12, 64])
+@pytest.mark.parametrize("n", [0, 1, 2, 5000])
+def test_distinct_keys_match_a_plain_search(bits, n):
+    """Keys of few bits differ only where their places are packed."""
+    draw = np.random.default_rng(1)
+    keys = draw.integers(0, 1 << bits, n, dtype=np.uint64) if bits < 64 else draw.integers(0, 1 << 63, n // 2 + 1, dtype=np.uint64).repeat(2)[:n]
+    draw.shuffle(keys)
+    for got, want in zip(blocks.distinct_keys(keys), np.unique(keys, return_index=True, return_inverse=True), strict=True):
+        assert got.tolist() == want.tolist()
+
+
 def test_total_counts_pass_32_bits():
     times = np.array([2**32 - 1, 2, 7], dtype=np.uint32)
     count, owned = backoff_lm.total_counts(np.array([5, 5, 9], dtype=np.uint64), np.array([0, 0, 1]), np.array([0, 1, 0]), times)
