@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.text import IS_WORD, slices, span_hashes, text_buffer
 from shelfcast.sources.tables import table_path
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
+#: New words that go through the tokenizer together; it takes over a hundred bytes for each byte of them.
+WORDS_AT_ONCE = 4096
 #: Distinct words whose ids a worker keeps between batches; beyond them it starts anew.
 KNOWN_WORDS = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -58,11 +60,12 @@ class WordTokenizer:
         spaced = (data[start] == 32) & _CUT_BEFORE[data[np.minimum(start + 1, len(data) - 1)]] & (end > start + 1)
         lengths, found = np.zeros(len(keys), dtype=np.int64), []
         inside = np.flatnonzero(spaced)
-        if len(inside):
-            text = b"".join(data[a:b].tobytes() for a, b in zip(start[inside], end[inside]))
+        for i in range(0, len(inside), WORDS_AT_ONCE):
+            some = inside[i : i + WORDS_AT_ONCE]
+            text = b"".join(data[a:b].tobytes() for a, b in zip(start[some], end[some]))
             ids = np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
-            upto = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(end[inside] - start[inside])) + 1
-            lengths[inside] = np.diff(upto, prepend=0)
+            upto = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(end[some] - start[some])) + 1
+            lengths[some] = np.diff(upto, prepend=0)
             found.append(ids)
         alone = np.flatnonzero(~spaced)
         for i, e in zip(alone, self.tokenizer.encode_batch([data[start[i] : end[i]].tobytes().decode() for i in alone], add_special_tokens=False)):

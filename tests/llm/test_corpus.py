@@ -10,6 +10,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -352,6 +353,25 @@ def test_markers_of_the_tokenizer_in_a_text_are_its_own_ids(spark):
     assert ids == {i: [*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
+def test_new_words_go_through_the_tokenizer_in_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words, plain, sizes = packing.WordTokenizer(path), Tokenizer.from_file(path), []
+
+    class Counted:
+        encode_batch = staticmethod(plain.encode_batch)
+
+        def encode(self, text, **options):
+            sizes.append(len(text.split()))
+            return plain.encode(text, **options)
+
+    words.tokenizer = Counted()
+    text = " ".join(f"é{i}x" for i in range(20_000))  # made-up words, all different
+    ids, begins = words.encode(pa.array([text, None, text[:50]]), 0)
+    assert ids[: begins[1]].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+    assert ids[begins[2] :].tolist() == [*plain.encode(text[:50], add_special_tokens=False).ids, 0]
+    assert max(sizes) < 5_000 and sum(sizes) < 20_010
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://A.example.org/es/x", "https://org/es/", "http://example.org/en/12?x", "ftp://shop.com/de/1#t", "http://com/fr/", None, "no url", "http://x.net?q=/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
